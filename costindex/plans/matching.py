@@ -40,12 +40,17 @@ BRIDGE_COLUMNS = ["cx_series_id", "cx_code", "ucc", "eli", "ucc_name", "eli_titl
 
 def spend_match_basis(
     clean_spend: DataFrame,
-    spend_hierarchy: DataFrame,
+    spend_items: DataFrame,
     demographics: str = "LB01",
     max_level: int = 2,
 ) -> DataFrame:
-    """Spending series of one grouping in the upper outline, with their code."""
-    items = spend_hierarchy.filter(F.col("display_level") <= max_level).select(
+    """Spending series of one grouping in the upper outline, with their code.
+
+    Only the items' display levels matter here, and the item hierarchy keeps
+    one row per outline row with its level as stored, so the outline rows are
+    joined directly.
+    """
+    items = spend_items.filter(F.col("display_level") <= max_level).select(
         "item_code", "display_level"
     )
     series = clean_spend.filter(F.col("demographics_code") == demographics).select(
@@ -63,12 +68,12 @@ def spend_match_basis(
 
 def price_match_basis(
     clean_prices: DataFrame,
-    price_hierarchy: DataFrame,
+    price_items: DataFrame,
     area: str = "0000",
     max_level: int = 2,
 ) -> DataFrame:
     """National price series in the upper outline, with code and code type."""
-    items = price_hierarchy.filter(F.col("display_level") <= max_level).select(
+    items = price_items.filter(F.col("display_level") <= max_level).select(
         "item_code", "display_level"
     )
     series = clean_prices.filter(F.col("area_code") == area).select(

@@ -88,8 +88,8 @@ def _hierarchy(spark: SparkSession, data_dir: str, which: str) -> DataFrame:
 
 def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    spend_basis = matching.spend_match_basis(_clean_spend(spark, data_dir), _hierarchy(spark, data_dir, "spend"))
-    price_basis = matching.price_match_basis(_clean_prices(spark, data_dir), _hierarchy(spark, data_dir, "price"))
+    spend_basis = matching.spend_match_basis(_clean_spend(spark, data_dir), t.spend_items)
+    price_basis = matching.price_match_basis(_clean_prices(spark, data_dir), t.price_items)
     bridge = matching.concordance_bridge(spend_basis, t.concordance, keep_title=True)
     return matching.match_catalogs(bridge, price_basis)
 
@@ -418,12 +418,12 @@ def unallocated_spending(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_match_basis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending series of LB01 in the upper outline with their match code."""
-    return matching.spend_match_basis(_clean_spend(spark, data_dir), _hierarchy(spark, data_dir, "spend"))
+    return matching.spend_match_basis(_clean_spend(spark, data_dir), _tables(spark, data_dir).spend_items)
 
 
 def price_match_basis(spark: SparkSession, data_dir: str) -> DataFrame:
     """National price series in the upper outline with code and type."""
-    return matching.price_match_basis(_clean_prices(spark, data_dir), _hierarchy(spark, data_dir, "price"))
+    return matching.price_match_basis(_clean_prices(spark, data_dir), _tables(spark, data_dir).price_items)
 
 
 def concordance_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
