@@ -4,10 +4,11 @@ A landed file holds the service envelope (``status``, ``message``) and the
 nested document ``Results.series[].data[].footnotes[]``.  The same file can
 land twice as an exact copy, so every job counts a ``file_path`` once.
 
-Scale notes: flattening is a narrow ``inline`` with no shuffle.  Copies are
-removed after flattening with a hash aggregate keyed by
-(file_path, series position, data position), which spreads a hot series over
-all the files that carry it; no step groups by series alone.
+Scale notes: flattening is a narrow ``posexplode`` with no shuffle.  Copies
+are removed with a hash aggregate keyed by file path and element position,
+which spreads a hot series over all the files that carry it, and only the
+files that actually landed twice pass through it; no step groups by series
+alone.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from costindex.functions.codes import BATCH_NAME, reply_name_parts
 from costindex.functions.values import coerce_number, join_footnotes
 
 SUCCEEDED = "REQUEST_SUCCEEDED"
+# Largest set of repeated file paths that is broadcast (about 100 bytes each).
+REPEATED_PATHS_BROADCAST_LIMIT = 200_000
 
 OBSERVATION_COLUMNS = ["series_id", "year", "period_name", "value", "footnotes"]
 
@@ -101,13 +104,41 @@ def flatten_elements(accepted: DataFrame) -> DataFrame:
     return flat
 
 
-def observation_elements(responses: DataFrame) -> DataFrame:
-    """Every data element of every accepted file, copies of a file removed."""
-    flat = flatten_elements(responses.filter(is_accepted()))
-    # Copies of a file are identical, so a distinct over all columns keeps one
-    # copy of each element; the key includes the positions, so repeated
-    # observations inside one file survive.
-    return flat.distinct()
+def repeated_paths(responses: DataFrame) -> DataFrame:
+    """File paths that landed more than once (an aggregate over paths only)."""
+    return (
+        responses.groupBy("file_path")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .filter(F.col("_copies") > 1)
+        .select("file_path")
+    )
+
+
+def observation_elements(
+    responses: DataFrame, broadcast_limit: int = REPEATED_PATHS_BROADCAST_LIMIT
+) -> DataFrame:
+    """Every data element of every accepted file, copies of a file removed.
+
+    Copies of a file are identical, so a distinct over all element columns
+    keeps one copy of each element; the key includes the positions, so
+    repeated observations inside one file survive.  Only files that landed
+    more than once need it: their paths are counted first (a shuffle of
+    paths alone), and while that set stays under ``broadcast_limit`` it is
+    broadcast, single-copy files flatten without any shuffle, and only the
+    repeated files go through the distinct.  Beyond the limit every element
+    goes through one distinct aggregate keyed by file and position.
+    """
+    accepted = responses.filter(is_accepted())
+    repeated = repeated_paths(responses)
+    n_repeated = repeated.limit(broadcast_limit + 1).count()
+    if n_repeated == 0:
+        return flatten_elements(accepted)
+    if n_repeated <= broadcast_limit:
+        paths = F.broadcast(repeated)
+        once = accepted.join(paths, "file_path", "left_anti")
+        copied = accepted.join(paths, "file_path", "left_semi")
+        return flatten_elements(once).unionByName(flatten_elements(copied).distinct())
+    return flatten_elements(accepted).distinct()
 
 
 def typed_observations(elements: DataFrame, keep_source: bool = False) -> DataFrame:

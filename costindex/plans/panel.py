@@ -218,20 +218,23 @@ def is_basket() -> Column:
     return is_expenditure() & (F.col("use_1997") == 1)
 
 
-def build_panel(spine: DataFrame, observations: DataFrame, basket_only: bool) -> DataFrame:
-    """Dense basket panel, or dense panel of all expenditure categories."""
+def build_panel(spine: DataFrame, annual: DataFrame, basket_only: bool) -> DataFrame:
+    """Dense basket panel, or dense panel of all expenditure categories.
+
+    ``annual`` is ``annual_observations(...)`` of the observation table.
+    """
     rows = spine.filter(is_basket() if basket_only else is_expenditure())
-    return attach_observations(rows, annual_observations(observations))
+    return attach_observations(rows, annual)
 
 
 def income_by_group(
-    spine: DataFrame, observations: DataFrame, income_id: int = INCOME_CATEGORY_ID
+    spine: DataFrame, annual: DataFrame, income_id: int = INCOME_CATEGORY_ID
 ) -> DataFrame:
     """After-tax income per group and year from the mapping's income row."""
     rows = spine.filter(F.col("id") == income_id).select(
         "year", "type_of_quintile", "type_of_quintile_txt", "series_id_cx"
     )
-    values = annual_observations(observations).select(
+    values = annual.select(
         F.col("series_id").alias("_sid"),
         F.col("year").alias("_year"),
         F.col("value").alias("income_after_taxes"),

@@ -21,6 +21,7 @@ from costindex.plans import catalog, indices, ingest, matching, outline, panel,
 from costindex.session import store_path
 from costindex.sources.sinks import (
     latest_version,
+    materialize,
     replace_stored_table,
     write_new_version,
     write_tsv,
@@ -64,22 +65,32 @@ def _spine(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.panel_spine(_extended(spark, data_dir))
 
 
+def _annual(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Read by up to six join branches; computed once from the replies.
+    return materialize(panel.annual_observations(_observations(spark, data_dir)))
+
+
 def _panel(spark: SparkSession, data_dir: str, basket_only: bool) -> DataFrame:
-    return panel.build_panel(_spine(spark, data_dir), _observations(spark, data_dir), basket_only)
+    return panel.build_panel(_spine(spark, data_dir), _annual(spark, data_dir), basket_only)
 
 
 def _income(spark: SparkSession, data_dir: str, income_id: int) -> DataFrame:
-    return panel.income_by_group(_spine(spark, data_dir), _observations(spark, data_dir), income_id)
+    return panel.income_by_group(_spine(spark, data_dir), _annual(spark, data_dir), income_id)
 
 
 def _indices(spark: SparkSession, data_dir: str, income_id: int = panel.INCOME_CATEGORY_ID) -> DataFrame:
     spine = _spine(spark, data_dir)
-    obs = _observations(spark, data_dir)
-    basket = panel.build_panel(spine, obs, basket_only=True)
-    income = panel.income_by_group(spine, obs, income_id)
+    annual = _annual(spark, data_dir)
+    basket = panel.build_panel(spine, annual, basket_only=True)
+    income = panel.income_by_group(spine, annual, income_id)
     return indices.purchasing_power(basket, income)
 
 
+def _index_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    # The index result has one row per group and year; reports read it twice.
+    return materialize(_indices(spark, data_dir))
+
+
 def _hierarchy(spark: SparkSession, data_dir: str, which: str) -> DataFrame:
     t = _tables(spark, data_dir)
     items = t.spend_items if which == "spend" else t.price_items
@@ -379,27 +390,27 @@ def income_key_check(spark: SparkSession, data_dir: str, income_id: int = panel.
 
 def index_report_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year x group cumulative inflation."""
-    return report.index_report(_indices(spark, data_dir), "cumulative_inflation")
+    return report.index_report(_index_result(spark, data_dir), "cumulative_inflation")
 
 
 def index_report_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year x group cumulative after-tax income."""
-    return report.index_report(_indices(spark, data_dir), "cumulative_income")
+    return report.index_report(_index_result(spark, data_dir), "cumulative_income")
 
 
 def index_report_purchasing_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year x group cumulative purchasing power."""
-    return report.index_report(_indices(spark, data_dir), "cumulative_purchasing_power")
+    return report.index_report(_index_result(spark, data_dir), "cumulative_purchasing_power")
 
 
 def metric_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smallest and largest value of each cumulative index."""
-    return report.metric_range(_indices(spark, data_dir))
+    return report.metric_range(_index_result(spark, data_dir))
 
 
 def index_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """First five index rows in group and year order."""
-    return report.index_preview(_indices(spark, data_dir))
+    return report.index_preview(_index_result(spark, data_dir))
 
 
 def audit_basket(spark: SparkSession, data_dir: str, total_label: str = report.TOTAL_LABEL) -> DataFrame:
@@ -471,7 +482,7 @@ def search_concordance(
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "annotations", "hashlib", "os", "Sequence", "DataFrame", "SparkSession", "F",
     "catalog", "indices", "ingest", "matching", "outline", "panel", "report",
-    "store_path", "latest_version", "replace_stored_table", "write_new_version",
+    "store_path", "latest_version", "materialize", "replace_stored_table", "write_new_version",
     "write_tsv", "SurveyTables", "read_loaded", "start_incremental_load",
     "OBSERVATION_SCHEMA",
 }]

@@ -7,6 +7,8 @@ from the stored files, not from the raw inputs).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from costindex.session import store_path
@@ -81,3 +83,22 @@ def write_new_version(spark: SparkSession, df: DataFrame, table: str) -> DataFra
     path = f"{store_path(spark, table)}/v{number:06d}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    For an intermediate that several branches of one plan read: without it
+    each branch would recompute it from the raw inputs.  The rows are written
+    as Parquet into a new folder of this run (columnar, so every branch reads
+    only the columns it needs), and a lost executor re-reads those files
+    instead of recomputing them.
+    """
+    import uuid
+
+    from costindex.session import checkpoint_root
+
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), "materialized", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -39,6 +39,6 @@ def test_review_order_is_a_repeatable_permutation(spark, data_root):
     b = queries.unmatched_review_order(spark, folder).collect()
     n = len(a)
     assert sorted(r.review_rank for r in a) == list(range(1, n + 1))
-    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    assert sorted(map(repr, a)) == sorted(map(repr, b))
     other = queries.unmatched_review_order(spark, folder, seed=7).collect()
-    assert sorted(tuple(r)[:-1] for r in other) == sorted(tuple(r)[:-1] for r in a)
+    assert sorted(repr(tuple(r)[:-1]) for r in other) == sorted(repr(tuple(r)[:-1]) for r in a)
