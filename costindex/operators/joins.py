@@ -15,6 +15,20 @@ def _equi(left_keys: Sequence[str], right_keys: Sequence[str]):
     return cond
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a plan (metadata only, no job)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_limit(spark) -> int:
+    """The session's broadcast threshold in bytes; 0 when broadcasting is off."""
+    value = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB").strip()
+    if value.lstrip("-").isdigit():
+        return max(0, int(value))
+    jvm = spark.sparkContext._jvm
+    return max(0, int(jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(value)))
+
+
 def preserving_left_join(
     left: DataFrame,
     right: DataFrame,
@@ -23,15 +37,21 @@ def preserving_left_join(
 ) -> DataFrame:
     """Left outer join that stays balanced when one right key is very hot.
 
-    A plain left outer join cannot split a skewed partition of its right side
-    (doing so would repeat unmatched left rows).  Here matched rows come from
-    an inner join, where adaptive execution may split a hot partition on
-    either side, and left rows without a match come from an anti join against
-    the right side's distinct keys, which a partial aggregate keeps small.
-    Right key columns are dropped from the result; the row multiset equals
-    ``left.join(right, ..., "left")``.  Right column names must differ from
-    the left ones.
+    When the right side's estimated size is under the session's broadcast
+    threshold it is broadcast: the left side is never shuffled and a hot key
+    costs nothing extra.  Above it, a plain left outer join could not split a
+    skewed partition of its right side (doing so would repeat unmatched left
+    rows), so matched rows come from an inner join, where adaptive execution
+    may split a hot partition on either side, and left rows without a match
+    come from an anti join against the right side's distinct keys, which a
+    partial aggregate keeps small.  Right key columns are dropped from the
+    result; the row multiset equals ``left.join(right, ..., "left")``.  Right
+    column names must differ from the left ones.
     """
+    limit = broadcast_limit(left.sparkSession)
+    if limit and estimated_bytes(right) <= limit:
+        joined = left.join(F.broadcast(right), _equi(left_keys, right_keys), "left")
+        return joined.drop(*right_keys)
     matched = left.join(right, _equi(left_keys, right_keys), "inner").drop(*right_keys)
     keys = right.select(*right_keys).distinct()
     unmatched = left.join(keys, _equi(left_keys, right_keys), "left_anti")

@@ -70,16 +70,21 @@ def _annual(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(panel.annual_observations(_observations(spark, data_dir)))
 
 
+def _stored_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    # The panel's preserving joins read the spine in several branches.
+    return materialize(_spine(spark, data_dir))
+
+
 def _panel(spark: SparkSession, data_dir: str, basket_only: bool) -> DataFrame:
-    return panel.build_panel(_spine(spark, data_dir), _annual(spark, data_dir), basket_only)
+    return panel.build_panel(_stored_spine(spark, data_dir), _annual(spark, data_dir), basket_only)
 
 
 def _income(spark: SparkSession, data_dir: str, income_id: int) -> DataFrame:
-    return panel.income_by_group(_spine(spark, data_dir), _annual(spark, data_dir), income_id)
+    return panel.income_by_group(_stored_spine(spark, data_dir), _annual(spark, data_dir), income_id)
 
 
 def _indices(spark: SparkSession, data_dir: str, income_id: int = panel.INCOME_CATEGORY_ID) -> DataFrame:
-    spine = _spine(spark, data_dir)
+    spine = _stored_spine(spark, data_dir)
     annual = _annual(spark, data_dir)
     basket = panel.build_panel(spine, annual, basket_only=True)
     income = panel.income_by_group(spine, annual, income_id)

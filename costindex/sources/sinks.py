@@ -17,7 +17,7 @@ from costindex.session import store_path
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` as a whole, replacing what the run stored there."""
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def replace_stored_table(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
@@ -101,4 +101,4 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = os.path.join(checkpoint_root(spark), "materialized", uuid.uuid4().hex)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

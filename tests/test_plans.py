@@ -27,3 +27,25 @@ def test_observation_scan_prunes_and_pushes_filters(spark, data_root):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(Results)" in text
     assert "raw_text" not in text.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_preserving_join_equals_left_join_both_ways(spark):
+    from costindex.operators.joins import preserving_left_join
+
+    # Made-up rows: a hot key, a NULL key, repeated left rows and unmatched keys.
+    left = spark.createDataFrame(
+        [("a", 1), ("a", 1), ("b", 2), (None, 3), ("c", 4)], "k STRING, v INT"
+    )
+    right = spark.createDataFrame(
+        [("a", 10.0)] * 50 + [("b", 20.0), ("b", 21.0), (None, 0.0), ("z", 9.0)], "rk STRING, w DOUBLE"
+    )
+    expected = sorted(
+        repr(tuple(r)) for r in left.join(right, left.k == right.rk, "left").drop("rk").collect()
+    )
+    for threshold in ("10MB", "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        try:
+            got = preserving_left_join(left, right, ["k"], ["rk"]).collect()
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        assert sorted(repr(tuple(r)) for r in got) == expected
