@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from costindex.functions.text import contains_any, strip_string_columns
 from costindex.operators.ordering import global_row_number
+from costindex.operators.tables import frequency
 
 # Download windows: 20-year spans from 1984, the last clipped at 2025.
 FIRST_YEAR = 1984
@@ -178,9 +179,7 @@ def search_price_series(
 def start_year_frequency(spend_series: DataFrame, price_series: DataFrame) -> DataFrame:
     """Series count per first year in each catalog."""
     def one(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("begin_year").agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit(name).alias("catalog"), "begin_year", "n"
-        )
+        return frequency(df, ["begin_year"]).select(F.lit(name).alias("catalog"), "begin_year", "n")
 
     return one(spend_series, "spend").unionByName(one(price_series, "price"))
 

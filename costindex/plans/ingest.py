@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from costindex.functions.codes import BATCH_NAME, reply_name_parts
 from costindex.functions.values import coerce_number, join_footnotes
+from costindex.operators.tables import frequency
 
 SUCCEEDED = "REQUEST_SUCCEEDED"
 # Largest set of repeated file paths that is broadcast (about 100 bytes each).
@@ -188,7 +189,7 @@ def duplicate_observation_keys(observations_with_source: DataFrame) -> DataFrame
 
 def value_frequency(observations: DataFrame, column: str) -> DataFrame:
     """Distinct values of one observation column with row counts."""
-    return observations.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    return frequency(observations, [column])
 
 
 def observations_with_footnote(observations: DataFrame, note: str) -> DataFrame:
@@ -286,3 +287,40 @@ def merge_latest(current: DataFrame, updates: DataFrame) -> DataFrame:
     cols = ["series_id", "year", "period_name", "value", "footnotes", "file_path", "landed_at"]
     return latest_observations(current.select(*cols).unionByName(updates.select(*cols)))
 
+
+
+def split_batch_replies(responses: DataFrame) -> DataFrame:
+    """One landed record per series of each accepted multi-series reply.
+
+    A raw batch reply ``.../batch_<start>_<end>.json`` becomes records named
+    ``.../<series>_<start>_<end>.json`` holding that series alone; like every
+    landed split file they carry no envelope (status, responseTime and
+    message are NULL).  Replies already named for one series pass through
+    unchanged, so the result can be landed as a whole.
+    """
+    stem, start, end = reply_name_parts("file_path")
+    accepted = responses.filter(is_accepted()).select(
+        "file_path", "landed_at", "status", "responseTime", "message", "Results", "raw_text",
+        stem.alias("_stem"), start.alias("_start"), end.alias("_end"),
+    )
+    folder = F.regexp_extract("file_path", r"^(.*/)?[^/]*$", 1)
+    batches = accepted.filter(F.col("_stem") == BATCH_NAME).select(
+        folder.alias("_folder"), "landed_at", "_start", "_end",
+        F.explode("Results.series").alias("_s"),
+    ).filter(F.col("_s").isNotNull() & F.col("_s.seriesID").isNotNull())
+    split = batches.select(
+        F.concat(
+            F.col("_folder"), F.col("_s.seriesID"), F.lit("_"),
+            F.col("_start").cast("string"), F.lit("_"), F.col("_end").cast("string"), F.lit(".json"),
+        ).alias("file_path"),
+        "landed_at",
+        F.lit(None).cast("string").alias("status"),
+        F.lit(None).cast("int").alias("responseTime"),
+        F.lit(None).cast("array<string>").alias("message"),
+        F.struct(F.array(F.col("_s")).alias("series")).alias("Results"),
+        F.lit(None).cast("string").alias("raw_text"),
+    )
+    singles = accepted.filter(
+        F.col("_stem").isNull() | (F.col("_stem") != BATCH_NAME)
+    ).select("file_path", "landed_at", "status", "responseTime", "message", "Results", "raw_text")
+    return singles.unionByName(split)

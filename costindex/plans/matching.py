@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from costindex.functions.codes import price_code, spending_code
 from costindex.functions.text import contains_any
 from costindex.operators.ordering import global_row_number
+from costindex.operators.tables import frequency
 
 MATCH_COLUMNS = [
     "cx_series_id",
@@ -164,7 +165,7 @@ def review_order(rows: DataFrame, seed: int = 0, name: str = "review_rank") -> D
 
 def match_fanout(matches: DataFrame) -> DataFrame:
     """Candidate rows per spending series; NULL ids form one row."""
-    return matches.groupBy("cx_series_id").agg(F.count(F.lit(1)).alias("n"))
+    return frequency(matches, ["cx_series_id"])
 
 
 def bridge_fanout(concordance: DataFrame) -> DataFrame:
@@ -176,7 +177,7 @@ def bridge_fanout(concordance: DataFrame) -> DataFrame:
 
 def fanout_histogram(fanout: DataFrame) -> DataFrame:
     """How many keys have each fan-out."""
-    return fanout.groupBy("n").agg(F.count(F.lit(1)).alias("n_keys"))
+    return frequency(fanout, ["n"], count_name="n_keys")
 
 
 def search_concordance(

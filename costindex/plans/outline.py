@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from costindex.functions.text import contains_any
 from costindex.operators.hierarchy import build_hierarchy, fill_outline_levels
 from costindex.operators.ordering import global_row_number
+from costindex.operators.tables import frequency
 
 # Name column of each outline.
 OUTLINE_NAMES = {"spend": "item_text", "price": "item_name"}
@@ -54,7 +55,7 @@ def outline_slice(hierarchy: DataFrame, name_col: str, min_level: int, max_level
 def level_frequency(spend_items: DataFrame, price_items: DataFrame) -> DataFrame:
     """Row count per display level of each outline."""
     def one(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("display_level").agg(F.count(F.lit(1)).alias("n")).select(
+        return frequency(df, ["display_level"]).select(
             F.lit(name).alias("outline"), "display_level", "n"
         )
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from costindex.functions.codes import group_label, series_for_group
 from costindex.functions.text import strip_text
 from costindex.operators.joins import preserving_left_join
+from costindex.operators.tables import frequency
 
 FIRST_YEAR = 1997
 LAST_YEAR = 2021
@@ -253,7 +254,7 @@ def income_by_group(
 
 def validity_frequency(panel: DataFrame) -> DataFrame:
     """Panel cells with and without both values."""
-    return panel.groupBy("is_valid_data").agg(F.count(F.lit(1)).alias("n"))
+    return frequency(panel, ["is_valid_data"])
 
 
 def invalid_cells(panel: DataFrame) -> DataFrame:

@@ -265,6 +265,11 @@ def upsert_latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_new_version(spark, merged, table)
 
 
+def land_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted replies as landed per-series records (batch replies split)."""
+    return ingest.split_batch_replies(_tables(spark, data_dir).responses)
+
+
 def incremental_load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the replies into the observation table, resuming from a checkpoint."""
     key = _source_key(data_dir)

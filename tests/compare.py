@@ -41,6 +41,8 @@ def _norm(value):
         if value.tzinfo is not None:
             value = value.astimezone(timezone.utc).replace(tzinfo=None)
         return value
+    if isinstance(value, dict):
+        return tuple(_norm(v) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if hasattr(value, "tolist"):
