@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from costindex.operators.checks import fail_where
 from costindex.operators.ordering import prefix_last
+from costindex.sources.sinks import materialize
 
 
 def max_level(df: DataFrame, level_col: str) -> int:
@@ -40,9 +41,13 @@ def infer_parents(
     order_cols: Sequence[str],
     parent_col: str = "parent_code",
     buckets: int | None = None,
+    deepest: int | None = None,
 ) -> DataFrame:
-    """Add the parent id implied by outline order and levels."""
-    top = max_level(df, level_col)
+    """Add the parent id implied by outline order and levels.
+
+    ``deepest`` is the deepest level when the caller already knows it.
+    """
+    top = max_level(df, level_col) if deepest is None else deepest
     if top < 1:
         return df.withColumn(parent_col, F.lit(None).cast(df.schema[id_col].dataType))
     level = F.col(level_col)
@@ -112,11 +117,12 @@ def build_hierarchy(
     Rows are ordered by ``order_cols`` with ties broken by the id.
     """
     order = [*order_cols, id_col]
-    with_parents = infer_parents(items, id_col, level_col, order, buckets=buckets)
-    depth_bound = max_level(items, level_col) + 1
-    with_chain = expand_ancestors(
-        with_parents, id_col, "parent_code", name_col, max(depth_bound, 1)
+    deepest = max_level(items, level_col)
+    # The parent table is read by every doubling round; compute it once.
+    with_parents = materialize(
+        infer_parents(items, id_col, level_col, order, buckets=buckets, deepest=deepest)
     )
+    with_chain = expand_ancestors(with_parents, id_col, "parent_code", name_col, max(deepest + 1, 1))
     return with_chain.select(
         *[F.col(c) for c in items.columns],
         "parent_code",

@@ -324,3 +324,33 @@ def split_batch_replies(responses: DataFrame) -> DataFrame:
         F.col("_stem").isNull() | (F.col("_stem") != BATCH_NAME)
     ).select("file_path", "landed_at", "status", "responseTime", "message", "Results", "raw_text")
     return singles.unionByName(split)
+
+
+def series_revisions(observations_with_source: DataFrame) -> DataFrame:
+    """Observation keys whose value changed between landed files.
+
+    The newest figures of a series are preliminary and a later fetch of the
+    same window may revise them.  One row per (series, year, period) with at
+    least two distinct non-NULL values: how many files and values it has, the
+    value of the first and of the latest landing (ordered like the current
+    value table: landing time, then file path, then value with NULL lowest,
+    then footnotes), the landing times, and the size of the revision.
+    """
+    keys = ["series_id", "year", "period_name"]
+    order = F.struct("landed_at", "file_path", "value", "footnotes")
+    grouped = observations_with_source.groupBy(*keys).agg(
+        F.countDistinct("file_path").alias("n_files"),
+        F.countDistinct("value").alias("n_values"),
+        F.min(order).alias("_first"),
+        F.max(order).alias("_last"),
+    )
+    return grouped.filter(F.col("n_values") > 1).select(
+        *keys,
+        "n_files",
+        "n_values",
+        F.col("_first.value").alias("first_value"),
+        F.col("_last.value").alias("last_value"),
+        F.col("_first.landed_at").alias("first_landed"),
+        F.col("_last.landed_at").alias("last_landed"),
+        (F.col("_last.value") - F.col("_first.value")).alias("revision"),
+    )

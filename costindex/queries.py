@@ -248,6 +248,11 @@ def series_data_span(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.series_data_span(_observations(spark, data_dir))
 
 
+def series_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observation keys revised between landed files, first and latest value."""
+    return ingest.series_revisions(_observations(spark, data_dir, keep_source=True))
+
+
 def upsert_latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the replies into the stored current-value table by key.
 
