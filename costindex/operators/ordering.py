@@ -45,12 +45,18 @@ def global_row_number(
     name: str,
     group_cols: Sequence[str] = (),
     buckets: int | None = None,
+    max_groups: int | None = None,
 ) -> DataFrame:
     """1-based position of each row in ``order_cols`` order within ``group_cols``.
 
     Equivalent to ``row_number()`` over a window partitioned by the groups,
     but a large group is spread over many tasks instead of one.  The order
     should be total; rows that tie get distinct numbers in arbitrary order.
+
+    Buckets hold contiguous key ranges, so the per-(bucket, group) offset
+    table has at most ``buckets + groups`` rows.  Without groups, or when the
+    caller passes ``max_groups`` for a group set bounded by construction, it
+    is broadcast; otherwise it is joined like any table.
     """
     group_cols = list(group_cols)
     keyed = range_buckets(df, [*group_cols, *order_cols], buckets)
@@ -65,8 +71,8 @@ def global_row_number(
         *[F.col(c).alias(r) for c, r in renamed.items()],
         F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
     )
-    if not group_cols:
-        # One row per bucket: bounded by the bucket count, safe to broadcast.
+    if not group_cols or max_groups is not None:
+        # At most buckets + max_groups rows: bounded, safe to broadcast.
         offsets = F.broadcast(offsets)
     cond = F.lit(True)
     for c, r in renamed.items():

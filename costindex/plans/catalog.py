@@ -136,7 +136,11 @@ def coverage_gaps(
     have = landed.select("series_id", "window_start", "window_end").distinct()
     missing = wanted.join(have, ["series_id", "window_start", "window_end"], "left_anti")
     ranked = global_row_number(
-        missing, order_cols=["series_id"], name="_r", group_cols=["window_start"]
+        missing,
+        order_cols=["series_id"],
+        name="_r",
+        group_cols=["window_start"],
+        max_groups=len(download_windows()),
     )
     return ranked.select(
         "series_id",
