@@ -150,6 +150,33 @@ def coverage_gaps(
     )
 
 
+def search_catalog(
+    catalog: DataFrame,
+    columns: Sequence[str],
+    terms: Sequence[str],
+    pattern: str | None = None,
+    pattern_column: str = "series_title",
+    equals: dict[str, object] | None = None,
+    latest_begin: int | None = None,
+) -> DataFrame:
+    """Rows where any of ``columns`` contains any term, ignoring case.
+
+    Optionally the ``pattern_column`` must match a case-sensitive LIKE
+    ``pattern``, columns must equal given values, and the series must start
+    no later than ``latest_begin``.
+    """
+    hit = F.lit(False)
+    for column in columns:
+        hit = hit | contains_any(column, terms)
+    if pattern is not None:
+        hit = hit & F.col(pattern_column).like(pattern)
+    for column, value in (equals or {}).items():
+        hit = hit & (F.col(column) == F.lit(value))
+    if latest_begin is not None:
+        hit = hit & (F.col("begin_year") <= latest_begin)
+    return catalog.filter(hit)
+
+
 def search_spend_series(
     clean_spend: DataFrame,
     terms: Sequence[str] = ("egg", "new"),
@@ -158,12 +185,14 @@ def search_spend_series(
     latest_begin: int = 1984,
 ) -> DataFrame:
     """Spending series whose title contains any term, for one group."""
-    return clean_spend.filter(
-        contains_any("series_title", terms)
-        & (F.col("demographics_code") == demographics)
-        & (F.col("characteristics_code") == characteristics)
-        & (F.col("begin_year") <= latest_begin)
-    ).select("series_id", "series_title", "item_code", "begin_year", "end_year")
+    found = search_catalog(
+        clean_spend,
+        ["series_title"],
+        terms,
+        equals={"demographics_code": demographics, "characteristics_code": characteristics},
+        latest_begin=latest_begin,
+    )
+    return found.select("series_id", "series_title", "item_code", "begin_year", "end_year")
 
 
 def search_price_series(
@@ -173,11 +202,12 @@ def search_price_series(
     latest_begin: int = 1984,
 ) -> DataFrame:
     """Price series whose title matches a LIKE pattern and contains any term."""
-    return clean_prices.filter(
-        F.col("series_title").like(pattern)
-        & contains_any("series_title", terms)
-        & (F.col("begin_year") <= latest_begin)
-    ).select("series_id", "series_title", "item_code", "area_code", "begin_year", "end_year")
+    found = search_catalog(
+        clean_prices, ["series_title"], terms, pattern=pattern, latest_begin=latest_begin
+    )
+    return found.select(
+        "series_id", "series_title", "item_code", "area_code", "begin_year", "end_year"
+    )
 
 
 def start_year_frequency(spend_series: DataFrame, price_series: DataFrame) -> DataFrame:
