@@ -22,24 +22,17 @@ REPLY_DOCUMENT = T.StructType(
 )
 
 
-def read_reply_files(
-    spark: SparkSession, folder: str, relative_to: str | None = None, glob: str = "*.json"
-) -> DataFrame:
-    """Every ``*.json`` reply file under ``folder`` as one row per file.
-
-    Columns match the ``responses`` table: file_path (relative to
-    ``relative_to`` when given), landed_at (the file's modification time),
-    the envelope, ``Results`` and ``raw_text`` for unreadable files.
-    """
-    docs = (
-        spark.read.schema(REPLY_DOCUMENT)
+def _configured(reader, glob: str):
+    return (
+        reader.schema(REPLY_DOCUMENT)
         .option("multiLine", "true")
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", "raw_text")
-        .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
-        .json(folder)
     )
+
+
+def _with_file_columns(docs: DataFrame, relative_to: str | None) -> DataFrame:
     path = F.col("_metadata.file_path")
     if relative_to is not None:
         prefix = relative_to.rstrip("/") + "/"
@@ -54,6 +47,33 @@ def read_reply_files(
     )
 
 
+def read_reply_files(
+    spark: SparkSession, folder: str, relative_to: str | None = None, glob: str = "*.json"
+) -> DataFrame:
+    """Every ``*.json`` reply file under ``folder`` as one row per file.
+
+    Columns match the ``responses`` table: file_path (relative to
+    ``relative_to`` when given), landed_at (the file's modification time),
+    the envelope, ``Results`` and ``raw_text`` for unreadable files.
+    """
+    reader = _configured(spark.read, glob).option("recursiveFileLookup", "true")
+    return _with_file_columns(reader.json(folder), relative_to)
+
+
+def read_reply_stream(
+    spark: SparkSession,
+    folder: str,
+    relative_to: str | None = None,
+    glob: str = "*.json",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Reply files as they land in ``folder``, as a stream of ``responses`` rows."""
+    reader = _configured(spark.readStream, glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return _with_file_columns(reader.json(folder), relative_to)
+
+
 def write_landed(records: DataFrame, folder: str) -> None:
     """Append landed reply records as JSON lines, partitioned by window start.
 

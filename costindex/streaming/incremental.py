@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from costindex.plans.ingest import flatten_elements, is_accepted, typed_observations
+from costindex.sources.replies import read_reply_stream
 from costindex.sources.tables import RESPONSES
 
 OBSERVATION_DDL = "series_id STRING, year INT, period_name STRING, value DOUBLE, footnotes STRING"
@@ -37,19 +38,31 @@ def start_incremental_load(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    landing_format: str = "parquet",
 ) -> StreamingQuery:
     """Start the load; returns the running query.
 
+    ``landing_format`` is ``"parquet"`` for landed reply rows shaped like the
+    ``responses`` table, or ``"json"`` for raw reply files (one document per
+    file; file paths are taken relative to ``landing_dir``).
     ``available_now`` processes what has landed and stops (for scheduled
     runs); otherwise the query keeps running with ``processing_time``
     triggers.
     """
-    reader = spark.readStream.schema(RESPONSES)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    replies = reader.parquet(landing_dir)
+    if landing_format == "json":
+        replies = read_reply_stream(
+            spark, landing_dir, relative_to=landing_dir, glob=file_glob or "*.json",
+            max_files_per_trigger=max_files_per_trigger,
+        )
+    elif landing_format == "parquet":
+        reader = spark.readStream.schema(RESPONSES)
+        if file_glob:
+            reader = reader.option("pathGlobFilter", file_glob)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        replies = reader.parquet(landing_dir)
+    else:
+        raise ValueError(f"unknown landing format {landing_format!r}")
     writer = (
         observation_stream(replies)
         .writeStream.format("parquet")

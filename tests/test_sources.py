@@ -96,3 +96,28 @@ def test_table_helpers(spark):
         join_one_to_one(df, other, ["Key"]).collect()
     ok = join_one_to_one(df.filter("Val = 3"), other, ["Key"]).collect()
     assert [(r.Key, r.W) for r in ok] == [("a", 9)]
+
+
+def test_incremental_load_from_reply_files(spark, scratch):
+    from costindex.streaming.incremental import read_loaded, start_incremental_load
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    out = os.path.join(scratch, "observations")
+    ck = os.path.join(scratch, "checkpoint")
+    first = {"Results": {"series": [{"seriesID": "S1", "data": [_obs("2004", "1.5"), _obs("2005", "-")]}]}}
+    second = {"status": "REQUEST_SUCCEEDED", "Results": {"series": [
+        {"seriesID": "S2", "data": [_obs("2004", " 7 ")]}, {"seriesID": "S3", "data": []}]}}
+    rejected = {"status": "REQUEST_NOT_PROCESSED", "message": ["limit reached"]}
+    with open(os.path.join(landing, "S1_2004_2023.json"), "w") as fh:
+        json.dump(first, fh)
+    start_incremental_load(spark, landing, out, ck, landing_format="json").awaitTermination()
+    with open(os.path.join(landing, "batch_2004_2023.json"), "w") as fh:
+        json.dump(second, fh)
+    with open(os.path.join(landing, "batch_2024_2025.json"), "w") as fh:
+        json.dump(rejected, fh)
+    with open(os.path.join(landing, "S4_2004_2023.json"), "w") as fh:
+        fh.write('{"Results": ')
+    start_incremental_load(spark, landing, out, ck, landing_format="json").awaitTermination()
+    got = sorted(((r.series_id, r.year, r.value) for r in read_loaded(spark, out).collect()), key=repr)
+    assert got == sorted([("S1", 2004, 1.5), ("S1", 2005, None), ("S2", 2004, 7.0)], key=repr)
