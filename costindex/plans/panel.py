@@ -281,3 +281,13 @@ def match_start_year_frequency(extended: DataFrame) -> DataFrame:
         ).select(F.lit(name).alias("catalog"), "begin_year", "n")
 
     return one("cx_begin_year", "cx").unionByName(one("cu_begin_year", "cu"))
+
+
+def match_start_year_level_frequency(extended: DataFrame) -> DataFrame:
+    """Resolved rows per first year of their series and mapping outline level."""
+    def one(col: str, name: str) -> DataFrame:
+        return frequency(extended.select(F.col(col).alias("begin_year"), "level"), ["begin_year", "level"]).select(
+            F.lit(name).alias("catalog"), "begin_year", "level", "n"
+        )
+
+    return one("cx_begin_year", "cx").unionByName(one("cu_begin_year", "cu"))

@@ -376,6 +376,11 @@ def match_start_year_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.match_start_year_frequency(_extended(spark, data_dir))
 
 
+def match_start_year_level_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolved rows per first year of their series and outline level."""
+    return panel.match_start_year_level_frequency(_extended(spark, data_dir))
+
+
 def income_by_group(spark: SparkSession, data_dir: str, income_id: int = panel.INCOME_CATEGORY_ID) -> DataFrame:
     """After-tax income per group and year."""
     return _income(spark, data_dir, income_id)

@@ -42,3 +42,20 @@ def test_review_order_is_a_repeatable_permutation(spark, data_root):
     assert sorted(map(repr, a)) == sorted(map(repr, b))
     other = queries.unmatched_review_order(spark, folder, seed=7).collect()
     assert sorted(repr(tuple(r)[:-1]) for r in other) == sorted(repr(tuple(r)[:-1]) for r in a)
+
+
+SHUFFLE_PATH = ["basket_panel", "expenditure_panel", "income_by_group", "purchasing_power", "audit_basket"]
+
+
+@pytest.mark.parametrize("name", SHUFFLE_PATH)
+def test_panel_queries_without_broadcast(spark, data_root, name):
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("odd tables not present")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        result = spark_rows(getattr(queries, name)(spark, folder))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    expected = duck_rows(duckdb_for(folder), SQL[name])
+    assert diff(result, expected) is None
