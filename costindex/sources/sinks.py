@@ -51,19 +51,22 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def table_versions(spark: SparkSession, table: str) -> list[str]:
-    """Committed versions of a versioned stored table, oldest first."""
+def _version_folders(spark: SparkSession, table: str) -> list[tuple[str, bool]]:
+    """(name, committed) of every version folder of a stored table."""
     fs, root = _fs(spark, store_path(spark, table))
     if not fs.exists(root):
         return []
-    done = []
+    found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v") and fs.exists(
-            status.getPath().suffix("/_SUCCESS")
-        ):
-            done.append(name)
-    return sorted(done)
+        if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
+            found.append((name, fs.exists(status.getPath().suffix("/_SUCCESS"))))
+    return sorted(found)
+
+
+def table_versions(spark: SparkSession, table: str) -> list[str]:
+    """Committed versions of a versioned stored table, oldest first."""
+    return [name for name, committed in _version_folders(spark, table) if committed]
 
 
 def latest_version(spark: SparkSession, table: str) -> str | None:
@@ -76,13 +79,15 @@ def write_new_version(spark: SparkSession, df: DataFrame, table: str) -> DataFra
     """Write ``df`` as the next version of a stored table and return it.
 
     Versions let a job read the current table while writing its successor;
-    a reader always takes the newest committed version.
+    a reader always takes the newest committed version (one with a
+    ``_SUCCESS`` marker).  A write that died part way leaves an uncommitted
+    folder, which readers skip and the next write numbers past.
     """
-    versions = table_versions(spark, table)
-    number = int(versions[-1][1:]) + 1 if versions else 1
+    folders = _version_folders(spark, table)
+    number = int(folders[-1][0][1:]) + 1 if folders else 1
     path = f"{store_path(spark, table)}/v{number:06d}"
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def materialize(df: DataFrame) -> DataFrame:

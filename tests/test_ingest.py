@@ -104,3 +104,18 @@ def test_load_is_idempotent_over_copies(spark, copies):
     once = load_observations(responses_df(spark)).count()
     many = load_observations(responses_df(spark, ROWS * copies)).count()
     assert once == many
+
+
+def test_versions_skip_uncommitted_writes(spark, scratch):
+    from costindex.sources.sinks import latest_version, write_new_version
+    from costindex.session import store_path
+
+    table = f"versions_{os.path.basename(scratch)}"
+    first = write_new_version(spark, spark.range(3), table)
+    assert first.count() == 3
+    # A folder left by a write that died part way: no commit marker.
+    os.makedirs(os.path.join(store_path(spark, table).removeprefix("file:"), "v000002"))
+    assert latest_version(spark, table).endswith("v000001")
+    second = write_new_version(spark, spark.range(5), table)
+    assert second.count() == 5
+    assert latest_version(spark, table).endswith("v000003")
