@@ -29,11 +29,25 @@ def _cols(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+# Target input size per range bucket when the caller does not fix a count.
+BUCKET_BYTES = 64 * 1024 * 1024
+
+
+def bucket_count(df: DataFrame) -> int:
+    """Range buckets for a scan: one per ``BUCKET_BYTES`` of estimated input,
+    at most ``spark.sql.shuffle.partitions``."""
+    from costindex.operators.joins import estimated_bytes
+
+    cap = default_parallelism(df.sparkSession)
+    wanted = -(-estimated_bytes(df) // BUCKET_BYTES)
+    return int(max(1, min(cap, wanted)))
+
+
 def range_buckets(
     df: DataFrame, order_cols: Sequence[Column | str], buckets: int | None = None
 ) -> DataFrame:
     """Range-partition by the order keys and tag each row with its bucket."""
-    n = buckets or default_parallelism(df.sparkSession)
+    n = buckets or bucket_count(df)
     return df.repartitionByRange(n, *_cols(order_cols)).withColumn(
         BUCKET, F.spark_partition_id()
     )
