@@ -1,6 +1,6 @@
 -- audit_basket: reference result in DuckDB SQL over the survey tables.
 WITH accepted AS (
-    SELECT file_path, any_value(landed_at) AS landed_at, any_value(Results) AS Results
+    SELECT file_path, any_value(landed_at) AT TIME ZONE 'UTC' AS landed_at, any_value(Results) AS Results
     FROM responses
     WHERE Results IS NOT NULL AND (status IS NULL OR status = 'REQUEST_SUCCEEDED')
     GROUP BY file_path

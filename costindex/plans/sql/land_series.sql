@@ -1,6 +1,6 @@
 -- land_series: reference result in DuckDB SQL over the survey tables.
 WITH accepted_rows AS (
-    SELECT * FROM responses
+    SELECT * REPLACE (landed_at AT TIME ZONE 'UTC' AS landed_at) FROM responses
     WHERE Results IS NOT NULL AND (status IS NULL OR status = 'REQUEST_SUCCEEDED')
 ),
 named AS (
