@@ -498,11 +498,3 @@ def search_concordance(
     """Concordance rows by name words or by one spending code."""
     return matching.search_concordance(_tables(spark, data_dir).concordance, terms, code)
 
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "annotations", "hashlib", "os", "Sequence", "DataFrame", "SparkSession", "F",
-    "catalog", "indices", "ingest", "matching", "outline", "panel", "report",
-    "store_path", "latest_version", "materialize", "replace_stored_table", "write_new_version",
-    "write_tsv", "SurveyTables", "read_loaded", "start_incremental_load",
-    "OBSERVATION_SCHEMA",
-}]

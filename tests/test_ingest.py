@@ -119,3 +119,47 @@ def test_versions_skip_uncommitted_writes(spark, scratch):
     second = write_new_version(spark, spark.range(5), table)
     assert second.count() == 5
     assert latest_version(spark, table).endswith("v000003")
+
+
+def test_series_revisions(spark):
+    from costindex.plans.ingest import series_revisions
+
+    # Made-up landings: a preliminary value revised by a later fetch, a key
+    # fetched twice with the same value, and a value withheld then published.
+    rows = [
+        reply("r/a/S1_2024_2025.json", datetime(2024, 2, 1), [("S1", [("2024", "January", "100.0", None)])]),
+        reply("r/b/S1_2024_2025.json", datetime(2024, 3, 1), [("S1", [("2024", "January", "100.5", None)])]),
+        reply("r/c/S1_2024_2025.json", datetime(2024, 4, 1), [("S1", [("2024", "January", "100.5", None)])]),
+        reply("r/a/S2_2024_2025.json", datetime(2024, 2, 1), [("S2", [("2024", "Annual", "7", None)])]),
+        reply("r/b/S2_2024_2025.json", datetime(2024, 3, 1), [("S2", [("2024", "Annual", "7", None)])]),
+        reply("r/a/S3_2024_2025.json", datetime(2024, 2, 1), [("S3", [("2024", "Annual", "-", None)])]),
+        reply("r/b/S3_2024_2025.json", datetime(2024, 3, 1), [("S3", [("2024", "Annual", "5", None)])]),
+    ]
+    obs = load_observations(responses_df(spark, rows), keep_source=True)
+    got = {r.series_id: r for r in series_revisions(obs).collect()}
+    assert set(got) == {"S1"}
+    s1 = got["S1"]
+    assert (s1.n_files, s1.n_values, s1.first_value, s1.last_value) == (3, 2, 100.0, 100.5)
+    assert s1.revision == pytest.approx(0.5)
+    assert s1.first_landed == datetime(2024, 2, 1) and s1.last_landed == datetime(2024, 4, 1)
+
+
+def test_split_batch_replies(spark):
+    from costindex.plans.ingest import split_batch_replies
+
+    rows = [
+        reply("r/d/run_1/batch_2004_2023.json", datetime(2024, 1, 1),
+              [("S1", [("2004", "Annual", "1", None)]), ("S2", [("2004", "Annual", "2", None)])],
+              status="REQUEST_SUCCEEDED"),
+        reply("r/d/run_2/batch_2004_2023.json", datetime(2024, 1, 2), [], status="REQUEST_NOT_PROCESSED", results=False),
+        reply("r/d/run_3/S3_1984_2003.json", datetime(2024, 1, 3), [("S3", [("1990", "Annual", "3", None)])]),
+    ]
+    landed = {r.file_path: r for r in split_batch_replies(responses_df(spark, rows)).collect()}
+    assert set(landed) == {
+        "r/d/run_1/S1_2004_2023.json", "r/d/run_1/S2_2004_2023.json", "r/d/run_3/S3_1984_2003.json",
+    }
+    s2 = landed["r/d/run_1/S2_2004_2023.json"]
+    assert s2.status is None and [s.seriesID for s in s2.Results.series] == ["S2"]
+    before = sorted(map(repr, load_observations(responses_df(spark, rows)).collect()))
+    after = sorted(map(repr, load_observations(split_batch_replies(responses_df(spark, rows))).collect()))
+    assert before == after
