@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 import duckdb
 import pandas as pd
 
-SURVEY_TABLES = (
+TABLE_NAMES = (
     "responses",
     "spend_series",
     "price_series",
@@ -24,7 +24,7 @@ SURVEY_TABLES = (
 def duckdb_for(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in SURVEY_TABLES:
+    for name in TABLE_NAMES:
         path = os.path.join(data_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
