@@ -15,7 +15,6 @@ import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from costindex.plans import catalog, indices, ingest, matching, outline, panel, report
 from costindex.session import store_path
@@ -29,8 +28,6 @@ from costindex.sources.sinks import (
 from costindex.sources.tables import SurveyTables
 from costindex.streaming.incremental import read_loaded, start_incremental_load
 
-OBSERVATION_SCHEMA = "series_id STRING, year INT, period_name STRING, value DOUBLE, footnotes STRING"
-
 
 # ----------------------------------------------------------------- shared inputs
 
@@ -107,7 +104,8 @@ def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
     spend_basis = matching.spend_match_basis(_clean_spend(spark, data_dir), t.spend_items)
     price_basis = matching.price_match_basis(_clean_prices(spark, data_dir), t.price_items)
     bridge = matching.concordance_bridge(spend_basis, t.concordance, keep_title=True)
-    return matching.match_catalogs(bridge, price_basis)
+    # Each input feeds two joins and two anti joins; compute them once.
+    return matching.match_catalogs(materialize(bridge), materialize(price_basis))
 
 
 def _source_key(data_dir: str) -> str:
@@ -474,7 +472,9 @@ def unmatched_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_review_order(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Unmatched series with a repeatable shuffled review rank."""
-    return matching.review_order(matching.unmatched_series(_matches(spark, data_dir)), seed)
+    # The ordered scan reads its input twice (rows and bucket sizes).
+    unmatched = materialize(matching.unmatched_series(_matches(spark, data_dir)))
+    return matching.review_order(unmatched, seed)
 
 
 def match_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
