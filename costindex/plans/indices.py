@@ -37,7 +37,7 @@ REPEATED_PANEL_KEY = "basket panel repeats a (group, spending series, year) key"
 REPEATED_INCOME_KEY = "income input repeats a (group, year) key"
 
 
-def _next_in_year(value: str, partition: Sequence[str]) -> Column:
+def _next_in_year(value: str, partition: Sequence[Column | str]) -> Column:
     """Value of the row for ``year + 1`` in the same partition, else NULL."""
     w = Window.partitionBy(*partition).orderBy("year")
     return F.when(
@@ -48,16 +48,19 @@ def _next_in_year(value: str, partition: Sequence[str]) -> Column:
 def with_next_price(panel: DataFrame) -> DataFrame:
     """Panel rows plus ``next_price``; fails on repeated panel keys.
 
-    Rows without a spending series have no next price and skip the window,
-    so they cannot gather in one partition.
+    Rows are windowed by (group, spending series).  Rows without a series
+    have no next price; they are keyed by their category instead, so they
+    cannot gather in one partition, and stay in the same single pass.
     """
-    keyed = panel.filter(F.col("series_id_cx").isNotNull())
-    keyed = keyed.withColumn("next_price", _next_in_year("cu_value", [GROUP, "series_id_cx"]))
-    keyed = fail_on_repeated_keys(keyed, [GROUP, "series_id_cx", "year"], REPEATED_PANEL_KEY)
-    loose = panel.filter(F.col("series_id_cx").isNull()).withColumn(
-        "next_price", F.lit(None).cast("double")
+    series = F.col("series_id_cx")
+    key = F.coalesce(series, F.concat(F.lit("\u0000"), F.col("id").cast("string")))
+    keyed = panel.withColumn("_series_key", key)
+    nxt = F.when(series.isNotNull(), _next_in_year("cu_value", [GROUP, "_series_key"]))
+    keyed = keyed.withColumn("next_price", nxt)
+    checked = fail_on_repeated_keys(
+        keyed, [GROUP, "_series_key", "year"], REPEATED_PANEL_KEY, only_when=series.isNotNull()
     )
-    return keyed.unionByName(loose)
+    return checked.drop("_series_key")
 
 
 def basket_sums(panel: DataFrame) -> DataFrame:

@@ -439,7 +439,9 @@ def audit_basket(spark: SparkSession, data_dir: str, total_label: str = report.T
 def unallocated_spending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending not explained by direct children in the category outline."""
     t = _tables(spark, data_dir)
-    return report.unallocated_spending(_panel(spark, data_dir, basket_only=False), t.category_map)
+    # The panel is read by the level check, the key check and the child sums.
+    expenditure = materialize(_panel(spark, data_dir, basket_only=False))
+    return report.unallocated_spending(expenditure, t.category_map)
 
 
 # --------------------------------------------------------------------- matching
