@@ -120,14 +120,13 @@ def observation_elements(
 ) -> DataFrame:
     """Every data element of every accepted file, copies of a file removed.
 
-    Copies of a file are identical, so a distinct over all element columns
-    keeps one copy of each element; the key includes the positions, so
-    repeated observations inside one file survive.  Only files that landed
-    more than once need it: their paths are counted first (a shuffle of
-    paths alone), and while that set stays under ``broadcast_limit`` it is
-    broadcast, single-copy files flatten without any shuffle, and only the
-    repeated files go through the distinct.  Beyond the limit every element
-    goes through one distinct aggregate keyed by file and position.
+    Copies of a file are identical.  Files that landed more than once are
+    found first (an aggregate over paths alone).  While that set stays under
+    ``broadcast_limit`` it is broadcast: single-copy files flatten without
+    any shuffle, and repeated files are reduced to one reply per path before
+    flattening.  Beyond the limit every element goes through one distinct
+    aggregate keyed by file and element position (so repeated observations
+    inside one file survive).
     """
     accepted = responses.filter(is_accepted())
     repeated = repeated_paths(responses)
@@ -138,7 +137,11 @@ def observation_elements(
         paths = F.broadcast(repeated)
         once = accepted.join(paths, "file_path", "left_anti")
         copied = accepted.join(paths, "file_path", "left_semi")
-        return flatten_elements(once).unionByName(flatten_elements(copied).distinct())
+        # One reply per repeated path, chosen before flattening: copies are
+        # identical, and the partial aggregate keeps one per path in each
+        # task, so a file landed thousands of times is flattened once.
+        one_copy = copied.select("file_path", "landed_at", "Results").dropDuplicates(["file_path"])
+        return flatten_elements(once).unionByName(flatten_elements(one_copy))
     return flatten_elements(accepted).distinct()
 
 
