@@ -42,3 +42,16 @@ def test_folder_loader(spark, scratch):
     items = sorted(tuple(r) for r in tables["cx_item"].collect())
     assert items == [("012345", "Eggs"), ("ABC", "Bread")]
     assert spark.table("cx_item").count() == 2
+
+
+def test_category_outline_export_keeps_padding(spark, data_root):
+    from costindex import queries
+    from costindex.session import store_path
+
+    folder = os.path.join(data_root, "sf0.001")
+    stored = queries.category_outline_levels(spark, folder)
+    exported = read_mapping(spark, store_path(spark, "category_map_tsv"))
+    assert exported.columns == stored.columns
+    labels = sorted(r.expenditure_category for r in exported.collect())
+    assert labels == sorted(r.expenditure_category for r in stored.collect())
+    assert any(label != label.strip() for label in labels)
