@@ -34,6 +34,11 @@ def is_accepted(status: Column | str = "status", results: Column | str = "Result
     return r.isNotNull() & (s.isNull() | (s == SUCCEEDED))
 
 
+def _size_or_zero(array: Column) -> Column:
+    # Explicit, because size(NULL) is -1 when ANSI mode is off.
+    return F.when(array.isNull(), F.lit(0)).otherwise(F.size(array))
+
+
 def triage_responses(responses: DataFrame) -> DataFrame:
     """One verdict per distinct landed file: accepted, rejected or unreadable.
 
@@ -44,7 +49,7 @@ def triage_responses(responses: DataFrame) -> DataFrame:
     n_obs = F.aggregate(
         F.coalesce(series, F.array()),
         F.lit(0).cast("bigint"),
-        lambda acc, s: acc + F.coalesce(F.size(s["data"]), F.lit(0)).cast("bigint"),
+        lambda acc, s: acc + _size_or_zero(s["data"]).cast("bigint"),
     )
     verdict = (
         F.when(F.col("status").isNotNull() & (F.col("status") != SUCCEEDED), "rejected")
@@ -55,7 +60,7 @@ def triage_responses(responses: DataFrame) -> DataFrame:
         "file_path",
         verdict.alias("verdict"),
         "status",
-        F.coalesce(F.size(series), F.lit(0)).cast("int").alias("n_series"),
+        _size_or_zero(series).cast("int").alias("n_series"),
         F.when(series.isNull(), F.lit(0).cast("bigint")).otherwise(n_obs).alias("n_observations"),
     )
     # Repeated rows of a path are exact copies, so a distinct over the small

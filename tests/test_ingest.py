@@ -163,3 +163,16 @@ def test_split_batch_replies(spark):
     before = sorted(map(repr, load_observations(responses_df(spark, rows)).collect()))
     after = sorted(map(repr, load_observations(split_batch_replies(responses_df(spark, rows))).collect()))
     assert before == after
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_triage_counts_do_not_depend_on_ansi_mode(spark, ansi):
+    rows = ROWS + [reply("r/d2/run_9/S9_2004_2023.json", datetime(2024, 2, 1), [("S9", [])])]
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        got = {r.file_path: (r.n_series, r.n_observations) for r in triage_responses(responses_df(spark, rows)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+    assert got["r/d1/run_4/S2_1984_2003.json"] == (0, 0)
+    assert got["r/d1/run_3/batch_2004_2023.json"] == (0, 0)
+    assert got["r/d2/run_9/S9_2004_2023.json"] == (1, 0)
