@@ -21,7 +21,7 @@ from costindex.session import store_path
 from costindex.sources.sinks import (
     latest_version,
     materialize,
-    replace_stored_table,
+    replace_table,
     write_new_version,
     write_tsv,
 )
@@ -112,6 +112,16 @@ def _source_key(data_dir: str) -> str:
     return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
 
 
+def stored_table_path(spark: SparkSession, table: str, data_dir: str) -> str:
+    """Where this run stores ``table`` built from the tables in ``data_dir``."""
+    return store_path(spark, f"{table}_{_source_key(data_dir)}")
+
+
+def _store(spark: SparkSession, df: DataFrame, table: str, data_dir: str) -> DataFrame:
+    # Replace this source's copy of the table; other sources keep theirs.
+    return replace_table(df, stored_table_path(spark, table, data_dir))
+
+
 # ---------------------------------------------------------------------- catalog
 
 
@@ -147,17 +157,17 @@ def coverage_gaps(spark: SparkSession, data_dir: str, batch_size: int = catalog.
         ingest.landed_pairs(t.responses, require_named_series=True),
         batch_size,
     )
-    return replace_stored_table(spark, gaps, "coverage_gaps")
+    return _store(spark, gaps, "coverage_gaps", data_dir)
 
 
 def clean_spend_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending catalog with every text cell stripped; stored."""
-    return replace_stored_table(spark, _clean_spend(spark, data_dir), "spend_series")
+    return _store(spark, _clean_spend(spark, data_dir), "spend_series", data_dir)
 
 
 def clean_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price catalog with every text cell stripped; stored."""
-    return replace_stored_table(spark, _clean_prices(spark, data_dir), "price_series")
+    return _store(spark, _clean_prices(spark, data_dir), "price_series", data_dir)
 
 
 def search_spend_series(
@@ -201,7 +211,7 @@ def shared_item_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed observation table from the landed replies; stored as a whole."""
-    return replace_stored_table(spark, _observations(spark, data_dir), "observations")
+    return _store(spark, _observations(spark, data_dir), "observations", data_dir)
 
 
 def triage_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,19 +300,19 @@ def incremental_load_observations(spark: SparkSession, data_dir: str) -> DataFra
 
 def spend_item_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending item outline as a tree; stored."""
-    return replace_stored_table(spark, _hierarchy(spark, data_dir, "spend"), "spend_item_hierarchy")
+    return _store(spark, _hierarchy(spark, data_dir, "spend"), "spend_item_hierarchy", data_dir)
 
 
 def price_item_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price item outline as a tree; stored."""
-    return replace_stored_table(spark, _hierarchy(spark, data_dir, "price"), "price_item_hierarchy")
+    return _store(spark, _hierarchy(spark, data_dir, "price"), "price_item_hierarchy", data_dir)
 
 
 def category_outline_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mapping with five outline level columns; stored and exported as TSV."""
     levels = outline.category_outline_levels(_tables(spark, data_dir).category_map)
-    stored = replace_stored_table(spark, levels, "category_map")
-    write_tsv(stored, store_path(spark, "category_map_tsv"))
+    stored = _store(spark, levels, "category_map", data_dir)
+    write_tsv(stored, stored_table_path(spark, "category_map_tsv", data_dir))
     return stored
 
 
@@ -336,22 +346,22 @@ def panel_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extended_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mapping categories resolved to series per group; stored."""
-    return replace_stored_table(spark, _extended(spark, data_dir), "extended_match")
+    return _store(spark, _extended(spark, data_dir), "extended_match", data_dir)
 
 
 def panel_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every resolved (category, group) for every study year; stored."""
-    return replace_stored_table(spark, _spine(spark, data_dir), "panel_spine")
+    return _store(spark, _spine(spark, data_dir), "panel_spine", data_dir)
 
 
 def basket_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense basket panel; stored, replacing the previous one."""
-    return replace_stored_table(spark, _panel(spark, data_dir, basket_only=True), "basket_panel")
+    return _store(spark, _panel(spark, data_dir, basket_only=True), "basket_panel", data_dir)
 
 
 def expenditure_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense panel of all expenditure categories; stored as the check panel."""
-    return replace_stored_table(spark, _panel(spark, data_dir, basket_only=False), "expenditure_panel")
+    return _store(spark, _panel(spark, data_dir, basket_only=False), "expenditure_panel", data_dir)
 
 
 def panel_validity_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -464,7 +474,7 @@ def concordance_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All candidate series pairs plus unmatched series; stored."""
-    return replace_stored_table(spark, _matches(spark, data_dir), "catalog_match")
+    return _store(spark, _matches(spark, data_dir), "catalog_match", data_dir)
 
 
 def unmatched_series(spark: SparkSession, data_dir: str) -> DataFrame:

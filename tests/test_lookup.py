@@ -46,12 +46,20 @@ def test_folder_loader(spark, scratch):
 
 def test_category_outline_export_keeps_padding(spark, data_root):
     from costindex import queries
-    from costindex.session import store_path
 
     folder = os.path.join(data_root, "sf0.001")
     stored = queries.category_outline_levels(spark, folder)
-    exported = read_mapping(spark, store_path(spark, "category_map_tsv"))
+    exported = read_mapping(spark, queries.stored_table_path(spark, "category_map_tsv", folder))
     assert exported.columns == stored.columns
     labels = sorted(r.expenditure_category for r in exported.collect())
     assert labels == sorted(r.expenditure_category for r in stored.collect())
     assert any(label != label.strip() for label in labels)
+
+
+def test_stored_tables_are_kept_per_source(spark, data_root):
+    from costindex import queries
+
+    small = queries.clean_spend_series(spark, os.path.join(data_root, "sf0.001"))
+    other = queries.clean_spend_series(spark, os.path.join(data_root, "odd"))
+    assert small.count() != other.count()
+    assert small.count() == spark.read.parquet(os.path.join(data_root, "sf0.001", "spend_series.parquet")).count()
