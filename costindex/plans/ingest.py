@@ -5,10 +5,11 @@ nested document ``Results.series[].data[].footnotes[]``.  The same file can
 land twice as an exact copy, so every job counts a ``file_path`` once.
 
 Scale notes: flattening is a narrow ``posexplode`` with no shuffle.  Copies
-are removed with a hash aggregate keyed by file path and element position,
-which spreads a hot series over all the files that carry it, and only the
-files that actually landed twice pass through it; no step groups by series
-alone.
+are found with an aggregate over file paths alone; only files that landed
+more than once are reduced, to one reply per path with map-side partial
+aggregation, before they are flattened.  Aggregates group by file, or by
+observation key with partial aggregation, so a hot series is spread over the
+files that carry it; no step collects a series into one task.
 """
 
 from __future__ import annotations

@@ -25,7 +25,11 @@ OBSERVATION_DDL = "series_id STRING, year INT, period_name STRING, value DOUBLE,
 
 def observation_stream(replies: DataFrame) -> DataFrame:
     """Streaming observations of accepted, first-seen reply files."""
-    accepted = replies.filter(is_accepted()).dropDuplicates(["file_path"])
+    accepted = (
+        replies.filter(is_accepted())
+        .select("file_path", "landed_at", "Results")
+        .dropDuplicates(["file_path"])
+    )
     return typed_observations(flatten_elements(accepted))
 
 
