@@ -176,3 +176,19 @@ def test_triage_counts_do_not_depend_on_ansi_mode(spark, ansi):
     assert got["r/d1/run_4/S2_1984_2003.json"] == (0, 0)
     assert got["r/d1/run_3/batch_2004_2023.json"] == (0, 0)
     assert got["r/d2/run_9/S9_2004_2023.json"] == (1, 0)
+
+
+def test_landing_names_and_contents(spark):
+    from costindex.plans.ingest import landed_pairs, landed_series_windows
+
+    # Made-up landings: a file named for S1 that holds S2, a batch, a stray name.
+    rows = [
+        reply("r/a/S1_2004_2023.json", datetime(2024, 1, 1), [("S2", [("2004", "Annual", "1", None)])]),
+        reply("r/b/batch_1984_2003.json", datetime(2024, 1, 2), [("S3", []), ("S4", [])], status="REQUEST_SUCCEEDED"),
+        reply("r/c/notes.json", datetime(2024, 1, 3), [("S5", [])]),
+    ]
+    df = responses_df(spark, rows)
+    strict = {(r.series_id, r.window_start) for r in landed_pairs(df, require_named_series=True).collect()}
+    loose = {(r.series_id, r.window_start) for r in landed_series_windows(df).collect()}
+    assert strict == {("S3", 1984), ("S4", 1984)}
+    assert loose == {("S2", 2004), ("S3", 1984), ("S4", 1984)}
