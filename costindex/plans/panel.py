@@ -291,3 +291,18 @@ def match_start_year_level_frequency(extended: DataFrame) -> DataFrame:
         )
 
     return one("cx_begin_year", "cx").unionByName(one("cu_begin_year", "cu"))
+
+
+def panel_drill_down(
+    panel: DataFrame, year: int, group: str, use_1997: int | None = None
+) -> DataFrame:
+    """Panel cells of one year and household group in category order.
+
+    For reviewing a year whose factor looks off: every category with its
+    series, values, footnotes and validity; optionally only basket
+    (``use_1997=1``) or non-basket (``0``) categories.
+    """
+    rows = panel.filter((F.col("year") == year) & (F.col("type_of_quintile") == group))
+    if use_1997 is not None:
+        rows = rows.filter(F.col("use_1997") == use_1997)
+    return rows.orderBy("id")

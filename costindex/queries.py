@@ -364,6 +364,13 @@ def expenditure_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store(spark, _panel(spark, data_dir, basket_only=False), "expenditure_panel", data_dir)
 
 
+def panel_drill_down(
+    spark: SparkSession, data_dir: str, year: int = 2020, group: str = "B0101M", use_1997: int | None = None
+) -> DataFrame:
+    """Expenditure panel cells of one year and group, in category order."""
+    return panel.panel_drill_down(_panel(spark, data_dir, basket_only=False), year, group, use_1997)
+
+
 def panel_validity_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Basket cells with and without both values."""
     return panel.validity_frequency(_panel(spark, data_dir, basket_only=True))
