@@ -46,11 +46,20 @@ def bucket_count(df: DataFrame) -> int:
 def range_buckets(
     df: DataFrame, order_cols: Sequence[Column | str], buckets: int | None = None
 ) -> DataFrame:
-    """Range-partition by the order keys and tag each row with its bucket."""
+    """Range-partition by the order keys and tag each row with its bucket.
+
+    The bucket bounds come from a sample taken when the exchange runs, so a
+    second evaluation could draw other bounds.  The tagged rows are therefore
+    written once (``materialize``) and every later branch reads the same
+    bucket of each row.
+    """
+    from costindex.sources.sinks import materialize
+
     n = buckets or bucket_count(df)
-    return df.repartitionByRange(n, *_cols(order_cols)).withColumn(
+    tagged = df.repartitionByRange(n, *_cols(order_cols)).withColumn(
         BUCKET, F.spark_partition_id()
     )
+    return materialize(tagged)
 
 
 def global_row_number(

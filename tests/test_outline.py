@@ -122,3 +122,17 @@ def test_prefix_last_skips_nulls_across_buckets(spark):
         earlier = [j for j in range(i) if j % 37 == 0]
         assert got[i] == (earlier[-1] if earlier else None)
 
+
+
+def test_ordered_scans_do_not_rely_on_exchange_reuse(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        df = spark.range(0, 3000).selectExpr("id", "(id * 7919) % 3000 AS k")
+        got = sorted((r.k, r.rn) for r in global_row_number(df, ["k"], "rn", buckets=7).collect())
+        assert [rn for _, rn in got] == list(range(1, 3001))
+        rows = [(i, i % 5, f"x{i}") for i in range(400)]
+        levels = spark.createDataFrame(rows, "id BIGINT, level INT, label STRING")
+        out = fill_outline_levels(levels.withColumn("level", levels.level % 5), "label", "level", ["id"], buckets=6)
+        assert out.count() == 400
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
