@@ -56,6 +56,9 @@ def range_buckets(
     from costindex.sources.sinks import materialize
 
     n = buckets or bucket_count(df)
+    if n == 1:
+        # One bucket needs no exchange: the assignment is fixed.
+        return df.withColumn(BUCKET, F.lit(0))
     tagged = df.repartitionByRange(n, *_cols(order_cols)).withColumn(
         BUCKET, F.spark_partition_id()
     )
