@@ -85,7 +85,12 @@ def global_row_number(
     is broadcast; otherwise it is joined like any table.
     """
     group_cols = list(group_cols)
-    keyed = range_buckets(df, [*group_cols, *order_cols], buckets)
+    n = buckets or bucket_count(df)
+    if n == 1:
+        # One bucket: nothing precedes it, so no offsets are needed.
+        window = Window.partitionBy(*group_cols).orderBy(*order_cols)
+        return df.select("*", F.row_number().over(window).cast("bigint").alias(name))
+    keyed = range_buckets(df, [*group_cols, *order_cols], n)
     local_w = Window.partitionBy(BUCKET, *group_cols).orderBy(*order_cols)
     local = keyed.withColumn("_local_rn", F.row_number().over(local_w))
     sizes = keyed.groupBy(BUCKET, *group_cols).agg(F.count(F.lit(1)).alias("_size"))
@@ -124,10 +129,17 @@ def prefix_last(
     including the row itself when ``include_current``.  The result keeps all
     input columns and adds one column per expression.
     """
-    keyed = range_buckets(df, order_cols, buckets)
+    n = buckets or bucket_count(df)
+    frame_end = Window.currentRow if include_current else -1
+    if n == 1:
+        # One bucket: nothing precedes it, so nothing is carried in.
+        window = Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, frame_end)
+        return df.select(
+            "*", *[F.last(expr, ignorenulls=True).over(window).alias(name) for name, expr in values.items()]
+        )
+    keyed = range_buckets(df, order_cols, n)
     tmp = {name: f"_v_{i}" for i, name in enumerate(values)}
     keyed = keyed.select("*", *[expr.alias(tmp[name]) for name, expr in values.items()])
-    frame_end = Window.currentRow if include_current else -1
     local_w = (
         Window.partitionBy(BUCKET)
         .orderBy(*order_cols)
