@@ -63,3 +63,31 @@ def test_stored_tables_are_kept_per_source(spark, data_root):
     other = queries.clean_spend_series(spark, os.path.join(data_root, "odd"))
     assert small.count() != other.count()
     assert small.count() == spark.read.parquet(os.path.join(data_root, "sf0.001", "spend_series.parquet")).count()
+
+
+def test_typed_tsv_fails_on_a_bad_integer(spark, scratch):
+    import pytest
+    from py4j.protocol import Py4JJavaError
+    from pyspark.errors import PySparkException
+
+    path = os.path.join(scratch, "items.tsv")
+    with open(path, "w") as fh:
+        # Made-up outline rows; the second level is not a number.
+        fh.write("item_code\tdisplay_level\n000123\t 2 \nABC\ttwo\n")
+    spark.conf.set("spark.sql.ansi.enabled", "true")
+    try:
+        with pytest.raises((PySparkException, Py4JJavaError)):
+            read_typed_tsv(spark, path, {"display_level": "int"}).collect()
+        good = read_typed_tsv(spark, path, {"display_level": "int"}).filter("item_code = '000123'")
+        assert [tuple(r) for r in good.collect()] == [("000123", 2)]
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def test_panel_drill_down_is_in_category_order(spark, data_root):
+    from costindex import queries
+
+    rows = queries.panel_drill_down(spark, os.path.join(data_root, "sf0.001")).collect()
+    ids = [r.id for r in rows]
+    assert ids == sorted(ids) and len(ids) > 0
+    assert {r.year for r in rows} == {2020} and {r.type_of_quintile for r in rows} == {"B0101M"}
