@@ -363,3 +363,28 @@ def series_revisions(observations_with_source: DataFrame) -> DataFrame:
         F.col("_last.landed_at").alias("last_landed"),
         (F.col("_last.value") - F.col("_first.value")).alias("revision"),
     )
+
+
+# Period names of monthly and half-yearly observations.
+MONTH_NAMES = (
+    "January", "February", "March", "April", "May", "June",
+    "July", "August", "September", "October", "November", "December",
+)
+HALF_YEAR_NAMES = ("1st Half", "2nd Half")
+
+
+def period_coverage(observations: DataFrame, annual_label: str = "Annual") -> DataFrame:
+    """Per series and year, which periods carry a value.
+
+    Counts the distinct months and half-years with a non-NULL value and
+    flags an annual value, so partial years (the current year, or gaps in
+    a monthly series) show before they reach the panel.
+    """
+    valued = observations.filter(F.col("value").isNotNull())
+    name = F.col("period_name")
+    return valued.groupBy("series_id", "year").agg(
+        F.countDistinct(F.when(name.isin(list(MONTH_NAMES)), name)).alias("n_months"),
+        F.countDistinct(F.when(name.isin(list(HALF_YEAR_NAMES)), name)).alias("n_halves"),
+        F.max((name == annual_label).cast("int")).alias("has_annual"),
+        F.count(F.lit(1)).alias("n_values"),
+    )

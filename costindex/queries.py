@@ -261,6 +261,11 @@ def series_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.series_revisions(_observations(spark, data_dir, keep_source=True))
 
 
+def observation_period_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months, half-years and annual values present per series and year."""
+    return ingest.period_coverage(_observations(spark, data_dir))
+
+
 def upsert_latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the replies into the stored current-value table by key.
 
