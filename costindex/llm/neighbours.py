@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 
 from costindex.sources.sinks import materialize
 
-PROJECTIONS = 48
+PROJECTIONS = 64
 #: Vectors that are indexed together.
 BLOCK_ROWS = 8192
 #: Queries that are sent to a block together.
 QUERY_ROWS = 1024
 #: Share of a block whose collisions reach the threshold before windows stop growing.
-VERIFIED = 0.3
+VERIFIED = 0.35
+#: Vectors verified per wanted neighbour at least, so small blocks are searched thoroughly.
+LEAST_VERIFIED = 50
 #: Share of all projections in which a vector must collide.
 THRESHOLD = 0.65
 GROWTH = 1.25
@@ -100,7 +102,7 @@ class CollisionIndex:
 
     def search(self, query_id: int, query: np.ndarray, k: int, verified: float = VERIFIED) -> tuple[np.ndarray, np.ndarray]:
         """(ids, scores) of the ``k`` best candidates, ties to the smaller id."""
-        found = self.candidates(query, max(k + 1, int(verified * len(self.ids))))
+        found = self.candidates(query, max(LEAST_VERIFIED * k, int(verified * len(self.ids))))
         found = found[self.ids[found] != query_id]
         scores = np.einsum("ij,j->i", self.vectors[found], query)
         best = np.lexsort((self.ids[found], -scores))[:k]
