@@ -340,7 +340,7 @@ def series_revisions(observations_with_source: DataFrame) -> DataFrame:
 
     The newest figures of a series are preliminary and a later fetch of the
     same window may revise them.  One row per (series, year, period) with at
-    least two distinct non-NULL values: how many files and values it has, the
+    least two distinct non-NULL values in two or more files: how many files and values it has, the
     value of the first and of the latest landing (ordered like the current
     value table: landing time, then file path, then value with NULL lowest,
     then footnotes), the landing times, and the size of the revision.
@@ -353,7 +353,7 @@ def series_revisions(observations_with_source: DataFrame) -> DataFrame:
         F.min(order).alias("_first"),
         F.max(order).alias("_last"),
     )
-    return grouped.filter(F.col("n_values") > 1).select(
+    return grouped.filter((F.col("n_values") > 1) & (F.col("n_files") > 1)).select(
         *keys,
         "n_files",
         "n_values",

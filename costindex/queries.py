@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from costindex.plans import catalog, indices, ingest, matching, outline, panel, report
 from costindex.session import store_path
 from costindex.sources.sinks import (
+    is_folder,
     latest_version,
     materialize,
     replace_table,
@@ -293,9 +294,12 @@ def incremental_load_observations(spark: SparkSession, data_dir: str) -> DataFra
     key = _source_key(data_dir)
     table_path = store_path(spark, f"observations_stream_{key}")
     checkpoint = store_path(spark, f"checkpoints/observations_stream_{key}")
-    query = start_incremental_load(
-        spark, data_dir, table_path, checkpoint, file_glob="responses.parquet"
-    )
+    # Spark streams folders only: a table stored as one file is picked from its parent.
+    table = f"{data_dir}/responses.parquet"
+    if is_folder(spark, table):
+        query = start_incremental_load(spark, table, table_path, checkpoint)
+    else:
+        query = start_incremental_load(spark, data_dir, table_path, checkpoint, file_glob="responses.parquet")
     query.awaitTermination()
     return read_loaded(spark, table_path)
 

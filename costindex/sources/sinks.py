@@ -51,6 +51,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, such as a table of several part files."""
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def _version_folders(spark: SparkSession, table: str) -> list[tuple[str, bool]]:
     """(name, committed) of every version folder of a stored table."""
     fs, root = _fs(spark, store_path(spark, table))
