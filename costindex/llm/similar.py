@@ -7,9 +7,10 @@ first puts rare shingles in front and is used to fetch candidates; a pair is
 verified only if it also shares a prefix shingle under two further orders.
 
 Large groups of similar documents never produce all their pairs.  Documents
-with equal sets are one node.  Every node is first compared with one hub for
-each shared shingle, which links most of a group; after that only pairs from
-different components are left to compare, so no link between them is lost.
+with equal sets are one node.  Every shingle has a hub of its own among the nodes
+that share it, and every node is first compared with the hubs of its shingles,
+which links most of a group; after that only pairs from different components are
+left to compare, so no link between them is lost.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costindex.llm.components import components
@@ -140,6 +141,14 @@ def _links(pairs: DataFrame, marks: DataFrame, docs: DataFrame, width: int, perc
     )
 
 
+def _plausible(a: str, b: str, percent: int) -> Column:
+    """Whether sizes and sketches of two sets allow them to be similar enough."""
+    sizes = [F.col(f"{side}.n_shingles") for side in (a, b)]
+    apart = sum(F.bit_count(F.col(f"{a}.s{k}").bitwiseXOR(F.col(f"{b}.s{k}"))) for k in range(SKETCH_WORDS))
+    alike = 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
+    return alike & ((100 + percent) * apart <= (100 - percent) * (sizes[0] + sizes[1]))
+
+
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``_row``, doc_id, n_shingles, component_id.
 
@@ -152,17 +161,34 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, text:
     marks = _marks(docs, width, percent, text)
     postings = marks.where("n_shingles > 0").select(F.explode("prefix").alias("token"), "node")
     hubs = materialize(
-        postings.groupBy("token").agg(F.min("node").alias("hub"), F.max("node").alias("_last")).where("hub <> _last")
+        postings.groupBy("token")
+        .agg(
+            F.min_by("node", F.xxhash64("node", "token")).alias("hub"),
+            F.min("node").alias("_first"),
+            F.max("node").alias("_last"),
+        )
+        .where("_first <> _last")
+        .select("token", "hub")
     )
     shared = materialize(rows_in(postings, hubs.select("token"), "token").distinct())
-    first = shared.join(hubs, "token").where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b"))
-    links = _links(first.distinct(), marks, docs, width, percent, text)
+    nodes = materialize(
+        marks.where("n_shingles > 0")
+        .groupBy("node")
+        .agg(*(F.first(c).alias(c) for c in ("n_shingles", *(f"s{k}" for k in range(SKETCH_WORDS)))))
+    )
+    first = (
+        shared.join(hubs, "token")
+        .where("node <> hub")
+        .select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b"))
+        .distinct()
+        .join(nodes.alias("x"), F.col("a") == F.col("x.node"))
+        .join(nodes.alias("y"), F.col("b") == F.col("y.node"))
+        .where(_plausible("x", "y", percent))
+        .select("a", "b")
+    )
+    links = _links(first, marks, docs, width, percent, text)
 
     # What is left: pairs of different components that share a prefix shingle.
-    sketch = [f"s{k}" for k in range(SKETCH_WORDS)]
-    nodes = marks.where("n_shingles > 0").groupBy("node").agg(
-        *(F.first(c).alias(c) for c in ("n_shingles", *sketch))
-    )
     parts = shared.join(components(links).withColumnRenamed("component", "part"), "node", "left")
     parts = materialize(parts.withColumn("part", F.coalesce("part", "node")))
     mixed = materialize(
@@ -170,16 +196,12 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, text:
     )
     open_ = materialize(rows_in(parts, mixed, "token").join(nodes, "node"))
     a, b = open_.alias("a"), open_.alias("b")
-    sizes = F.col("a.n_shingles") + F.col("b.n_shingles")
-    apart = sum(F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in sketch)
-    small, large = F.least("a.n_shingles", "b.n_shingles"), F.greatest("a.n_shingles", "b.n_shingles")
     rest = a.join(
         b,
         (F.col("a.token") == F.col("b.token"))
         & (F.col("a.node") < F.col("b.node"))
         & (F.col("a.part") != F.col("b.part"))
-        & (100 * small >= percent * large)
-        & ((100 + percent) * apart <= (100 - percent) * sizes),
+        & _plausible("a", "b", percent),
     ).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
     links = links.union(_links(rest.distinct(), marks, docs, width, percent, text))
 
