@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from costindex.functions.codes import group_label
 from costindex.operators.checks import fail_on_repeated_keys
 from costindex.plans.panel import INDEX_GROUPS
+from costindex.sources.sinks import materialize
 
 FIRST_INDEX_YEAR = 1998
 LAST_INDEX_YEAR = 2020
@@ -91,10 +92,15 @@ def purchasing_power(
     first_year: int = FIRST_INDEX_YEAR,
     last_year: int = LAST_INDEX_YEAR,
 ) -> DataFrame:
-    """Yearly factors and cumulative indices per household group."""
+    """Yearly factors and cumulative indices per household group.
+
+    Fails if the panel or the income repeats a key in any year.  Both small
+    inputs are written before the years are clipped; otherwise the clip would
+    be pushed below the checks.
+    """
     in_groups = F.col(GROUP).isin(list(groups))
-    sums = basket_sums(basket_panel.filter(in_groups))
-    inc = income_with_next(income.filter(in_groups))
+    sums = materialize(basket_sums(basket_panel.filter(in_groups)))
+    inc = materialize(income_with_next(income.filter(in_groups)))
     joined = sums.join(inc, [GROUP, "year"], "left")
     inflation = F.try_divide(F.col("next_sum"), F.col("base_sum"))
     income_factor = F.try_divide(F.col("income_next"), F.col("income_after_taxes"))

@@ -305,10 +305,11 @@ def split_batch_replies(responses: DataFrame) -> DataFrame:
     ``.../<series>_<start>_<end>.json`` holding that series alone; like every
     landed split file they carry no envelope (status, responseTime and
     message are NULL).  Replies already named for one series pass through
-    unchanged, so the result can be landed as a whole.
+    unchanged, so the result can be landed as a whole.  A file that was
+    delivered more than once is landed once.
     """
     stem, start, end = reply_name_parts("file_path")
-    accepted = responses.filter(is_accepted()).select(
+    accepted = responses.filter(is_accepted()).dropDuplicates(["file_path"]).select(
         "file_path", "landed_at", "status", "responseTime", "message", "Results", "raw_text",
         stem.alias("_stem"), start.alias("_start"), end.alias("_end"),
     )
@@ -378,13 +379,13 @@ def period_coverage(observations: DataFrame, annual_label: str = "Annual") -> Da
 
     Counts the distinct months and half-years with a non-NULL value and
     flags an annual value, so partial years (the current year, or gaps in
-    a monthly series) show before they reach the panel.
+    a monthly series) show before they reach the panel.  A year whose values
+    are all withheld has a row of zeros.
     """
-    valued = observations.filter(F.col("value").isNotNull())
-    name = F.col("period_name")
-    return valued.groupBy("series_id", "year").agg(
+    name = F.when(F.col("value").isNotNull(), F.col("period_name"))
+    return observations.groupBy("series_id", "year").agg(
         F.countDistinct(F.when(name.isin(list(MONTH_NAMES)), name)).alias("n_months"),
         F.countDistinct(F.when(name.isin(list(HALF_YEAR_NAMES)), name)).alias("n_halves"),
-        F.max((name == annual_label).cast("int")).alias("has_annual"),
-        F.count(F.lit(1)).alias("n_values"),
+        F.coalesce(F.max((name == annual_label).cast("int")), F.lit(0)).alias("has_annual"),
+        F.count("value").alias("n_values"),
     )

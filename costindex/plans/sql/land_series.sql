@@ -2,6 +2,7 @@
 WITH accepted_rows AS (
     SELECT * REPLACE (landed_at AT TIME ZONE 'UTC' AS landed_at) FROM responses
     WHERE Results IS NOT NULL AND (status IS NULL OR status = 'REQUEST_SUCCEEDED')
+    QUALIFY row_number() OVER (PARTITION BY file_path) = 1
 ),
 named AS (
     SELECT *,

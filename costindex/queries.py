@@ -17,12 +17,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from costindex.plans import catalog, indices, ingest, matching, outline, panel, report
-from costindex.session import store_path
+from costindex.session import checkpoint_root, store_path
 from costindex.sources.sinks import (
     is_folder,
     latest_version,
     materialize,
-    replace_table,
     write_new_version,
     write_tsv,
 )
@@ -110,17 +109,18 @@ def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _source_key(data_dir: str) -> str:
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    source = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    return hashlib.sha1(source.encode()).hexdigest()[:12]
 
 
-def stored_table_path(spark: SparkSession, table: str, data_dir: str) -> str:
-    """Where this run stores ``table`` built from the tables in ``data_dir``."""
-    return store_path(spark, f"{table}_{_source_key(data_dir)}")
+def exported_table_path(spark: SparkSession, table: str, data_dir: str) -> str:
+    """Where this run exports ``table`` built from the tables in ``data_dir``."""
+    return os.path.join(checkpoint_root(spark), "exports", f"{table}_{_source_key(data_dir)}")
 
 
 def _store(spark: SparkSession, df: DataFrame, table: str, data_dir: str) -> DataFrame:
-    # Replace this source's copy of the table; other sources keep theirs.
-    return replace_table(df, stored_table_path(spark, table, data_dir))
+    # The next version of this source's table; readers of earlier ones go on.
+    return write_new_version(spark, df, f"{table}_{_source_key(data_dir)}")
 
 
 # ---------------------------------------------------------------------- catalog
@@ -270,7 +270,7 @@ def observation_period_coverage(spark: SparkSession, data_dir: str) -> DataFrame
 def upsert_latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the replies into the stored current-value table by key.
 
-    Reads the newest stored version (if this run has one), merges the
+    Reads the newest stored version (if there is one), merges the
     observations of ``data_dir`` so that only later landed files replace a
     key, and writes the result as the next version.
     """
@@ -321,7 +321,7 @@ def category_outline_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mapping with five outline level columns; stored and exported as TSV."""
     levels = outline.category_outline_levels(_tables(spark, data_dir).category_map)
     stored = _store(spark, levels, "category_map", data_dir)
-    write_tsv(stored, stored_table_path(spark, "category_map_tsv", data_dir))
+    write_tsv(stored, exported_table_path(spark, "category_map_tsv", data_dir))
     return stored
 
 

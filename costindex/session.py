@@ -1,9 +1,8 @@
-"""Session helpers: a tuned local/cluster session and the run's table store.
+"""Session helpers: a tuned local/cluster session and the table store.
 
-Jobs write the tables they publish ("replace the stored table") under the
-session's checkpoint directory, which a cluster points at shared storage via
-``spark.checkpoint.dir``.  The store folder is per SparkContext, so a run only
-ever replaces tables it wrote itself.
+Jobs write the tables they publish under ``spark.checkpoint.dir``, which a
+cluster points at shared storage.  Stored tables and stream checkpoints last
+across runs; intermediates go to the folder of the current SparkContext.
 """
 
 from __future__ import annotations
@@ -75,8 +74,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def store_path(spark: SparkSession, table: str) -> str:
-    """Location of a stored table of this run."""
-    return os.path.join(checkpoint_root(spark), STORE_FOLDER, table)
+    """Location of a stored table; later runs with the same setting find it again."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return os.path.join(root, STORE_FOLDER, table)
 
 
 def default_parallelism(spark: SparkSession) -> int:

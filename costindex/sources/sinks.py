@@ -1,4 +1,4 @@
-"""Writers: replace a stored table, export a delimited file.
+"""Writers: publish a stored table, export a delimited file.
 
 A stored table is written as Parquet and read back, which both publishes it
 and cuts the lineage of the plan that produced it (a later failure recomputes
@@ -14,17 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from costindex.session import store_path
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` as a whole, replacing what the run stored there."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def replace_stored_table(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
-    """Replace a named table in the run's store and return it read back."""
-    return replace_table(df, store_path(spark, table))
-
-
 def write_tsv(df: DataFrame, path: str) -> None:
     """Export as tab-separated text with a header, keeping cell padding.
 
@@ -84,7 +73,8 @@ def latest_version(spark: SparkSession, table: str) -> str | None:
 def write_new_version(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
     """Write ``df`` as the next version of a stored table and return it.
 
-    Versions let a job read the current table while writing its successor;
+    Versions let a job read the current table while writing its successor, and
+    keep earlier results readable;
     a reader always takes the newest committed version (one with a
     ``_SUCCESS`` marker).  A write that died part way leaves an uncommitted
     folder, which readers skip and the next write numbers past.

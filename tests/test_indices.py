@@ -137,3 +137,16 @@ def test_rows_without_series_keep_group_year(spark):
     p = spark.createDataFrame(rows, PANEL_DDL)
     out = {r["year"]: r for r in basket_sums(p).collect()}
     assert out[2003].base_sum == 25.0 and out[2003].next_sum == 0.0
+
+
+@pytest.mark.parametrize("year", [1999, 2002])
+@pytest.mark.parametrize("source", ["panel", "income"])
+def test_repeated_keys_outside_the_reported_years_fail(spark, year, source):
+    panel = panel_rows(price=PRICE | {1999: (90, 190)}, spend=SPEND | {1999: (60, 40)})
+    income = income_rows(INCOME | {1999: 900.0})
+    if source == "panel":
+        panel.append(next(r for r in panel if r[6] == year))
+    else:
+        income.append(next(r for r in income if r[0] == year))
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        run(spark, panel, income)

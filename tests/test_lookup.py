@@ -49,7 +49,7 @@ def test_category_outline_export_keeps_padding(spark, data_root):
 
     folder = os.path.join(data_root, "sf0.001")
     stored = queries.category_outline_levels(spark, folder)
-    exported = read_mapping(spark, queries.stored_table_path(spark, "category_map_tsv", folder))
+    exported = read_mapping(spark, queries.exported_table_path(spark, "category_map_tsv", folder))
     assert exported.columns == stored.columns
     labels = sorted(r.expenditure_category for r in exported.collect())
     assert labels == sorted(r.expenditure_category for r in stored.collect())
