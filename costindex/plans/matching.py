@@ -175,6 +175,24 @@ def bridge_fanout(concordance: DataFrame) -> DataFrame:
     )
 
 
+def bridge_fanout_by_group(spend_series: DataFrame, concordance: DataFrame) -> DataFrame:
+    """Concordance rows per spending code and household group.
+
+    Both sides are counted before they meet, so a code with many series and many
+    concordance rows is one row of the join.  A series without a concordance row
+    counts once; concordance rows without a series share a row of NULL keys.
+    """
+    series = (
+        spend_series.filter(F.col("demographics_code") == "LB01")
+        .groupBy(F.substring("series_id", 4, 6).alias("cx_code"), "characteristics_code")
+        .agg(F.count(F.lit(1)).alias("_series"))
+    )
+    rows = concordance.groupBy("ucc").agg(F.count(F.lit(1)).alias("_rows"))
+    n = F.coalesce("_series", F.lit(1)) * F.coalesce("_rows", F.lit(1))
+    joined = series.join(rows, F.col("cx_code") == F.col("ucc"), "full")
+    return joined.groupBy("cx_code", "characteristics_code").agg(F.sum(n).alias("n"))
+
+
 def fanout_histogram(fanout: DataFrame) -> DataFrame:
     """How many keys have each fan-out."""
     return frequency(fanout, ["n"], count_name="n_keys")

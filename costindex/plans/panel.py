@@ -283,6 +283,18 @@ def match_start_year_frequency(extended: DataFrame) -> DataFrame:
     return one("cx_begin_year", "cx").unionByName(one("cu_begin_year", "cu"))
 
 
+def match_rows_by_start_year(extended: DataFrame, cx_year: int | None, cu_year: int | None) -> DataFrame:
+    """Resolved rows whose spending or price series starts in the given year.
+
+    ``None`` switches the condition on that catalog off.
+    """
+    starts = F.lit(False)
+    for column, year in (("cx_begin_year", cx_year), ("cu_begin_year", cu_year)):
+        if year is not None:
+            starts = starts | F.col(column).eqNullSafe(F.lit(year))
+    return extended.filter(starts)
+
+
 def match_start_year_level_frequency(extended: DataFrame) -> DataFrame:
     """Resolved rows per first year of their series and mapping outline level."""
     def one(col: str, name: str) -> DataFrame:

@@ -400,6 +400,13 @@ def match_start_year_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.match_start_year_frequency(_extended(spark, data_dir))
 
 
+def match_rows_by_start_year(
+    spark: SparkSession, data_dir: str, cx_year: int | None = 2010, cu_year: int | None = 2009
+) -> DataFrame:
+    """Resolved rows whose spending or price series starts in a given year."""
+    return panel.match_rows_by_start_year(_extended(spark, data_dir), cx_year, cu_year)
+
+
 def match_start_year_level_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolved rows per first year of their series and outline level."""
     return panel.match_start_year_level_frequency(_extended(spark, data_dir))
@@ -515,6 +522,11 @@ def bridge_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.bridge_fanout(_tables(spark, data_dir).concordance)
 
 
+def bridge_fanout_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Concordance rows per spending code and household group."""
+    return matching.bridge_fanout_by_group(_clean_spend(spark, data_dir), _tables(spark, data_dir).concordance)
+
+
 def fanout_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of spending series per fan-out."""
     return matching.fanout_histogram(matching.match_fanout(_matches(spark, data_dir)))
