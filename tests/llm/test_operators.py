@@ -11,6 +11,7 @@ from costindex.llm.chat import chat_examples, read_back
 from costindex.llm.exact_dedup import exact_duplicates
 from costindex.llm.html_text import main_text
 from costindex.llm.license_scan import LicenseScanner, NOTICES
+from costindex.llm.license_texts import TEXTS
 from costindex.llm.mixing import mix_sources
 from costindex.llm.neighbours import nearest
 from costindex.llm.packing import TOKENIZER_FILE, pack_documents, plan_sequences
@@ -129,6 +130,30 @@ def test_license_notices_and_their_differences():
     assert not list(scanner.scan("The shop lost its licence to sell drinks."))
 
 
+@pytest.mark.parametrize(
+    "text, wanted",
+    [
+        ("Licensed under the MIT License.", ["MIT"]),
+        ("Licensed under the MIT License or the Apache License, Version 2.0.", ["MIT", "Apache-2.0"]),
+        ("# SPDX-License-Identifier: MIT OR GPL-2.0-or-later", ["MIT", "GPL-2.0"]),
+        ("(c) 2020 A. Uthor. All rights reserved.", ["LicenseRef-All-Rights-Reserved"]),
+        ("MIT License\n\nCopyright (c) 2020 A. Uthor\n" + TEXTS["MIT"][0][0], ["MIT"]),
+        ("Copyright 2020 A. Uthor\n" + TEXTS["BSD-2-Clause"][0][0], ["BSD-2-Clause"]),
+        ("All rights reserved.\n" + TEXTS["BSD-3-Clause"][0][0], ["BSD-3-Clause"]),
+        (
+            "This file is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+            "Public License as published by the Free Software Foundation, either version 3 of the License, or later.",
+            ["GPL-3.0"],
+        ),
+        ("Licensed under the GNU Lesser General Public License, version 3.", ["LGPL-3.0"]),
+        ("Licensed under the GNU General Public License, version 4.", []),
+        ("We compared the MIT License with others.", []),
+    ],
+)
+def test_license_wordings(text, wanted):
+    assert [f[0] for f in LicenseScanner(NOTICES).scan(f"Some text before.\n{text}")] == wanted
+
+
 def test_longest_url_rule_wins(spark):
     urls = ["http://A.example.net/en/x?q", "http://example.net/de/", "https://notexample.com/de/", None, "none"]
     pages = spark.createDataFrame([(k, u, "old") for k, u in enumerate(urls)], "page_id int, url string, host string")
