@@ -40,6 +40,14 @@ BOILERPLATE_NAMES = re.compile(
     r"sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Of these, parts that stay boilerplate even where they hold an <article>, such as a reader's comment or a teaser.
+ASIDE_NAMES = re.compile(
+    r"(?:^|[\s_-])(?:comments?|disqus|repl(?:y|ies)|respond)(?:$|[\s_-])|"
+    r"(?<!\S)(?:(?:ads?|advert\w*|promo\w*|related|sponsor\w*)(?:$|[\s_-])|sidebar(?!\S))",
+    re.IGNORECASE,
+)
+#: Names such as "has-sidebar" tell what a part has, not what it is.
+LAYOUT_NAMES = re.compile(r"(?<![^\s_-])(?:has|no|with|without)[_-]\S*", re.IGNORECASE)
 BOILERPLATE_ROLES = frozenset("banner complementary contentinfo dialog form navigation search".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 LONG, SHORT = 200, 70
@@ -54,6 +62,7 @@ class Block:
     linked: int
     boilerplate: bool
     article: bool
+    form: int = 0  # number of the form around it, if only that speaks against it
 
 
 class _Blocks(HTMLParser):
@@ -62,17 +71,20 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, bool]] = []  # tag, in boilerplate, in article
+        # tag, in boilerplate for good, in boilerplate unless an article begins, in article, form
+        self.open: list[tuple[str, bool, bool, bool, int]] = []
+        self.forms = 0
         self.parts: list[str] = []
         self.linked, self.links = 0, 0
 
-    def _state(self) -> tuple[bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False)
+    def _state(self) -> tuple[bool, bool, bool, int]:
+        return self.open[-1][1:] if self.open else (False, False, False, 0)
 
     def cut(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(Block(text, self.linked, *self._state()))
+            aside, named, article, form = self._state()
+            self.blocks.append(Block(text, self.linked, aside or named, article, form))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -89,13 +101,22 @@ class _Blocks(HTMLParser):
             self.open.pop()
         given = {k: v or "" for k, v in attrs}
         hidden = "hidden" in given or given.get("aria-hidden") == "true"
-        named = tag not in ("html", "body", "main", "article") and any(
-            BOILERPLATE_NAMES.search(given.get(k, "")) for k in ("class", "id")
-        )
-        boilerplate, article = self._state()
-        header = tag == "header" and not article
-        bad = tag in BOILERPLATE_TAGS or header or named or hidden or given.get("role") in BOILERPLATE_ROLES
-        self.open.append((tag, boilerplate or bad, article or tag in ("article", "main") or given.get("role") == "main"))
+        main = tag in ("article", "main") or given.get("role") == "main"
+        names = [LAYOUT_NAMES.sub("", given.get(k, "")) for k in ("class", "id")]
+        if main or tag in ("html", "body"):
+            names = []
+        aside, named, article, form = self._state()
+        if main:  # whatever wraps the main text, only real asides take it along
+            named, form = False, 0
+        role = given.get("role")
+        if tag == "form" or role == "form":
+            self.forms += 1
+            form = form or self.forms
+        elif tag in BOILERPLATE_TAGS or tag == "header" and not article or hidden or role in BOILERPLATE_ROLES:
+            aside = True
+        aside = aside or hidden or any(map(ASIDE_NAMES.search, names))
+        named = named or any(map(BOILERPLATE_NAMES.search, names))
+        self.open.append((tag, aside, named, article or main, form))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -123,6 +144,14 @@ def page_blocks(html: str) -> list[Block]:
     parser.feed(html)
     parser.close()
     parser.cut()
+    # A form around most of a page's text is a wrapper; others are for filling in.
+    free = [b for b in parser.blocks if not b.boilerplate]
+    for form in {b.form for b in free if b.form}:
+        inside = [b for b in free if b.form == form]
+        size = sum(len(b.text) for b in inside)
+        if 2 * size <= sum(len(b.text) for b in free) or not any(_first_pass(b, False) for b in inside):
+            for block in inside:
+                block.boilerplate = True
     return parser.blocks
 
 

@@ -123,6 +123,33 @@ def test_main_text_of_pages():
     assert main_text(None) == main_text("") == main_text("<nav>menu</nav>") == ""
 
 
+@pytest.mark.parametrize(
+    "before, after",
+    [
+        ("<form id='page'>", "</form>"),
+        ("<div class='content has-sidebar'>", "</div>"),
+        ("<div class='no-sidebar'>", "</div>"),
+        ("<div class='content-sidebar-wrap'>", "</div>"),
+    ],
+)
+def test_wrappers_of_a_whole_page_keep_its_article(before, after):
+    aside = "<div class='comments'><article>Nice!</article></div><aside><article>More</article></aside>"
+    hidden = "<div hidden><article>Draft</article></div>"
+    for tag in ("article", "main", "div role='main'"):
+        page = f"{before}<nav>menu</nav><{tag}><p>The text.</p></{tag.split()[0]}>{aside}{hidden}{after}"
+        assert main_text(page) == "The text."
+
+
+def test_a_form_is_text_only_where_it_wraps_the_page():
+    text = "This is the text of a page that is in a form, and it is long enough to be seen as the text of the page."
+    field = "<form>Your name <input></form>"
+    assert main_text(f"<form><nav>menu</nav><div><p>{text}</p></div></form>") == text
+    assert main_text(f"<main><form><p>{text}</p></form></main>") == text
+    assert main_text(f"<p>{text}</p>{field}") == text
+    assert main_text(f"<article><p>{text}</p>{field}</article>") == text
+    assert main_text(field) == ""
+
+
 def test_license_notices_and_their_differences():
     scanner = LicenseScanner(NOTICES)
     for name, notice in NOTICES.items():
