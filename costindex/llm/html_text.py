@@ -162,7 +162,7 @@ def _first_pass(block: Block, marked: bool) -> bool | None:
     words = block.text.lower().split()
     linked = block.linked / max(len("".join(words)), 1)
     if linked > LINKED:
-        return None if block.article and len(block.text) >= SHORT else False
+        return None if block.article else False
     if marked:
         return True if linked == 0 else None
     if block.text.startswith("©") or len(block.text) < SHORT:
@@ -180,13 +180,17 @@ def main_text(html: str | None) -> str:
     blocks = page_blocks(html or "")
     marked = any(b.article and not b.boilerplate for b in blocks)
     labels = [_first_pass(b, marked) for b in blocks]
+    # Inside a marked article, what lies around the article decides nothing.
+    decided = [label is not None and (b.article or not marked) for b, label in zip(blocks, labels)]
     before, last = [], None
-    for k, label in enumerate(labels):
-        last = k if label is not None else last
+    for k in range(len(blocks)):
+        last = k if decided[k] else last
         before.append(last)
     kept, following = [], None
     for k in range(len(blocks) - 1, -1, -1):
-        following = k if labels[k] is not None else following
+        following = k if decided[k] else following
+        if labels[k] is False:
+            continue
         near = [j for j in (before[k], following) if j is not None]
         # Of two equally near neighbours, text wins.
         label = labels[min(near, key=lambda j: (abs(j - k), not labels[j]))] if near else True

@@ -150,6 +150,15 @@ def test_a_form_is_text_only_where_it_wraps_the_page():
     assert main_text(field) == ""
 
 
+def test_short_linked_blocks_of_an_article_follow_their_neighbours():
+    page = (
+        "<nav><a href='/'>Home</a></nav><article><h1><a href='/t'>Title</a></h1><h2><a href='/s'>Subtitle</a></h2>"
+        "<p>The text.</p><ul><li><a href='/1'>First</a></li><li><a href='/2'>Second</a></li></ul><p>The end.</p>"
+        "<div class='share'>Share</div><p><a href='/x'>Post</a></p><div class='social'>Follow</div></article>"
+    )
+    assert main_text(page) == "Title\n\nSubtitle\n\nThe text.\n\nFirst\n\nSecond\n\nThe end."
+
+
 def test_license_notices_and_their_differences():
     scanner = LicenseScanner(NOTICES)
     for name, notice in NOTICES.items():
