@@ -3,10 +3,10 @@
 The lengths of all pieces form a histogram with one entry per possible length,
 whatever the size of the corpus.  Over it a configuration linear program is
 solved: how often to use which combination of lengths that fits a sequence, so
-that every length is covered by as few sequences as possible.  Multiplicative
-weights price the lengths, and a knapsack dynamic program finds the most
-valuable combination at those prices.  The solution is rounded down to whole
-sequences, and what is left is packed best fit first.
+that every length is covered by as few sequences as possible.  The simplex method
+prices the lengths, and a knapsack dynamic program finds the most valuable
+combination at those prices, until the solution is proven to be near the optimum.
+It is rounded down to whole sequences, and what is left is packed best fit first.
 """
 
 from __future__ import annotations
@@ -27,8 +27,10 @@ from costindex.sources.sinks import materialize
 
 CAPACITY = 2048
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
-#: Rounds of pricing; each is one dynamic program over the capacity.
-ROUNDS = 120
+#: The program ends when its solution is at most this share above the least possible number of sequences.
+TOLERANCE = 0.001
+#: Most rounds of pricing; each is one dynamic program over the capacity.
+ROUNDS = 4000
 #: How byte-level BPE splits a text before merging.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 END_OF_TEXT = "<|endoftext|>"
@@ -85,7 +87,8 @@ def best_combination(prices: np.ndarray, capacity: int) -> np.ndarray:
     """How often each length occurs in the most valuable filling of a sequence.
 
     ``prices`` has one entry per length from 0 to ``capacity``; lengths with
-    price 0 aren't used.
+    price 0 aren't used.  Of equally valuable fillings, the one with the longest
+    length wins: short pieces fit in elsewhere.
     """
     lengths = np.flatnonzero(prices)
     values = prices[lengths]
@@ -93,7 +96,7 @@ def best_combination(prices: np.ndarray, capacity: int) -> np.ndarray:
     for room in range(int(lengths[0]) if len(lengths) else capacity + 1, capacity + 1):
         n = np.searchsorted(lengths, room, side="right")
         total = best[room - lengths[:n]] + values[:n]
-        k = int(total.argmax())
+        k = n - 1 - int(total[::-1].argmax())
         best[room], choice[room] = total[k], lengths[k]
     counts, room = np.zeros(capacity + 1, dtype=np.int64), capacity
     while room > 0 and choice[room] > 0:
@@ -115,6 +118,80 @@ def _fill(left: np.ndarray, capacity: int) -> np.ndarray:
     return counts
 
 
+def _first_solution(amounts: np.ndarray, wanted: np.ndarray, capacity: int) -> np.ndarray:
+    """One filling per length (columns), each with the longest lengths not yet used up.
+
+    Every filling uses up one length that later ones don't have, so the fillings
+    are independent and cover ``amounts`` exactly.
+    """
+    left, lengths, places = amounts.copy(), wanted.copy(), np.arange(len(wanted))
+    fillings = np.zeros((len(wanted), len(wanted)))
+    for column in range(len(wanted)):
+        room, top = capacity, len(lengths)
+        while top := int(np.searchsorted(lengths[:top], room, side="right")):
+            fillings[places[top - 1], column], room = divmod(room, int(lengths[top - 1]))
+        used = np.flatnonzero(fillings[:, column])
+        times = left[used] / fillings[used, column]
+        left[used] -= times.min() * fillings[used, column]
+        empty = int(np.searchsorted(places, used[times.argmin()]))
+        lengths, places = np.delete(lengths, empty), np.delete(places, empty)
+    return fillings
+
+
+def solve_program(histogram: np.ndarray, capacity: int, rounds: int = ROUNDS) -> list[tuple[np.ndarray, float]]:
+    """(lengths in a sequence, fractional number of such sequences) that cover ``histogram``."""
+    wanted = np.flatnonzero(histogram)
+    amounts = histogram[wanted].astype(float)
+    fillings = _first_solution(amounts, wanted, capacity)
+    inverse = np.linalg.inv(fillings)
+    times = inverse @ amounts
+    least = float(amounts @ wanted) / capacity
+    prices = np.zeros(capacity + 1)
+    for k in range(1, rounds + 1):
+        if times.sum() <= (1 + TOLERANCE) * least:
+            break
+        dual = inverse.sum(axis=0)
+        prices[wanted] = np.maximum(dual, 0)
+        entering = best_combination(prices, capacity)[wanted]
+        value = float(dual @ entering)
+        # No filling is worth more than ``value``, which bounds the optimum from below.
+        least = max(least, float(dual @ amounts) / value)
+        if value <= 1 + 1e-9:
+            break
+        change = inverse @ entering
+        able = np.flatnonzero(change > 1e-9)
+        ratios = np.maximum(times[able], 0) / change[able]
+        # Of equal ratios the largest pivot is the most accurate.
+        ties = able[ratios <= ratios.min() + 1e-9]
+        leaving = int(ties[change[ties].argmax()])
+        fillings[:, leaving] = entering
+        if k % 200:
+            row = inverse[leaving] / change[leaving]
+            inverse -= np.outer(change, row)
+            inverse[leaving] = row
+        else:  # rounding errors add up
+            inverse = np.linalg.inv(fillings)
+        times = inverse @ amounts
+    found = []
+    for column, amount in enumerate(times):
+        counts = np.zeros(capacity + 1, dtype=np.int64)
+        counts[wanted] = fillings[:, column].round()
+        found.append((counts, float(amount)))
+    return found
+
+
+def _fill_all(left: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
+    """Sequences for all of ``left``, best fit first."""
+    left, plan = left.copy(), []
+    while left.any():
+        counts = _fill(left, capacity)
+        used = np.flatnonzero(counts)
+        times = int((left[used] // counts[used]).min())
+        plan.append((counts, times))
+        left -= counts * times
+    return plan
+
+
 def plan_sequences(histogram: np.ndarray, capacity: int = CAPACITY, rounds: int = ROUNDS) -> list[tuple[np.ndarray, int]]:
     """(lengths in a sequence, number of such sequences) that cover ``histogram``.
 
@@ -122,38 +199,19 @@ def plan_sequences(histogram: np.ndarray, capacity: int = CAPACITY, rounds: int
     depends on the number of different lengths, not on the number of pieces.
     """
     left = histogram.astype(np.int64).copy()
-    wanted = np.flatnonzero(left)
-    if not len(wanted):
+    if not left.any():
         return []
-    sizes = np.arange(capacity + 1)
-    # Prices start at the lengths themselves, the dual solution without waste.
-    weights = np.zeros(capacity + 1)
-    weights[wanted] = wanted / capacity
-    chosen: dict[bytes, float] = {}
-    covered = np.zeros(capacity + 1)
-    for _ in range(rounds):
-        counts = best_combination(weights, capacity)
-        used = np.flatnonzero(counts)
-        step = float((left[used] / counts[used]).min()) / 8
-        chosen[counts.tobytes()] = chosen.get(counts.tobytes(), 0.0) + step
-        covered += step * counts
-        weights[used] *= np.exp(-0.5 * step * counts[used] / left[used])
-    # Scale the fractional solution down to what no length exceeds, then round.
-    scale = max(1.0, float((covered[wanted] / left[wanted]).max()))
+    simple = _fill_all(left, capacity)
     plan = []
-    for key, amount in sorted(chosen.items(), key=lambda x: -x[1]):
-        counts = np.frombuffer(key, dtype=np.int64)
-        times = int(amount / scale)
-        if times and counts @ sizes >= 0.998 * capacity:
+    for counts, amount in sorted(solve_program(left, capacity, rounds), key=lambda x: -x[1]):
+        used = np.flatnonzero(counts)
+        times = min(int(amount + 1e-6), int((left[used] // counts[used]).min()))
+        if times > 0:
             plan.append((counts, times))
             left -= counts * times
-    while left.any():
-        counts = _fill(left, capacity)
-        used = np.flatnonzero(counts)
-        times = int((left[used] // counts[used]).min())
-        plan.append((counts, times))
-        left -= counts * times
-    return plan
+    plan += _fill_all(left, capacity)
+    # Rounding can cost more than the program gains where lengths are many and pieces few.
+    return min(plan, simple, key=lambda p: sum(times for _, times in p))
 
 
 def _slots(plan: list[tuple[np.ndarray, int]]) -> dict[int, tuple[np.ndarray, ...]]:

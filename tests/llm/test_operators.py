@@ -78,6 +78,15 @@ def test_plan_covers_the_histogram_exactly():
     assert all(counts @ np.arange(101) <= 100 for counts, _ in plan)
 
 
+def test_plan_finds_fillings_among_rare_short_lengths():
+    histogram = np.zeros(206, dtype=np.int64)
+    histogram[[90, 60, 55]] = 600  # together they fill a sequence
+    histogram[1:51] += 1
+    plan = plan_sequences(histogram, 205)
+    assert (sum(counts * times for counts, times in plan) == histogram).all()
+    assert sum(times for _, times in plan) <= 610  # the tokens alone need 607
+
+
 def test_mix_meets_targets(spark):
     rows = [(k, "word " * (1 + k % 9), "abc"[min(k % 5, 2)], 1) for k in range(900)] + [(-1, None, None, 1)]
     mixed = mix_sources(stored(spark, rows)).toPandas()
