@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costindex.llm.rows import ROW, numbered, rows_in, rows_not_in
+from costindex.llm.rows import ROW, numbered, row_columns, rows_in, without_rows
 from costindex.llm.words import SPACES
 from costindex.sources.sinks import materialize
 
@@ -93,7 +93,7 @@ def fingerprints(docs: DataFrame, text: str = "text", modulus: int | None = None
             )
 
     schema = f"{ROW} long, doc_id long, fingerprint long, length long, text_sha256 string, n_points long"
-    chosen = numbered(docs).select(ROW, F.col("doc_id").cast("long"), F.col(text).cast("string"))
+    chosen = row_columns(docs, doc_id="long", **{text: "string"})
     return chosen.mapInArrow(run, schema)
 
 
@@ -117,7 +117,7 @@ def _chunks(docs: DataFrame, text: str, modulus: int | None) -> DataFrame:
                     names=["fingerprint", "length", "part", "bytes"],
                 )
 
-    return docs.select(F.col(text).cast("string")).mapInArrow(
+    return row_columns(docs, **{text: "string"}).select(text).mapInArrow(
         run, "fingerprint long, length long, part int, bytes binary"
     )
 
@@ -163,8 +163,8 @@ def exact_duplicates(docs: DataFrame, text: str = "text", modulus: int | None =
 
 def drop_exact_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with one row of every group of equal texts, all columns kept."""
-    dropped = materialize(exact_duplicates(docs, text).where("not kept").select(ROW))
-    return rows_not_in(numbered(docs), dropped, ROW).drop(ROW)
+    stored = numbered(docs)
+    return without_rows(stored, materialize(exact_duplicates(stored, text).where("not kept").select(ROW)))
 
 
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costindex.llm.license_texts import NAMES, TEXTS
-from costindex.llm.rows import ROW, numbered
+from costindex.llm.rows import ROW, row_columns
 
 #: A usual one-sentence notice by SPDX identifier; the scan knows more wordings of each.
 NOTICES = {
@@ -232,7 +232,7 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, text: s
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=names)
 
-    chosen = numbered(docs).select(ROW, F.col("doc_id").cast("long"), F.col(text).cast("string"))
+    chosen = row_columns(docs, doc_id="long", **{text: "string"})
     return chosen.mapInArrow(
         run, f"{ROW} long, doc_id long, license string, start long, end long, saved_bytes int, differences array<string>"
     )

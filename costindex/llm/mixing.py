@@ -1,9 +1,11 @@
 """Mixing sources to target weights by entropy balancing.
 
-Every word of a source starts with the same weight.  Of all weightings that meet
-the token target of each source, the one closest to the start in relative
-entropy is an exponential tilt of it.  Newton steps on the convex dual find the
-tilts from the sizes that Spark sums up per source.  The resulting rates per document are then rounded into whole copies.
+Every document starts with the same weight.  Of all weightings that meet the
+token target of each source, the one closest to the start in relative entropy is
+an exponential tilt by document size: a document of ``size`` words is taken
+``exp(tilt * size)`` times, up to a limit.  Newton steps on the convex dual find
+the tilt of each source; Spark sums the gradient and the curvature over the
+documents in every step.  The resulting rates are rounded into whole copies.
 """
 
 from __future__ import annotations
@@ -13,13 +15,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from costindex.llm.rows import ROW, numbered
+from costindex.llm.rows import DOC, ROW, numbered, row_columns
 from costindex.sources.sinks import materialize
 
 WEIGHTS = (5, 2, 1)
 #: A document is repeated this often at most.
 MOST_COPIES = 3
-NEWTON_STEPS = 25
+#: Newton steps end when every source meets its target to this share, or after so many steps.
+EXACT, NEWTON_STEPS = 1e-4, 40
 
 
 def word_count(text: str = "text") -> Column:
@@ -55,19 +58,54 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = WEIGHTS, most: int
     return levels.withColumn("target", target).select("source", "source_size", "target")
 
 
-def _rate(most: int, steps: int = NEWTON_STEPS) -> Column:
-    """Copies wanted of the documents of a source, from its size and target.
+def _rate(most: int) -> Column:
+    """Copies wanted of a document, from its size and its source's mean size and tilt."""
+    return F.exp(F.least(F.col("tilt") * F.col("size") / F.col("mean"), F.log(F.lit(float(most)))))
 
-    Newton steps on the dual ``size * exp(tilt) - tilt * target``.  They start at
-    the largest allowed tilt, from where they approach the solution from above.
+
+def source_tilts(sized: DataFrame, targets: DataFrame, most: int = MOST_COPIES) -> DataFrame:
+    """``targets`` with the tilt at which each source's documents meet its target.
+
+    Sizes count in units of the source's mean size.  Newton steps that leave the
+    interval known to hold the solution are replaced by its middle.  Documents of
+    one source and size have one rate, so a step reads one row for all of them.
     """
-    start = F.log(F.lit(float(most)))
-    tilt = F.aggregate(
-        F.sequence(F.lit(1), F.lit(steps)),
-        start,
-        lambda t, _: t - 1 + F.col("target") / (F.col("source_size") * F.exp(t)),
+    alike = materialize(sized.where("size > 0").groupBy("source", "size").agg(F.count(F.lit(1)).alias("_n")))
+    means = alike.groupBy(F.col("source").alias("_source")).agg(
+        (F.sum(F.col("size") * F.col("_n")) / F.sum("_n")).alias("mean")
+    )
+    # At the ends, the shortest possible document reaches the limit, or vanishes.
+    tilts = materialize(
+        targets.join(means, F.equal_null("source", "_source"), "left")
+        .drop("_source")
+        .withColumn("mean", F.coalesce("mean", F.lit(1.0)))
+        .withColumns({"tilt": F.lit(0.0), "_low": -50 * F.col("mean"), "_high": F.log(F.lit(float(most))) * F.col("mean")})
     )
-    return F.when(F.col("source_size") > 0, F.least(F.exp(tilt), F.lit(float(most)))).otherwise(0.0)
+    for _ in range(NEWTON_STEPS):
+        known = tilts.withColumnRenamed("source", "_source")
+        words, rate = F.col("size") * F.col("_n"), _rate(most)
+        sums = (
+            alike.join(known, F.equal_null("source", "_source"))
+            .groupBy(F.col("source").alias("_source"))
+            .agg(
+                F.sum(words * rate).alias("_taken"),
+                F.sum(F.when(rate < most, words * rate * F.col("size") / F.col("mean"))).alias("_slope"),
+            )
+        )
+        over = F.col("_taken") - F.col("target")
+        low, high = (F.when(over < 0, F.col("tilt")).otherwise(F.col("_low")), F.when(over > 0, F.col("tilt")).otherwise(F.col("_high")))
+        newton = F.col("tilt") - F.try_divide(over, F.col("_slope"))
+        inside = (newton > F.col("_new_low")) & (newton < F.col("_new_high"))
+        met = F.coalesce(F.abs(over) <= EXACT * F.col("target"), F.lit(True))
+        tilts = materialize(
+            tilts.join(sums, F.equal_null("source", "_source"), "left")
+            .withColumns({"_new_low": low, "_new_high": high, "_met": met})
+            .withColumn("tilt", F.when(met, F.col("tilt")).when(inside, newton).otherwise((F.col("_new_low") + F.col("_new_high")) / 2))
+            .select("source", "source_size", "target", "mean", "tilt", F.col("_new_low").alias("_low"), F.col("_new_high").alias("_high"), "_met")
+        )
+        if tilts.where("not _met").isEmpty():
+            break
+    return tilts.select("source", "source_size", "target", "mean", "tilt")
 
 
 def _corrections(rounded: DataFrame, targets: DataFrame, most: int) -> DataFrame:
@@ -116,21 +154,22 @@ def mix_sources(
 
     Returns ``_row``, doc_id, size (words), source_size, target and copies (0 to
     ``most``).  A null source is a source of its own.  Texts that are null or
-    without words have size 0 and are taken as often as their source's rate
-    says.  The same rows always give the same mix; an empty table gives none.
+    without words have size 0 and are taken once.  The same rows always give the same mix; an empty table gives none.
     """
     sized = materialize(
-        numbered(docs).select(ROW, "doc_id", F.col("source").cast("string"), word_count(text).alias("size"))
+        row_columns(docs, doc_id="long", source="string", **{text: "string"}).select(
+            ROW, "doc_id", "source", word_count(text).alias("size")
+        )
     )
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = materialize(source_targets(sizes, weights, most).withColumn("rate", _rate(most)))
+    targets = source_tilts(sized, source_targets(sizes, weights, most), most)
     chance = F.pmod(F.xxhash64(F.lit("copies"), "doc_id", "size"), F.lit(1 << 30)) / float(1 << 30)
     side = targets.withColumnRenamed("source", "_source")
     # One row per source: adaptive execution broadcasts it if it is small.
     rounded = materialize(
         sized.join(side, F.equal_null("source", "_source"))
         .drop("_source")
-        .withColumn("copies", F.least(F.floor(F.col("rate") + chance), F.lit(most)).cast("int"))
+        .withColumn("copies", F.least(F.floor(_rate(most) + chance), F.lit(most)).cast("int"))
     )
     changes = _corrections(rounded, targets, most)
     copies = F.col("copies") + F.coalesce("_change", F.lit(0))
@@ -141,9 +180,10 @@ def mix_sources(
 
 def mixed_documents(docs: DataFrame, weights: Sequence[int] = WEIGHTS, text: str = "text") -> DataFrame:
     """``docs`` with every row repeated as often as the mix takes it."""
-    copies = materialize(mix_sources(docs, weights, text=text).where("copies > 0").select(ROW, F.col("copies").alias("_copies")))
-    repeated = numbered(docs).join(copies, ROW).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-    return repeated.drop(ROW, "_copies", "_copy")
+    stored = numbered(docs)
+    copies = materialize(mix_sources(stored, weights, text=text).where("copies > 0").select(ROW, "copies"))
+    repeated = stored.join(copies, ROW).select(DOC, F.explode(F.sequence(F.lit(1), "copies")))
+    return repeated.select(f"{DOC}.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

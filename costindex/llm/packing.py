@@ -3,16 +3,18 @@
 The lengths of all pieces form a histogram with one entry per possible length,
 whatever the size of the corpus.  Over it a configuration linear program is
 solved: how often to use which combination of lengths that fits a sequence, so
-that every length is covered by as few sequences as possible.  The simplex method
-prices the lengths, and a knapsack dynamic program finds the most valuable
-combination at those prices, until the solution is proven to be near the optimum.
-It is rounded down to whole sequences, and what is left is packed best fit first.
+that every length is covered by as few sequences as possible.  Every length has a
+price.  In each round a knapsack dynamic program finds the most valuable filling
+around each length at those prices; lengths covered too often then get cheaper
+and the others dearer, by a factor (multiplicative weights).  The fillings of all
+rounds are rounded to whole sequences, and what is left is packed best fit first.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,18 +24,20 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from costindex.llm.rows import ROW, numbered
+from costindex.llm.rows import ROW, row_columns
 from costindex.sources.sinks import materialize
 
 CAPACITY = 2048
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
-#: The program ends when its solution is at most this share above the least possible number of sequences.
-TOLERANCE = 0.001
-#: Most rounds of pricing; each is one dynamic program over the capacity.
-ROUNDS = 4000
+#: Rounds in which prices settle before fillings count, and rounds whose fillings count.
+SETTLING, ROUNDS = 40, 60
+#: How strongly a length's price answers to being covered too often or too rarely.
+RATE = 0.5
 #: How byte-level BPE splits a text before merging.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 END_OF_TEXT = "<|endoftext|>"
+#: White space as the pattern sees it, in runs too long for its matcher.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{4096,}")
 
 
 def load_encoding(path: str) -> tiktoken.Encoding:
@@ -43,6 +47,21 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a whole text.
+
+    A run of white space is one piece up to its last character, which belongs to
+    what follows.  Long runs are cut out there, so that they needn't be matched.
+    """
+    ids, start = [], 0
+    for run in LONG_SPACE.finditer(text):
+        stop = run.end() if run.end() == len(text) else run.end() - 1
+        ids += encoding.encode(text[start : run.start()], allowed_special="all")
+        ids += encoding._encode_single_piece(text[run.start() : stop])
+        start = stop
+    return ids + encoding.encode(text[start:], allowed_special="all")
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end: int = 0, text: str = "text") -> DataFrame:
     """Tokenise ``docs`` and cut texts that are longer than a sequence.
 
@@ -61,7 +80,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end:
         for batch in batches:
             out = []
             for row, doc, part, value in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = np.array([*encoding.encode(value or "", allowed_special="all"), end], dtype="<u4")
+                ids = np.array([*token_ids(encoding, value or ""), end], dtype="<u4")
                 stops = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 for piece, stop in enumerate(stops):
                     start = max(stop - capacity, 0)
@@ -74,8 +93,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end:
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=names)
 
-    chosen = numbered(docs).select(
-        ROW, F.col("doc_id").cast("long"), F.spark_partition_id().alias("_part"), F.col(text).cast("string")
+    chosen = row_columns(docs, doc_id="long", **{text: "string"}).select(
+        ROW, "doc_id", F.spark_partition_id().alias("_part"), text
     )
     return chosen.mapInArrow(
         run,
@@ -83,26 +102,21 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end:
     )
 
 
-def best_combination(prices: np.ndarray, capacity: int) -> np.ndarray:
-    """How often each length occurs in the most valuable filling of a sequence.
+def best_fillings(prices: np.ndarray, capacity: int) -> np.ndarray:
+    """By room, the length to take next in the most valuable filling of that room.
 
     ``prices`` has one entry per length from 0 to ``capacity``; lengths with
-    price 0 aren't used.  Of equally valuable fillings, the one with the longest
-    length wins: short pieces fit in elsewhere.
+    price 0 aren't used, and 0 means that nothing fits.
     """
     lengths = np.flatnonzero(prices)
     values = prices[lengths]
-    best, choice = np.zeros(capacity + 1), np.full(capacity + 1, -1)
+    best, choice = np.zeros(capacity + 1), np.zeros(capacity + 1, dtype=np.int64)
     for room in range(int(lengths[0]) if len(lengths) else capacity + 1, capacity + 1):
         n = np.searchsorted(lengths, room, side="right")
         total = best[room - lengths[:n]] + values[:n]
-        k = n - 1 - int(total[::-1].argmax())
+        k = n - 1 - int(total[::-1].argmax())  # of equal values the longest: short pieces fit in elsewhere
         best[room], choice[room] = total[k], lengths[k]
-    counts, room = np.zeros(capacity + 1, dtype=np.int64), capacity
-    while room > 0 and choice[room] > 0:
-        counts[choice[room]] += 1
-        room -= choice[room]
-    return counts
+    return choice
 
 
 def _fill(left: np.ndarray, capacity: int) -> np.ndarray:
@@ -118,66 +132,36 @@ def _fill(left: np.ndarray, capacity: int) -> np.ndarray:
     return counts
 
 
-def _first_solution(amounts: np.ndarray, wanted: np.ndarray, capacity: int) -> np.ndarray:
-    """One filling per length (columns), each with the longest lengths not yet used up.
+def solve_program(histogram: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], float]]:
+    """(lengths in a sequence, fractional number of such sequences) that cover ``histogram``.
 
-    Every filling uses up one length that later ones don't have, so the fillings
-    are independent and cover ``amounts`` exactly.
+    Each round covers an equal share of every length, longest first, by the best
+    filling around it; what earlier fillings of the round have covered is left out.
     """
-    left, lengths, places = amounts.copy(), wanted.copy(), np.arange(len(wanted))
-    fillings = np.zeros((len(wanted), len(wanted)))
-    for column in range(len(wanted)):
-        room, top = capacity, len(lengths)
-        while top := int(np.searchsorted(lengths[:top], room, side="right")):
-            fillings[places[top - 1], column], room = divmod(room, int(lengths[top - 1]))
-        used = np.flatnonzero(fillings[:, column])
-        times = left[used] / fillings[used, column]
-        left[used] -= times.min() * fillings[used, column]
-        empty = int(np.searchsorted(places, used[times.argmin()]))
-        lengths, places = np.delete(lengths, empty), np.delete(places, empty)
-    return fillings
-
-
-def solve_program(histogram: np.ndarray, capacity: int, rounds: int = ROUNDS) -> list[tuple[np.ndarray, float]]:
-    """(lengths in a sequence, fractional number of such sequences) that cover ``histogram``."""
-    wanted = np.flatnonzero(histogram)
-    amounts = histogram[wanted].astype(float)
-    fillings = _first_solution(amounts, wanted, capacity)
-    inverse = np.linalg.inv(fillings)
-    times = inverse @ amounts
-    least = float(amounts @ wanted) / capacity
-    prices = np.zeros(capacity + 1)
-    for k in range(1, rounds + 1):
-        if times.sum() <= (1 + TOLERANCE) * least:
-            break
-        dual = inverse.sum(axis=0)
-        prices[wanted] = np.maximum(dual, 0)
-        entering = best_combination(prices, capacity)[wanted]
-        value = float(dual @ entering)
-        # No filling is worth more than ``value``, which bounds the optimum from below.
-        least = max(least, float(dual @ amounts) / value)
-        if value <= 1 + 1e-9:
-            break
-        change = inverse @ entering
-        able = np.flatnonzero(change > 1e-9)
-        ratios = np.maximum(times[able], 0) / change[able]
-        # Of equal ratios the largest pivot is the most accurate.
-        ties = able[ratios <= ratios.min() + 1e-9]
-        leaving = int(ties[change[ties].argmax()])
-        fillings[:, leaving] = entering
-        if k % 200:
-            row = inverse[leaving] / change[leaving]
-            inverse -= np.outer(change, row)
-            inverse[leaving] = row
-        else:  # rounding errors add up
-            inverse = np.linalg.inv(fillings)
-        times = inverse @ amounts
-    found = []
-    for column, amount in enumerate(times):
-        counts = np.zeros(capacity + 1, dtype=np.int64)
-        counts[wanted] = fillings[:, column].round()
-        found.append((counts, float(amount)))
-    return found
+    amounts = histogram.astype(float)
+    wanted = np.flatnonzero(histogram)[::-1].tolist()
+    prices = np.where(histogram > 0, np.arange(capacity + 1), 0).astype(float)
+    found: dict[tuple[int, ...], float] = {}
+    for step in range(SETTLING + ROUNDS):
+        choice = best_fillings(prices, capacity).tolist()
+        share = amounts / ROUNDS
+        left = share.tolist()
+        for length in wanted:
+            if left[length] <= 0:
+                continue
+            filling, room = [length], capacity - length
+            while choice[room]:
+                filling.append(choice[room])
+                room -= choice[room]
+            times = left[length] / filling.count(length)
+            for part in filling:
+                left[part] -= times
+            if step >= SETTLING:
+                key = tuple(sorted(filling, reverse=True))
+                found[key] = found.get(key, 0.0) + times
+        surplus = np.divide(-np.array(left), share, out=np.zeros(capacity + 1), where=share > 0)
+        prices *= np.exp(-RATE * np.clip(surplus - surplus[wanted].mean(), -1, 1))
+    return sorted(found.items(), key=lambda x: (-x[1], x[0]))
 
 
 def _fill_all(left: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
@@ -192,7 +176,7 @@ def _fill_all(left: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
     return plan
 
 
-def plan_sequences(histogram: np.ndarray, capacity: int = CAPACITY, rounds: int = ROUNDS) -> list[tuple[np.ndarray, int]]:
+def plan_sequences(histogram: np.ndarray, capacity: int = CAPACITY) -> list[tuple[np.ndarray, int]]:
     """(lengths in a sequence, number of such sequences) that cover ``histogram``.
 
     ``histogram[n]`` is the number of pieces of length n.  The plan's length
@@ -201,17 +185,18 @@ def plan_sequences(histogram: np.ndarray, capacity: int = CAPACITY, rounds: int
     left = histogram.astype(np.int64).copy()
     if not left.any():
         return []
-    simple = _fill_all(left, capacity)
-    plan = []
-    for counts, amount in sorted(solve_program(left, capacity, rounds), key=lambda x: -x[1]):
+    plan, due = [], 0.0
+    for filling, amount in solve_program(left, capacity):
+        # Fractions add up, so that many rare fillings together give whole sequences.
+        due += amount
+        counts = np.bincount(filling, minlength=capacity + 1)
         used = np.flatnonzero(counts)
-        times = min(int(amount + 1e-6), int((left[used] // counts[used]).min()))
+        times = min(int(due + 1e-6), int((left[used] // counts[used]).min()))
         if times > 0:
             plan.append((counts, times))
             left -= counts * times
-    plan += _fill_all(left, capacity)
-    # Rounding can cost more than the program gains where lengths are many and pieces few.
-    return min(plan, simple, key=lambda p: sum(times for _, times in p))
+            due -= times
+    return plan + _fill_all(left, capacity)
 
 
 def _slots(plan: list[tuple[np.ndarray, int]]) -> dict[int, tuple[np.ndarray, ...]]:

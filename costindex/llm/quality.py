@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costindex.llm.rows import ROW, numbered, rows_not_in, sum_arrays
+from costindex.llm.rows import ROW, numbered, row_columns, sum_arrays, without_rows
 from costindex.llm.words import slices, word_hashes
 from costindex.sources.sinks import materialize
 
@@ -76,7 +76,7 @@ def word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
             total += context_sums(batch.column(0))
         yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()])], names=["sums"])
 
-    parts = docs.select(F.col(text).cast("string")).mapInArrow(run, "sums binary")
+    parts = row_columns(docs, **{text: "string"}).select(text).mapInArrow(run, "sums binary")
     total = sum_arrays(parts, "float32", VOCABULARY * (DIMENSIONS + 1)).astype(np.float64)
     return scaled_vectors(total)
 
@@ -191,7 +191,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, text: str = "text") -> D
                 [batch.column(0), batch.column(1), pa.array(found, pa.binary())], names=[ROW, "doc_id", "vector"]
             )
 
-    chosen = numbered(docs).select(ROW, F.col("doc_id").cast("long"), F.col(text).cast("string"))
+    chosen = row_columns(docs, doc_id="long", **{text: "string"})
     features = materialize(chosen.mapInArrow(run, f"{ROW} long, doc_id long, vector binary"))
     known = (
         labels.where(F.col("quality").isin(0, 1) & ~held_out())
@@ -221,8 +221,8 @@ def score_documents(docs: DataFrame, labels: DataFrame, text: str = "text") -> D
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without the rows that the classifier rejects, all columns kept."""
-    rejected = materialize(score_documents(docs, labels, text).where("predicted = 0").select(ROW))
-    return rows_not_in(numbered(docs), rejected, ROW).drop(ROW)
+    stored = numbered(docs)
+    return without_rows(stored, materialize(score_documents(stored, labels, text).where("predicted = 0").select(ROW)))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

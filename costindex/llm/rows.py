@@ -9,18 +9,38 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costindex.session import default_parallelism
+from costindex.sources.sinks import materialize
 
-ROW = "_row"
+ROW, DOC = "_row", "_doc"
 #: Keys that may be broadcast: 8 bytes each, so a few dozen MB at most.
 BROADCAST_KEYS = 1_000_000
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """Add ``_row``, a number per physical row, so that repeated ids stay apart.
+    """``_row``, a number per physical row, and ``_doc``, the whole row as a struct.
 
-    ``docs`` must be a stored table: reading it again gives the same numbers.
+    Number and row are written together.  Numbers made anew by every scan would
+    change with the way Spark splits the files.  Inside the struct, no column of
+    ``docs`` can clash with the columns of an operator.
     """
-    return docs.withColumn(ROW, F.monotonically_increasing_id())
+    return materialize(docs.select(F.monotonically_increasing_id().alias(ROW), F.struct("*").alias(DOC)))
+
+
+def row_columns(docs: DataFrame, **columns: str) -> DataFrame:
+    """``_row`` and the named columns of ``docs``, cast to the given types.
+
+    Rows from ``numbered`` keep their number.  Others get one that holds until
+    the result is written, so the caller stores what it derives before reading it twice.
+    """
+    known = docs.columns == [ROW, DOC]
+    row = F.col(ROW) if known else F.monotonically_increasing_id().alias(ROW)
+    place = f"{DOC}." if known else ""
+    return docs.select(row, *[F.col(f"{place}`{name}`").cast(kind).alias(name) for name, kind in columns.items()])
+
+
+def without_rows(stored: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``numbered`` docs whose number isn't in ``dropped``, with their own columns."""
+    return rows_not_in(stored, dropped, ROW).select(f"{DOC}.*")
 
 
 def _hinted(keys: DataFrame) -> DataFrame:

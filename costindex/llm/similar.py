@@ -7,10 +7,11 @@ first puts rare shingles in front and is used to fetch candidates; a pair is
 verified only if it also shares a prefix shingle under two further orders.
 
 Large groups of similar documents never produce all their pairs.  Documents
-with equal sets are one node.  Every shingle has a hub of its own among the nodes
-that share it, and every node is first compared with the hubs of its shingles,
-which links most of a group; after that only pairs from different components are
-left to compare, so no link between them is lost.
+with equal sets are one node.  Similar sets mostly have the same first shingle
+under a further order, so every node is first compared with one hub among the nodes
+that share such a shingle with it.  That joins most of a group into one component;
+after that only pairs from different components are left to compare, so no link
+between them is lost.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costindex.llm.components import components
-from costindex.llm.rows import ROW, numbered, rows_in, rows_not_in, sum_arrays
+from costindex.llm.rows import ROW, numbered, row_columns, rows_in, sum_arrays, without_rows
 from costindex.llm.words import mix, shingle_hashes, slices, word_hashes
 from costindex.sources.sinks import materialize
 
@@ -31,7 +32,10 @@ from costindex.sources.sinks import materialize
 COUNTERS = 1 << 20
 #: Bits of a set's parity sketch.  Two sets differ in at least as many shingles
 #: as their sketches differ in bits.
-SKETCH_WORDS = 8
+SKETCH_WORDS = 12
+#: Hubs that every node is compared with first.
+HUBS = 24
+_FACTORS = np.random.default_rng(23).integers(1 << 62, 1 << 63, HUBS, dtype=np.uint64) | np.uint64(1)
 _SALTS = (np.uint64(0x9AE16A3B2F90404F), np.uint64(0xC949C7DEDC4FD53B))
 
 
@@ -55,6 +59,11 @@ def _identity(found: np.ndarray) -> int:
     return int(mix(np.array([mix(found ^ _SALTS[0]).sum() + np.uint64(len(found))]))[0] >> np.uint64(1))
 
 
+def _short(found: np.ndarray) -> np.ndarray:
+    """32 bits of each shingle: enough to rule out that two prefixes meet."""
+    return (found >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
 def _first(found: np.ndarray, keys: np.ndarray, size: int) -> np.ndarray:
     return found if size >= len(found) else found[np.argpartition(keys, size - 1)[:size]]
 
@@ -70,11 +79,12 @@ def shingle_frequencies(docs: DataFrame, width: int, text: str = "text") -> np.n
                 total += np.bincount((shingles % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
         yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()])], names=["counts"])
 
-    return sum_arrays(docs.select(F.col(text).cast("string")).mapInArrow(run, "counts binary"), "float32", COUNTERS)
+    parts = row_columns(docs, **{text: "string"}).select(text).mapInArrow(run, "counts binary")
+    return sum_arrays(parts, "float32", COUNTERS)
 
 
 def _marks(docs: DataFrame, width: int, percent: int, text: str) -> DataFrame:
-    """Per row: set size and name, sketch, and its prefix in the rare-first order."""
+    """Per row: set size and name, sketch, and the set's prefix under each order."""
     frequent = shingle_frequencies(docs, width, text)
     frequent = np.minimum(frequent, 2**23).astype(np.uint32)
 
@@ -82,136 +92,146 @@ def _marks(docs: DataFrame, width: int, percent: int, text: str) -> DataFrame:
         for batch in batches:
             n = len(batch)
             sizes, nodes = np.zeros(n, np.int64), np.zeros(n, np.int64)
-            prefixes, sketches = [()] * n, np.zeros((n, SKETCH_WORDS), np.int64)
-            for row, found in _sets(batch.column(2), width):
+            prefixes, sketches = [[()] * n for _ in range(3)], np.zeros((n, SKETCH_WORDS), np.int64)
+            firsts = np.zeros((n, len(_FACTORS)), np.uint64)
+            for row, found in _sets(batch.column(3), width):
                 sizes[row], nodes[row] = len(found), _identity(found)
                 rarity = frequent[(found % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64)
                 keys = rarity << np.uint64(40) | mix(found) >> np.uint64(24)
-                prefixes[row] = _first(found, keys, _prefix_size(len(found), percent)).view(np.int64)
+                size = _prefix_size(len(found), percent)
+                prefixes[0][row] = _first(found, keys, size).view(np.int64)
+                for k, salt in enumerate(_SALTS, 1):
+                    prefixes[k][row] = _short(_first(found, mix(found ^ salt), size))
+                firsts[row] = [(found * factor).min() for factor in _FACTORS]
                 odd = np.bincount((found >> np.uint64(32)) % np.uint64(64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS)
                 sketches[row] = np.packbits((odd & 1).astype(np.uint8)).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0),
-                    batch.column(1),
+                    *batch.columns[:3],
                     pa.array(sizes),
                     pa.array(nodes),
-                    pa.array(prefixes, pa.list_(pa.int64())),
-                    *(pa.array(sketches[:, k].copy()) for k in range(SKETCH_WORDS)),
+                    *(pa.array(p, pa.list_(t)) for p, t in zip(prefixes, (pa.int64(), pa.int32(), pa.int32()))),
+                    *(
+                        pa.FixedSizeListArray.from_arrays(pa.array(rows.view(np.int64).ravel()), rows.shape[1]).cast(pa.list_(pa.int64()))
+                        for rows in (sketches, firsts)
+                    ),
                 ],
-                names=[ROW, "doc_id", "n_shingles", "node", "prefix", *(f"s{k}" for k in range(SKETCH_WORDS))],
+                names=[ROW, "doc_id", "text_key", "n_shingles", "node", "prefix", "second", "third", "sketch", "firsts"],
             )
 
-    chosen = numbered(docs).select(ROW, F.col("doc_id").cast("long"), F.col(text).cast("string"))
-    bits = ", ".join(f"s{k} long" for k in range(SKETCH_WORDS))
-    schema = f"{ROW} long, doc_id long, n_shingles long, node long, prefix array<long>, {bits}"
-    return materialize(chosen.mapInArrow(run, schema))
+    chosen = row_columns(docs, doc_id="long", **{text: "string"})
+    chosen = chosen.select(ROW, "doc_id", F.xxhash64(text).alias("text_key"), text)
+    return materialize(
+        chosen.mapInArrow(
+            run,
+            f"{ROW} long, doc_id long, text_key long, n_shingles long, node long, "
+            "prefix array<long>, second array<int>, third array<int>, sketch array<long>, firsts array<long>",
+        )
+    )
+
+
+def _alike(percent: int) -> Column:
+    """Whether sizes and sketches of ``x`` and ``y`` allow them to be similar enough."""
+    sizes = [F.col(f"{side}.n_shingles") for side in "xy"]
+    apart = sum(F.bit_count(F.col("x.sketch")[k].bitwiseXOR(F.col("y.sketch")[k])) for k in range(SKETCH_WORDS))
+    near = 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
+    return near & ((100 + percent) * apart <= (100 - percent) * (sizes[0] + sizes[1]))
+
 
+def _candidates(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that also share a prefix shingle under both further orders."""
+    x, y = nodes.alias("x"), nodes.alias("y")
+    found = pairs.distinct().join(x, F.col("a") == F.col("x.node")).join(y, F.col("b") == F.col("y.node"))
+    meet = F.arrays_overlap("x.second", "y.second") & F.arrays_overlap("x.third", "y.third")
+    return materialize(found.where(_alike(percent) & meet).select("a", "b"))
 
-def _links(pairs: DataFrame, marks: DataFrame, docs: DataFrame, width: int, percent: int, text: str) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough, from the texts themselves."""
-    pairs = materialize(pairs)
-    nodes = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
-    rows = materialize(marks.join(nodes, "node").groupBy("node").agg(F.min(ROW).alias(ROW)).select(ROW))
+
+def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int, text: str) -> DataFrame:
+    """The stored pairs (a, b) whose sets are similar enough, from the texts themselves.
+
+    Texts are found again by a hash of their own, which any scan repeats; a
+    colliding text has another node and so joins no pair.
+    """
+    wanted = materialize(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node"))
+    keys = materialize(rows_in(nodes, wanted, "node").select("text_key").distinct())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, found in _sets(batch.column(0), width):
-                size = _prefix_size(len(found), percent)
-                orders = [_first(found, mix(found ^ salt), size) for salt in _SALTS]
-                arrays = [pa.array([x.view(np.int64)], pa.list_(pa.int64())) for x in (found, *orders)]
+            for _, found in _sets(batch.column(0), width):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([_identity(found)]), *arrays], names=["node", "found", "second", "third"]
+                    [pa.array([_identity(found)]), pa.array([found.view(np.int64)], pa.list_(pa.int64()))],
+                    names=["node", "found"],
                 )
 
-    sets = materialize(
-        rows_in(numbered(docs).select(ROW, F.col(text).cast("string").alias("_text")), rows, ROW)
-        .select("_text")
-        .mapInArrow(run, "node long, found array<long>, second array<long>, third array<long>")
-    )
-    side = lambda x: sets.select(*(F.col(c).alias(f"{c}_{x}") for c in sets.columns)).withColumnRenamed(f"node_{x}", x)
+    texts = row_columns(docs, **{text: "string"}).select(F.xxhash64(text).alias("text_key"), text)
+    texts = rows_in(texts, keys, "text_key").groupBy("text_key").agg(F.first(text).alias(text))
+    sets = materialize(texts.select(text).mapInArrow(run, "node long, found array<long>").dropDuplicates(["node"]))
+    side = lambda x: sets.select(F.col("node").alias(x), F.col("found").alias(f"found_{x}"))
     both = F.size(F.array_intersect("found_a", "found_b"))
     union = F.size("found_a") + F.size("found_b") - both
     return materialize(
-        pairs.join(side("a"), "a")
-        .join(side("b"), "b")
-        .where(F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b"))
-        .where(100 * both >= percent * union)
-        .select("a", "b")
+        pairs.join(side("a"), "a").join(side("b"), "b").where(100 * both >= percent * union).select("a", "b")
     )
 
 
-def _plausible(a: str, b: str, percent: int) -> Column:
-    """Whether sizes and sketches of two sets allow them to be similar enough."""
-    sizes = [F.col(f"{side}.n_shingles") for side in (a, b)]
-    apart = sum(F.bit_count(F.col(f"{a}.s{k}").bitwiseXOR(F.col(f"{b}.s{k}"))) for k in range(SKETCH_WORDS))
-    alike = 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
-    return alike & ((100 + percent) * apart <= (100 - percent) * (sizes[0] + sizes[1]))
+def _hub_pairs(nodes: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a node and the hub of each of its first shingles."""
+    keys = nodes.select("node", F.explode("firsts").alias("key"))
+    hubs = keys.groupBy("key").agg(F.min(F.struct(F.xxhash64("node", "key"), "node")).alias("_hub"))
+    return (
+        keys.join(hubs, "key")
+        .where("node <> _hub.node")
+        .select(F.least("node", "_hub.node").alias("a"), F.greatest("node", "_hub.node").alias("b"))
+    )
+
+
+def _similar_nodes(marks: DataFrame, docs: DataFrame, width: int, percent: int, text: str) -> DataFrame:
+    """Links (a, b) that join every two similar nodes, directly or through others."""
+    postings = marks.where("n_shingles > 0").select(F.explode("prefix").alias("token"), "node")
+    shared = postings.groupBy("token").agg(F.min("node").alias("_a"), F.max("node").alias("_b")).where("_a <> _b")
+    postings = materialize(rows_in(postings, materialize(shared.select("token")), "token").distinct())
+    nodes = materialize(
+        rows_in(marks, materialize(postings.select("node").distinct()), "node")
+        .groupBy("node")
+        .agg(*(F.first(c).alias(c) for c in ("text_key", "n_shingles", "second", "third", "sketch", "firsts")))
+    )
+    links = _verified(_candidates(_hub_pairs(nodes), nodes, percent), nodes, docs, width, percent, text)
+
+    # What is left: pairs of different components that share a prefix shingle.
+    parts = postings.join(components(links), "node", "left").withColumn("part", F.coalesce("component", "node"))
+    parts = materialize(parts.select("token", "node", "part"))
+    mixed = parts.groupBy("token").agg(F.min("part").alias("_a"), F.max("part").alias("_b")).where("_a <> _b")
+    left = rows_in(parts, materialize(mixed.select("token")), "token")
+    left = left.join(nodes.select("node", "n_shingles", "sketch"), "node")
+    x, y = left.alias("x"), left.alias("y")
+    rest = x.join(
+        y,
+        (F.col("x.token") == F.col("y.token"))
+        & (F.col("x.node") < F.col("y.node"))
+        & (F.col("x.part") != F.col("y.part"))
+        & _alike(percent),
+    ).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    return links.union(_verified(_candidates(rest, nodes, percent), nodes, docs, width, percent, text))
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
-    """One row per row of ``docs``: ``_row``, doc_id, n_shingles, component_id.
+    """One row per row of ``docs``: ``_row``, doc_id, n_shingles, component_id, ``_group``.
 
     Two documents are linked when 100 * intersection >= percent * union of
     their sets of ``width``-word shingles (A-Z folded).  A text with fewer words
     is one shingle; one without words, or null, is linked with nothing.  The
-    component is the smallest doc_id reachable by links.  Repeated rows count as
-    linked copies; further columns are ignored.
+    component is the smallest doc_id reachable by links.  ``_group`` names it even
+    where ids are null or repeated, and is null for texts without words.  Repeated
+    rows count as linked copies; further columns are ignored.
     """
     marks = _marks(docs, width, percent, text)
-    postings = marks.where("n_shingles > 0").select(F.explode("prefix").alias("token"), "node")
-    hubs = materialize(
-        postings.groupBy("token")
-        .agg(
-            F.min_by("node", F.xxhash64("node", "token")).alias("hub"),
-            F.min("node").alias("_first"),
-            F.max("node").alias("_last"),
-        )
-        .where("_first <> _last")
-        .select("token", "hub")
-    )
-    shared = materialize(rows_in(postings, hubs.select("token"), "token").distinct())
-    nodes = materialize(
-        marks.where("n_shingles > 0")
-        .groupBy("node")
-        .agg(*(F.first(c).alias(c) for c in ("n_shingles", *(f"s{k}" for k in range(SKETCH_WORDS)))))
-    )
-    first = (
-        shared.join(hubs, "token")
-        .where("node <> hub")
-        .select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b"))
-        .distinct()
-        .join(nodes.alias("x"), F.col("a") == F.col("x.node"))
-        .join(nodes.alias("y"), F.col("b") == F.col("y.node"))
-        .where(_plausible("x", "y", percent))
-        .select("a", "b")
-    )
-    links = _links(first, marks, docs, width, percent, text)
-
-    # What is left: pairs of different components that share a prefix shingle.
-    parts = shared.join(components(links).withColumnRenamed("component", "part"), "node", "left")
-    parts = materialize(parts.withColumn("part", F.coalesce("part", "node")))
-    mixed = materialize(
-        parts.groupBy("token").agg(F.min("part").alias("_a"), F.max("part").alias("_b")).where("_a <> _b").select("token")
-    )
-    open_ = materialize(rows_in(parts, mixed, "token").join(nodes, "node"))
-    a, b = open_.alias("a"), open_.alias("b")
-    rest = a.join(
-        b,
-        (F.col("a.token") == F.col("b.token"))
-        & (F.col("a.node") < F.col("b.node"))
-        & (F.col("a.part") != F.col("b.part"))
-        & _plausible("a", "b", percent),
-    ).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-    links = links.union(_links(rest.distinct(), marks, docs, width, percent, text))
-
-    groups = components(links)
-    named = marks.join(groups, "node", "left").withColumn(
-        "component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node"))
+    groups = components(_similar_nodes(marks, docs, width, percent, text))
+    named = marks.select(ROW, "doc_id", "n_shingles", "node").join(groups, "node", "left").withColumn(
+        "_group", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node"))
     )
-    least = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return named.join(least, "component", "left").select(
-        ROW, "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+    least = named.where("_group is not null").groupBy("_group").agg(F.min("doc_id").alias("component_id"))
+    return named.join(least, "_group", "left").select(
+        ROW, "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "_group"
     )
 
 
@@ -221,15 +241,16 @@ def drop_similar(docs: DataFrame, width: int = 5, percent: int = 80, text: str =
     The one with the most shingles stays, then the smallest doc_id, then the
     first stored row.  Documents without words all stay.
     """
-    found = materialize(similar_documents(docs, width, percent, text).where("n_shingles > 0"))
-    best = found.groupBy("component_id").agg(
+    stored = numbered(docs)
+    found = materialize(similar_documents(stored, width, percent, text).where("n_shingles > 0"))
+    best = found.groupBy("_group").agg(
         F.min(F.struct(-F.col("n_shingles"), F.col("doc_id").isNull(), "doc_id", ROW)).alias("_best")
     )
-    dropped = found.join(best, F.equal_null(found["component_id"], best["component_id"])).where(f"{ROW} <> _best.{ROW}")
-    return rows_not_in(numbered(docs), materialize(dropped.select(ROW)), ROW).drop(ROW)
+    dropped = found.join(best, "_group").where(f"{ROW} <> _best.{ROW}")
+    return without_rows(stored, materialize(dropped.select(ROW)))
 
 
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near-duplicates: 4-word shingles, 85 %."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return similar_documents(docs, width=4, percent=85).drop(ROW)
+    return similar_documents(docs, width=4, percent=85).drop(ROW, "_group")
