@@ -1,11 +1,11 @@
 """Nearest neighbours by inner product with collision-counting hashing.
 
-Every hash function is one random projection.  A block of vectors is sorted once
-along each projection.  A query opens a window around its own value in every
-sorted array; a vector inside a window is a collision.  Windows grow together
-(virtual rehashing) until enough vectors collide often enough, and those are
-verified with the original vectors.  An added coordinate gives all vectors the
-same length, so that the nearest is the one with the largest inner product.
+Every hash function is one projection.  A block of vectors is sorted once along
+each projection.  A query opens a window around its own value in every sorted
+array; a vector inside a window is a collision.  Windows grow together (virtual
+rehashing) until enough vectors collide often enough, and those are verified with
+the original vectors.  An added coordinate gives all vectors the same length, so
+that the nearest is the one with the largest inner product.
 """
 
 from __future__ import annotations
@@ -14,169 +14,123 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costindex.sources.sinks import materialize
+from costindex.llm.vectors import BLOCK_ROWS, QUERY_ROWS, common_size, packed, search_blocks, usable_vectors
 
+#: Projections; collisions are counted in one byte.
 PROJECTIONS = 64
-#: Vectors that are indexed together.
-BLOCK_ROWS = 8192
-#: Queries that are sent to a block together.
-QUERY_ROWS = 1024
 #: Share of a block whose collisions reach the threshold before windows stop growing.
-VERIFIED = 0.35
+VERIFIED = 0.05
 #: Vectors verified per wanted neighbour at least, so small blocks are searched thoroughly.
 LEAST_VERIFIED = 50
 #: Share of all projections in which a vector must collide.
-THRESHOLD = 0.65
-GROWTH = 1.25
+THRESHOLD = 0.8
+#: First half-width of the windows, in lengths of the longest vector by the root of the dimension, and its growth.
+WIDTH, GROWTH = 1.3, 1.08
 
+HIT = np.dtype([("row", "<i8"), ("query", "<i8"), ("vec_row", "<i8"), ("vec", "<i8"), ("score", "<f8")])
 
-def _packed(vectors: DataFrame, column: str, blocks: int) -> DataFrame:
-    """Rows of ids and vectors as two byte strings per block."""
 
-    def pack(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("vec_id")
-        ids = rows["vec_id"].to_numpy(dtype=np.int64).tobytes()
-        return pd.DataFrame({column: [int(rows[column].iloc[0])], "ids": [ids], "data": [b"".join(rows["data"])]})
-
-    dealt = vectors.withColumn(column, F.pmod(F.xxhash64("vec_id", "data"), F.lit(blocks)))
-    return materialize(dealt.groupBy(column).applyInPandas(pack, f"{column} long, ids binary, data binary"))
-
-
-def usable_vectors(vectors: DataFrame, embedding: str = "embedding") -> DataFrame:
-    """vec_id and the vector as little-endian doubles, without unusable rows.
-
-    Left out are rows without id and vectors that are null, empty, all zero or
-    hold null or non-finite components.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for vec_id, values in zip(*(c.to_pylist() for c in batch.columns)):
-                if vec_id is not None and values and None not in values:
-                    v = np.array(values, dtype="<f8")
-                    if np.isfinite(v).all() and v.any():
-                        out.append((vec_id, v.tobytes(), len(v), float(v @ v)))
-            columns = list(zip(*out)) or [()] * 4
-            kinds = (pa.int64(), pa.binary(), pa.int32(), pa.float64())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds)], names=["vec_id", "data", "size", "norm"]
-            )
-
-    chosen = vectors.select(F.col("vec_id").cast("long"), F.col(embedding).cast("array<double>"))
-    return chosen.mapInArrow(run, "vec_id long, data binary, size int, norm double")
+def directions(size: int, projections: int) -> np.ndarray:
+    """Random unit vectors (columns), orthogonal in groups of ``size``: their windows tell most together."""
+    random = np.random.default_rng(11)
+    groups = [np.linalg.qr(random.normal(size=(size, size)))[0] for _ in range(-(-projections // size))]
+    return np.concatenate(groups, axis=1)[:, :projections]
 
 
 class CollisionIndex:
-    """Sorted projections of one block of vectors."""
+    """Sorted projections of one block of vectors, and every vector's place in them."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, longest: float, projections: int = PROJECTIONS):
-        self.ids, self.vectors = ids, vectors
-        self.directions = np.random.default_rng(11).normal(size=(vectors.shape[1] + 1, projections))
+    def __init__(self, vectors: np.ndarray, longest: float, projections: int = PROJECTIONS):
+        self.directions = directions(vectors.shape[1] + 1, projections)
         rest = np.sqrt(np.maximum(longest - (vectors**2).sum(1), 0))
-        values = np.c_[vectors, rest] @ self.directions
-        self.order = np.argsort(values, axis=0, kind="stable").T.astype(np.int32)
-        self.sorted = np.take_along_axis(values, self.order.T.astype(np.int64), 0).T.copy()
-        self.scale = np.sqrt(longest)
-
-    def candidates(self, query: np.ndarray, wanted: int) -> np.ndarray:
-        """Positions of all vectors that collide with ``query`` often enough."""
+        values = (np.c_[vectors, rest] @ self.directions).T
+        order = np.argsort(values, axis=1, kind="stable")
+        self.sorted = np.take_along_axis(values, order, 1)
+        self.places = np.empty(values.shape, dtype=np.uint16)
+        np.put_along_axis(self.places, order, np.arange(len(vectors), dtype=np.uint16)[None, :], 1)
+        self.length = np.sqrt(longest)
+
+    def candidates(self, queries: np.ndarray, wanted: int) -> Iterator[tuple[int, np.ndarray]]:
+        """(query, positions of all vectors that collide with it often enough), in any order."""
         # Lengths are made equal, so the query's own length doesn't matter.
-        centre = (query * (self.scale / np.linalg.norm(query))) @ self.directions[:-1]
-        needed = int(np.ceil(THRESHOLD * len(centre)))
-        width = self.scale
-        while True:
-            windows = [
-                o[np.searchsorted(s, c - width) : np.searchsorted(s, c + width, side="right")]
-                for s, o, c in zip(self.sorted, self.order, centre)
+        norms = np.linalg.norm(queries, axis=1, keepdims=True)
+        centres = (queries * (self.length / norms)) @ self.directions[:-1]
+        needed, wanted = int(np.ceil(THRESHOLD * centres.shape[1])), min(wanted, self.places.shape[1])
+        width, open_ = WIDTH * self.length / np.sqrt(queries.shape[1]), np.arange(len(queries))
+        while len(open_):
+            edges = [
+                [np.searchsorted(values, centre + sign * width, side) for values, centre in zip(self.sorted, centres[open_].T)]
+                for sign, side in ((-1, "left"), (1, "right"))
             ]
-            counts = np.bincount(np.concatenate(windows), minlength=len(self.ids))
-            found = np.flatnonzero(counts >= needed)
-            if len(found) >= min(wanted, len(self.ids)):
-                return found
-            width *= GROWTH
-
-    def search(self, query_id: int, query: np.ndarray, k: int, verified: float = VERIFIED) -> tuple[np.ndarray, np.ndarray]:
-        """(ids, scores) of the ``k`` best candidates, ties to the smaller id."""
-        found = self.candidates(query, max(LEAST_VERIFIED * k, int(verified * len(self.ids))))
-        found = found[self.ids[found] != query_id]
-        scores = np.einsum("ij,j->i", self.vectors[found], query)
-        best = np.lexsort((self.ids[found], -scores))[:k]
-        return self.ids[found[best]], scores[best]
-
-
-_HIT = np.dtype([("query", "<i8"), ("vec", "<i8"), ("score", "<f8")])
-
-
-def _best(hits: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` best hits of every query, and their ranks from 1."""
-    hits = hits[np.lexsort((hits["vec"], -hits["score"], hits["query"]))]
-    if not len(hits):
-        return hits, np.zeros(0, dtype=np.int64)
-    first = np.flatnonzero(np.r_[True, hits["query"][1:] != hits["query"][:-1]])
-    rank = np.arange(len(hits)) - np.repeat(first, np.diff(np.r_[first, len(hits)])) + 1
-    return hits[rank <= k], rank[rank <= k]
-
-
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, embedding: str = "embedding") -> DataFrame:
-    """query_id, rank (from 1), vec_id and score of the ``k`` nearest rows of each query.
-
-    Nearness is the inner product in double precision; a row with the query's own
-    id is no candidate.  Unusable vectors take no part (see ``usable_vectors``),
-    nor do those of another length than most.  Every block of queries meets every
-    block of vectors, and only its best hits leave the task.
+            starts, stops = (np.array(e, dtype=np.uint16).T for e in edges)
+            left = []
+            for query, start, stop in zip(open_, starts, stops):
+                # Places before the window wrap around to large numbers.
+                inside = self.places - start[:, None] < (stop - start)[:, None]
+                found = np.flatnonzero(np.add.reduce(inside.view(np.uint8), 0, dtype=np.uint8) >= needed)
+                if len(found) >= wanted:
+                    yield query, found
+                else:
+                    left.append(query)
+            open_, width = np.array(left, dtype=np.int64), width * GROWTH
+
+
+def best_hits(hits: np.ndarray, k: int) -> np.ndarray:
+    """The ``k`` best hits of every query row, best first."""
+    hits = hits[np.lexsort((hits["vec_row"], hits["vec"], -hits["score"], hits["row"]))]
+    return hits[ranks(hits["row"]) <= k]
+
+
+def ranks(keys: np.ndarray) -> np.ndarray:
+    """Places from 1 within runs of equal keys."""
+    if not len(keys):
+        return np.zeros(0, dtype=np.int64)
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    return np.arange(len(keys)) - np.repeat(first, np.diff(np.r_[first, len(keys)])) + 1
+
+
+def nearest(vectors: DataFrame, asked: Column, k: int = 20, embedding: str = "embedding") -> DataFrame:
+    """query_id, rank (from 1), vec_id and score of the ``k`` nearest rows of each row that is ``asked``.
+
+    ``asked`` is a condition on ``vec_id``.  Nearness is the inner product in double
+    precision, ties go to the smaller id.  Only the query's own row is no candidate:
+    of repeated rows, each is a query and finds the others.  Null and zero vectors,
+    those with null or non-finite components and those of another length than
+    most take no part.  An empty table gives an empty result.
     """
-    data = materialize(usable_vectors(vectors, embedding))
-    sizes = data.groupBy("size").agg(F.count(F.lit(1)).alias("n"), F.max("norm").alias("longest"))
-    common = sizes.orderBy(F.desc("n"), "size").first()
-    schema = "query_id long, rank int, vec_id long, score double"
-    if common is None:
-        return vectors.sparkSession.createDataFrame([], schema)
-    size, longest = common["size"], common["longest"]
-    asked = materialize(usable_vectors(queries, embedding).where(F.col("size") == size))
-    data_blocks = common["n"] // BLOCK_ROWS + 1
-    query_blocks = asked.count() // QUERY_ROWS + 1
-    base = _packed(data.where(F.col("size") == size).select("vec_id", "data"), "block", data_blocks)
-    questions = _packed(asked.select("vec_id", "data"), "query_block", query_blocks)
-    sent = questions.select(
-        "query_block",
-        F.col("ids").alias("query_ids"),
-        F.col("data").alias("query_data"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(data_blocks - 1).cast("long"))).alias("block"),
-    )
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    data = usable_vectors(vectors, embedding).where("norm > 0")
+    size, count, longest = common_size(data)
+    data = data.where(F.col("size") == size)
+    questions = data.withColumnRenamed("id", "vec_id").where(asked).withColumnRenamed("vec_id", "id")
+    base = packed(data, "block", count // BLOCK_ROWS + 1)
+    questions = packed(questions, "query_block", questions.count() // QUERY_ROWS + 1)
+
+    def search(heads, block, query_heads, queries, _) -> np.ndarray:
+        index, parts = CollisionIndex(block, longest), []
+        for query, found in index.candidates(queries, max(LEAST_VERIFIED * k, int(VERIFIED * len(block)))):
+            found = found[heads["row"][found] != query_heads["row"][query]]
+            hits = np.empty(len(found), dtype=HIT)
+            hits["row"], hits["query"] = query_heads["row"][query], query_heads["id"][query]
+            hits["vec_row"], hits["vec"] = heads["row"][found], heads["id"][found]
+            hits["score"] = np.einsum("ij,j->i", block[found], queries[query])
+            if len(hits) > k:  # ties with the last one stay until all are sorted
+                hits = hits[hits["score"] >= np.partition(hits["score"], -k)[-k]]
+            parts.append(best_hits(hits, k))
+        return np.concatenate(parts)
+
+    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for block, ids, data, query_block, query_ids, query_data in zip(*(c.to_pylist() for c in batch.columns)):
-                index = CollisionIndex(np.frombuffer(ids, "<i8"), np.frombuffer(data, "<f8").reshape(-1, size), longest)
-                parts = []
-                for query_id, query in zip(np.frombuffer(query_ids, "<i8"), np.frombuffer(query_data, "<f8").reshape(-1, size)):
-                    found, scores = index.search(query_id, query, k)
-                    hits = np.empty(len(found), dtype=_HIT)
-                    hits["query"], hits["vec"], hits["score"] = query_id, found, scores
-                    parts.append(hits)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([query_block]), pa.array([np.concatenate(parts).tobytes()], pa.binary())],
-                    names=["query_block", "hits"],
-                )
-
-    def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        hits, rank = _best(np.frombuffer(b"".join(rows["hits"]), dtype=_HIT), k)
-        return pd.DataFrame({"query_id": hits["query"], "rank": rank, "vec_id": hits["vec"], "score": hits["score"]})
-
-    pairs = base.join(sent.repartition(data_blocks * query_blocks, "block", "query_block"), "block")
-    pairs = pairs.select("block", "ids", "data", "query_block", "query_ids", "query_data")
-    hits = pairs.repartition(data_blocks * query_blocks, "block", "query_block").mapInArrow(
-        search, "query_block long, hits binary"
-    )
-    return hits.groupBy("query_block").applyInPandas(merge, schema)
+            for data in batch["hits"]:
+                hits = np.frombuffer(data, dtype=HIT)
+                yield pd.DataFrame({"query_id": hits["query"], "rank": ranks(hits["row"]), "vec_id": hits["vec"], "score": hits["score"]})
+
+    found = search_blocks(base, questions, size, HIT, search, lambda hits: best_hits(hits, k))
+    return found.select("hits").mapInPandas(unpack, "query_id long, rank int, vec_id long, score double")
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every vector whose id is divisible by 20."""
-    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
-    return nearest(vectors, vectors.where("vec_id % 20 = 0"))
+    return nearest(spark.read.parquet(f"{data_dir}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
