@@ -70,7 +70,7 @@ def _classes(split: bool) -> np.ndarray:
     return out
 
 
-_CLASSES = {False: _classes(False), True: _classes(True)}
+CLASSES = {False: _classes(False), True: _classes(True)}
 
 
 def slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -93,6 +93,25 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         first = last
 
 
+def runs(kind: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, start, stop) of every run of bytes of one class other than 0, in text order."""
+    border = np.ones(len(kind) + 1, dtype=bool)
+    np.not_equal(kind[1:], kind[:-1], out=border[1:-1])
+    border[offsets] = True  # a word never runs over the edge of two texts
+    starts = np.flatnonzero(border[:-1] & (kind != 0))
+    stops = np.flatnonzero(border[1:] & (kind != 0)) + 1
+    return np.searchsorted(offsets, starts, side="right") - 1, starts, stops
+
+
+def run_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, fold_case: bool = True) -> np.ndarray:
+    """64-bit hashes of the given stretches of bytes."""
+    n = len(data)
+    total = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum(_CODES[fold_case][data] * _power_table(_BASE, n)[:n], out=total[1:])
+    values = (total[stops] - total[starts]) * _power_table(_INVERSE, n)[starts]
+    return mix(values + (stops - starts).astype(np.uint64))
+
+
 def word_hashes(
     data: np.ndarray, offsets: np.ndarray, fold_case: bool = True, split: bool = False
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -100,20 +119,10 @@ def word_hashes(
 
     ``split`` also parts letters, digits and signs: ``end...`` is two words.
     """
-    n = len(data)
-    if not n:
+    if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    kind = _CLASSES[split][data]
-    border = np.ones(n + 1, dtype=bool)
-    np.not_equal(kind[1:], kind[:-1], out=border[1:-1])
-    border[offsets] = True  # a word never runs over the edge of two texts
-    starts = np.flatnonzero(border[:-1] & (kind != 0))
-    stops = np.flatnonzero(border[1:] & (kind != 0)) + 1
-    total = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_CODES[fold_case][data] * _power_table(_BASE, n)[:n], out=total[1:])
-    values = (total[stops] - total[starts]) * _power_table(_INVERSE, n)[starts]
-    rows = np.searchsorted(offsets, starts, side="right") - 1
-    return rows, mix(values + (stops - starts).astype(np.uint64))
+    rows, starts, stops = runs(CLASSES[split][data], offsets)
+    return rows, run_hashes(data, starts, stops, fold_case)
 
 
 def shingle_hashes(rows: np.ndarray, words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
