@@ -1,14 +1,13 @@
-"""Row handling shared by the operators: row numbers, bounded broadcasts, ranks."""
+"""Row handling shared by the operators: row numbers, bounded broadcasts, sums of arrays."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costindex.session import default_parallelism
 from costindex.sources.sinks import materialize
 
 ROW, DOC = "_row", "_doc"
@@ -61,37 +60,15 @@ def rows_not_in(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> Data
     return df.join(_hinted(keys), on, "left_anti")
 
 
-def rank_in_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
-    """Number the rows of each group from 0 without bringing a group together.
-
-    Every group is dealt into buckets by row number (``_row``); rows are
-    numbered within their bucket and shifted by the size of the buckets before
-    it.  ``df`` is read twice, so it should be stored.
-    """
-    buckets = default_parallelism(df.sparkSession)
-    dealt = df.withColumn("_bucket", F.pmod(F.xxhash64(ROW), F.lit(buckets)))
-    inside = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = (
-        dealt.groupBy(*keys, "_bucket")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .select(*keys, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_shift"))
-    )
-    return (
-        dealt.withColumn("_place", F.row_number().over(inside) - 1)
-        .join(shifts, [*keys, "_bucket"])
-        .withColumn(name, F.col("_place") + F.col("_shift"))
-        .drop("_bucket", "_place", "_shift")
-    )
-
-
-def sum_arrays(parts: DataFrame, dtype: str, length: int) -> np.ndarray:
+def sum_arrays(
+    parts: DataFrame, dtype: str, length: int, add: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add
+) -> np.ndarray:
     """Add up one binary column of equally long numpy arrays, one per task.
 
     The sums are combined in a tree on the executors; the result has ``length``
-    entries whatever the number of rows behind it.
+    entries whatever the number of rows behind it.  ``add`` replaces the plain sum.
     """
     arrays = parts.rdd.map(lambda row: np.frombuffer(row[0], dtype=dtype).copy())
     if arrays.getNumPartitions() == 0 or arrays.isEmpty():
         return np.zeros(length, dtype=dtype)
-    return arrays.treeAggregate(np.zeros(length, dtype=dtype), np.add, np.add, depth=3)
+    return arrays.treeAggregate(np.zeros(length, dtype=dtype), add, add, depth=3)
