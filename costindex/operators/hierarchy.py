@@ -17,13 +17,12 @@ ancestor chains are built by pointer doubling, so a tree of depth ``d`` needs
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costindex.operators.checks import fail_where
+from costindex.operators.checks import DataCheckError, fail_on_repeated_keys, fail_where
 from costindex.operators.ordering import prefix_last
 from costindex.sources.sinks import materialize
 
@@ -61,39 +60,35 @@ def infer_parents(
 
 
 def expand_ancestors(
-    df: DataFrame,
-    id_col: str,
-    parent_col: str,
-    name_col: str,
-    max_depth: int,
-    out_col: str = "ancestors",
+    df: DataFrame, id_col: str, parent_col: str, name_col: str, out_col: str = "ancestors"
 ) -> DataFrame:
     """Add the names from the root down to each row, root first.
 
-    Requires unique ids.  ``max_depth`` bounds the chain length (for outline
-    parents, deepest level + 1, since each parent is one level up).  Each
-    round joins every row to the row at the top of its known chain and
-    prepends that row's chain, doubling the covered length.
+    Each round joins every row to the row at the top of its known chain and
+    prepends that row's chain, doubling the covered length.  A round is written
+    before the next one reads it, so the plan doesn't grow with the depth and a lost
+    executor repeats one round only.  A parent without a row ends the chain.
+    Repeated ids and parents that lead back to their child are errors.
     """
-    state = df.select(
-        F.col(id_col).alias("_id"),
-        F.array(F.col(name_col)).alias("_chain"),
-        F.col(parent_col).alias("_top"),
+    links = df.select(
+        F.col(id_col).alias("_id"), F.array(F.col(name_col)).alias("_chain"), F.col(parent_col).alias("_top")
     )
-    rounds = math.ceil(math.log2(max_depth)) if max_depth > 1 else 0
-    for _ in range(rounds):
+    message = f"hierarchy repeats an id in {id_col}"
+    state = materialize(fail_on_repeated_keys(links, ["_id"], message, only_when=F.col("_id").isNotNull()))
+    longest, covered = state.count(), 1
+    while not state.filter(F.col("_top").isNotNull()).isEmpty():
+        if covered > longest:
+            raise DataCheckError(f"parents in {parent_col} form a circle")
         upper = state.select(
-            F.col("_id").alias("_up_id"),
-            F.col("_chain").alias("_up_chain"),
-            F.col("_top").alias("_up_top"),
+            F.col("_id").alias("_up_id"), F.col("_chain").alias("_up_chain"), F.col("_top").alias("_up_top")
         )
-        joined = state.join(upper, F.col("_top") == F.col("_up_id"), "left")
-        found = F.col("_up_id").isNotNull()
-        state = joined.select(
-            "_id",
-            F.when(found, F.concat("_up_chain", "_chain")).otherwise(F.col("_chain")).alias("_chain"),
-            F.when(found, F.col("_up_top")).otherwise(F.col("_top")).alias("_top"),
+        chain = F.when(F.col("_up_id").isNull(), F.col("_chain")).otherwise(F.concat("_up_chain", "_chain"))
+        state = materialize(
+            state.join(upper, F.col("_top") == F.col("_up_id"), "left").select(
+                "_id", chain.alias("_chain"), F.col("_up_top").alias("_top")
+            )
         )
+        covered *= 2
     chains = state.select(F.col("_id"), F.col("_chain").alias(out_col))
     return df.join(chains, df[id_col] == chains["_id"], "left").drop("_id")
 
@@ -122,7 +117,7 @@ def build_hierarchy(
     with_parents = materialize(
         infer_parents(items, id_col, level_col, order, buckets=buckets, deepest=deepest)
     )
-    with_chain = expand_ancestors(with_parents, id_col, "parent_code", name_col, max(deepest + 1, 1))
+    with_chain = expand_ancestors(with_parents, id_col, "parent_code", name_col)
     return with_chain.select(
         *[F.col(c) for c in items.columns],
         "parent_code",

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costindex.functions.text import contains_any, strip_string_columns
@@ -59,23 +59,23 @@ def select_price_series(
     )
 
 
-def series_bounds(selected_spending: DataFrame, selected_prices: DataFrame) -> DataFrame:
-    """One (begin_year, end_year) per series id over both selections.
+def series_ends(selected_spending: DataFrame, selected_prices: DataFrame) -> DataFrame:
+    """One (begin_year, end_year, end_period) per series id over both selections.
 
     A price row wins over a spending row with the same id; within a catalog
-    the greatest (begin_year, end_year) wins.
+    the greatest (begin_year, end_year, end_period) wins.
     """
-    both = selected_spending.select(
-        "series_id", "begin_year", "end_year", F.lit(0).alias("_priority")
-    ).unionByName(
-        selected_prices.select(
-            "series_id", "begin_year", "end_year", F.lit(1).alias("_priority")
-        )
-    )
-    best = F.max(F.struct("_priority", "begin_year", "end_year")).alias("_best")
-    return both.groupBy("series_id").agg(best).select(
-        "series_id", F.col("_best.begin_year").alias("begin_year"), F.col("_best.end_year").alias("end_year")
+    columns = ["begin_year", "end_year", "end_period"]
+    both = selected_spending.select("series_id", F.lit(0).alias("_priority"), *columns).unionByName(
+        selected_prices.select("series_id", F.lit(1).alias("_priority"), *columns)
     )
+    best = F.max(F.struct("_priority", *columns)).alias("_best")
+    return both.groupBy("series_id").agg(best).select("series_id", *[f"_best.{c}" for c in columns])
+
+
+def series_bounds(selected_spending: DataFrame, selected_prices: DataFrame) -> DataFrame:
+    """One (begin_year, end_year) per series id over both selections; see ``series_ends``."""
+    return series_ends(selected_spending, selected_prices).drop("end_period")
 
 
 def download_windows(
@@ -135,18 +135,84 @@ def coverage_gaps(
     ).distinct()
     have = landed.select("series_id", "window_start", "window_end").distinct()
     missing = wanted.join(have, ["series_id", "window_start", "window_end"], "left_anti")
+    return request_batches(missing, batch_size)
+
+
+def request_batches(pairs: DataFrame, batch_size: int = REQUEST_BATCH_SIZE) -> DataFrame:
+    """``pairs`` with their request batch: ``batch_size`` series of a window at a time, in byte order."""
     ranked = global_row_number(
-        missing,
+        pairs,
         order_cols=["series_id"],
         name="_r",
         group_cols=["window_start"],
         max_groups=len(download_windows()),
     )
-    return ranked.select(
-        "series_id",
-        "window_start",
-        "window_end",
-        F.floor((F.col("_r") - 1) / batch_size).cast("int").alias("batch"),
+    return ranked.select(*pairs.columns, F.floor((F.col("_r") - 1) / batch_size).cast("int").alias("batch"))
+
+
+PRELIMINARY = "P"
+
+
+def newest_files(landed: DataFrame, ends: DataFrame) -> DataFrame:
+    """The newest landed file of every wanted series window, with the window's last due year.
+
+    ``landed`` holds (series_id, window_start, window_end, file_path, landed_at) and
+    ``ends`` is ``series_ends``.  Of files landed at the same time the greatest path
+    counts.  A window is due up to its own end or that of the series.
+    """
+    keys = ["series_id", "window_start", "window_end"]
+    newest = landed.groupBy(*keys).agg(F.max(F.struct("landed_at", "file_path")).alias("_file"))
+    return overlapping_windows(ends).join(newest, keys).select(
+        *keys,
+        "end_year",
+        "end_period",
+        F.least("window_end", "end_year").alias("due_year"),
+        "_file.file_path",
+        F.col("_file.landed_at").alias("newest_landed"),
+    )
+
+
+def outdated_windows(newest: DataFrame, series_replies: DataFrame, annual_label: str = "Annual") -> DataFrame:
+    """Landed series windows whose newest file is incomplete or preliminary.
+
+    ``series_replies`` holds one row per file, series and place in the file, with
+    its list of observations.  Only those of the newest file are judged, withheld
+    values included: ``missing_end`` is 1 when the due year has neither an annual
+    observation nor, in the series' last year, its last period.
+    """
+    year_matches = lambda o: o["year"].try_cast("int") == F.col("due_year")
+    last_period = lambda o: (F.col("due_year") == F.col("end_year")) & (o["period"] == F.col("end_period"))
+    complete = F.exists("data", lambda o: F.coalesce(year_matches(o) & ((o["periodName"] == annual_label) | last_period(o)), F.lit(False)))
+    marked = lambda o: F.exists(F.coalesce(o["footnotes"], F.array()), lambda n: F.coalesce(n["code"] == PRELIMINARY, F.lit(False)))
+    preliminary = F.size(F.filter("data", lambda o: F.coalesce(marked(o), F.lit(False))))
+    judged = newest.join(series_replies, ["file_path", "series_id"], "left").withColumn("data", F.coalesce("data", F.array()))
+    # A file that was delivered more than once counts once.
+    rows = judged.select(
+        "series_id", "window_start", "window_end", "newest_landed", "series_pos", complete.alias("_complete"), preliminary.alias("_preliminary")
+    ).distinct()
+    found = rows.groupBy("series_id", "window_start", "window_end", "newest_landed").agg(
+        (1 - F.max(F.col("_complete").cast("int"))).alias("missing_end"),
+        F.sum("_preliminary").cast("bigint").alias("n_preliminary"),
+    )
+    return found.where((F.col("missing_end") == 1) | (F.col("n_preliminary") > 0))
+
+
+def exact_like(column: str, pattern: str | None) -> Column:
+    """Whether a text matches a pattern in which only ``%`` is special; a null pattern matches nothing."""
+    if pattern is None:
+        return F.lit(False)
+    return F.col(column).like(pattern.replace("\\", "\\\\").replace("_", "\\_"))
+
+
+def spend_series_by_pattern(
+    clean_spend: DataFrame, title_pattern: str | None, id_pattern: str | None, latest_begin: int
+) -> DataFrame:
+    """Spending series whose whole title or id matches a pattern (see ``exact_like``) and that start early enough."""
+    hit = F.coalesce(exact_like("series_title", title_pattern), F.lit(False)) | F.coalesce(
+        exact_like("series_id", id_pattern), F.lit(False)
+    )
+    return clean_spend.filter(hit & (F.col("begin_year") <= latest_begin)).select(
+        "series_id", "series_title", "item_code", "demographics_code", "characteristics_code", "begin_year", "end_year"
     )
 
 
@@ -161,15 +227,15 @@ def search_catalog(
 ) -> DataFrame:
     """Rows where any of ``columns`` contains any term, ignoring case.
 
-    Optionally the ``pattern_column`` must match a case-sensitive LIKE
-    ``pattern``, columns must equal given values, and the series must start
+    Optionally the ``pattern_column`` must match a case-sensitive
+    ``pattern`` (see ``exact_like``), columns must equal given values, and the series must start
     no later than ``latest_begin``.
     """
     hit = F.lit(False)
     for column in columns:
         hit = hit | contains_any(column, terms)
     if pattern is not None:
-        hit = hit & F.col(pattern_column).like(pattern)
+        hit = hit & exact_like(pattern_column, pattern)
     for column, value in (equals or {}).items():
         hit = hit & (F.col(column) == F.lit(value))
     if latest_begin is not None:

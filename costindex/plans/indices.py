@@ -78,6 +78,44 @@ def basket_sums(panel: DataFrame) -> DataFrame:
     )
 
 
+def inflation_contributions(
+    panel: DataFrame,
+    groups: Sequence[str] = INDEX_GROUPS,
+    first_year: int = FIRST_INDEX_YEAR,
+    last_year: int = LAST_INDEX_YEAR,
+) -> DataFrame:
+    """What each basket category adds to its group's inflation of a year.
+
+    The inflation factor is a ratio of two sums over categories, so a category's
+    part of their difference, over the first sum, is its contribution; those of a
+    group and year add up to the factor minus one.  A category priced in only one
+    of the two years has ``price_gap`` 1: its contribution is an artefact.
+    """
+    # Written before the years are clipped, or the clip would be pushed below the key check.
+    priced = materialize(
+        with_next_price(panel.filter(F.col(GROUP).isin(list(groups)))).select(
+            GROUP,
+            "year",
+            "series_id_cx",
+            "id",
+            "expenditure_category",
+            (F.col("cx_value") * F.col("cu_value")).alias("base_product"),
+            (F.col("cx_value") * F.col("next_price")).alias("next_product"),
+        )
+    )
+    rows = priced.filter(F.col("year").between(first_year, last_year))
+    sums = rows.groupBy(GROUP, "year").agg(F.sum("base_product").alias("_base_sum"))
+    zero = F.lit(0.0)
+    change = F.coalesce("next_product", zero) - F.coalesce("base_product", zero)
+    gap = F.col("next_product").isNull() != F.col("base_product").isNull()
+    return (
+        rows.filter(F.col("series_id_cx").isNotNull())
+        .join(sums, [GROUP, "year"])
+        .withColumns({"contribution": F.try_divide(change, F.col("_base_sum")), "price_gap": gap.cast("int")})
+        .drop("_base_sum")
+    )
+
+
 def income_with_next(income: DataFrame) -> DataFrame:
     """Income per (group, year) with next year's income; fails on repeats."""
     rows = income.select(GROUP, "year", "income_after_taxes")

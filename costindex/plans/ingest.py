@@ -14,7 +14,7 @@ files that carry it; no step collects a series into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costindex.functions.codes import BATCH_NAME, reply_name_parts
@@ -251,6 +251,12 @@ def landed_pairs(responses: DataFrame, require_named_series: bool) -> DataFrame:
     return pairs.drop("_stem")
 
 
+def series_replies(responses: DataFrame) -> DataFrame:
+    """(file_path, series_pos, series_id, data) of every series in every accepted file."""
+    series = responses.filter(is_accepted()).select("file_path", F.posexplode("Results.series").alias("series_pos", "_s"))
+    return series.select("file_path", "series_pos", F.col("_s.seriesID").alias("series_id"), F.col("_s.data").alias("data"))
+
+
 def landed_series_windows(responses: DataFrame) -> DataFrame:
     """Which series windows have landed, in how many files, first and last."""
     pairs = landed_pairs(responses, require_named_series=False)
@@ -286,6 +292,20 @@ def latest_observations(observations_with_source: DataFrame) -> DataFrame:
     )
 
 
+def yearly_changes(current: DataFrame) -> DataFrame:
+    """Each current value against that of the same period one year earlier.
+
+    ``current`` has one row per (series_id, year, period_name).  The window frame
+    goes by the value of ``year``, so a missing year gives NULL, not the row before it.
+    """
+    before = Window.partitionBy("series_id", "period_name").orderBy("year").rangeBetween(-1, -1)
+    known = F.col("series_id").isNotNull() & F.col("period_name").isNotNull() & F.col("year").isNotNull()
+    rows = current.select(
+        "series_id", "year", "period_name", "value", F.when(known, F.max("value").over(before)).alias("previous_value")
+    )
+    return rows.withColumn("change", F.try_divide("value", "previous_value") - 1)
+
+
 def merge_latest(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge new candidate rows into a current-value table by key.
 

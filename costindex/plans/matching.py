@@ -145,6 +145,43 @@ def match_catalogs(bridge: DataFrame, price_basis: DataFrame) -> DataFrame:
     return matches.filter(F.col("cx_series_id").isNotNull() | F.col("cu_series_id").isNotNull())
 
 
+def mapping_review(category_map: DataFrame, selected_prices: DataFrame, concordance: DataFrame) -> DataFrame:
+    """The price series assigned to each category against those that the codes lead to.
+
+    A price series is a candidate when it carries the category's spending code, or
+    an entry code that the concordance gives for it.  Several routes count once.
+    Verdicts: ``confirmed`` (assigned and candidate), ``unsupported`` (assigned
+    only), ``proposed`` (candidate only) and ``none`` for a category with neither.
+    """
+    template = "series_id_cx_all_consumer_units"
+    categories = category_map.filter(F.col("series_category") == "expenditure").select(
+        "id", "expenditure_category", "use_1997", template, "series_id_cu"
+    )
+    codes = categories.select("id", spending_code(template).alias("cx_code"))
+    code, kind = price_code("series_id")
+    prices = selected_prices.select(F.col("series_id").alias("series_id_cu"), code.alias("cu_code"), kind.alias("join_type"))
+    by_ucc = codes.join(prices.filter("join_type = 'ucc'"), F.col("cx_code") == F.col("cu_code"))
+    entries = concordance.select(F.col("ucc").alias("cx_code"), F.col("eli").alias("cu_code")).distinct()
+    by_eli = codes.join(entries, "cx_code").join(prices.filter("join_type = 'eli'"), "cu_code")
+    candidates = by_ucc.select("id", "series_id_cu").unionByName(by_eli.select("id", "series_id_cu"))
+    assigned = categories.filter(F.col("series_id_cu").isNotNull()).select("id", "series_id_cu")
+    pairs = (
+        candidates.withColumn("_assigned", F.lit(0))
+        .unionByName(assigned.withColumn("_assigned", F.lit(1)))
+        .groupBy("id", "series_id_cu")
+        .agg(F.max("_assigned").alias("_assigned"), F.min("_assigned").alias("_only"))
+    )
+    verdict = (
+        F.when(F.col("series_id_cu").isNull(), "none")
+        .when(F.col("_only") == 1, "unsupported")
+        .when(F.col("_assigned") == 1, "confirmed")
+        .otherwise("proposed")
+    )
+    return categories.drop("series_id_cu").join(pairs, "id", "left").select(
+        "id", "expenditure_category", "use_1997", template, "series_id_cu", verdict.alias("verdict")
+    )
+
+
 def unmatched_series(matches: DataFrame) -> DataFrame:
     """Match rows lacking either series."""
     return matches.filter(F.col("cx_series_id").isNull() | F.col("cu_series_id").isNull())

@@ -8,14 +8,16 @@ totals and measure spending that the category outline leaves unallocated.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costindex.functions.text import strip_text
 from costindex.operators.checks import fail_on_repeated_keys, require_no_rows
-from costindex.operators.hierarchy import infer_parents
+from costindex.operators.hierarchy import infer_parents, max_level
 from costindex.plans.panel import INDEX_GROUPS
+from costindex.sources.sinks import materialize
 
 METRICS = ("cumulative_inflation", "cumulative_income", "cumulative_purchasing_power")
 TOTAL_LABEL = "Average annual expenditures"
@@ -105,10 +107,8 @@ def category_parents(category_map: DataFrame, buckets: int | None = None) -> Dat
     ).select("id", "parent_id")
 
 
-def unallocated_spending(
-    expenditure_panel: DataFrame, category_map: DataFrame, buckets: int | None = None
-) -> DataFrame:
-    """Each category's spending minus its direct children's, per group and year.
+def outline_panel(expenditure_panel: DataFrame, category_map: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Panel cells (id, group, year, level, cx_value) with their category's ``parent_id``.
 
     Fails on repeated (id, group, year) keys, and unless the smallest id of
     each group and year sits at level 0.
@@ -121,7 +121,18 @@ def unallocated_spending(
         "an outline does not start at level 0 for some group and year",
     )
     checked = fail_on_repeated_keys(panel, keys, "expenditure panel repeats an (id, group, year) key")
-    with_parent = checked.join(category_parents(category_map, buckets), "id", "left")
+    return checked.join(category_parents(category_map, buckets), "id", "left")
+
+
+def unallocated_spending(
+    expenditure_panel: DataFrame, category_map: DataFrame, buckets: int | None = None
+) -> DataFrame:
+    """Each category's spending minus its direct children's, per group and year.
+
+    Fails on repeated (id, group, year) keys, and unless the smallest id of
+    each group and year sits at level 0.
+    """
+    with_parent = outline_panel(expenditure_panel, category_map, buckets)
     children = (
         with_parent.filter(F.col("parent_id").isNotNull())
         .groupBy(F.col("parent_id").alias("_pid"), F.col(GROUP).alias("_g"), F.col("year").alias("_y"))
@@ -147,3 +158,59 @@ def unallocated_spending(
         F.coalesce(F.col("_n_children"), F.lit(0)).cast("bigint").alias("n_children"),
         (F.col("cx_value") - children_sum).alias("remainder"),
     )
+
+
+def distributed_spending(expenditure_panel: DataFrame, category_map: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Spending passed down the category outline until it reaches the most detailed categories.
+
+    Per group and year, a category's ``basis`` is its own spending or, without one,
+    that of its children together.  A category without a parent in the panel has its
+    basis as ``weight``.  Every other weight is the category's share of its parent's,
+    in proportion to the basis; a parent whose children have no basis keeps its
+    weight (``kept``) and they get 0.  So ``kept`` adds up to the basis of the topmost.
+
+    A parent is always one level above its child, so one sweep upwards sums up the
+    bases and one downwards hands out the weights, a level at a time.  Each level is
+    written before the next one reads it: the plan of a level doesn't hold the others'.
+    Fails on the same panels as ``unallocated_spending``.
+    """
+    keys = ["parent_id", GROUP, "year"]
+    cells = outline_panel(expenditure_panel, category_map, buckets)
+    present = cells.select(F.col("id").alias("parent_id"), GROUP, "year", F.lit(True).alias("_present"))
+    cells = materialize(
+        cells.join(present, keys, "left")
+        .withColumn("parent_id", F.when(F.col("_present"), F.col("parent_id")))
+        .drop("_present")
+    )
+    levels = range(max_level(cells, "level") + 1)
+
+    below, based = None, {}
+    for level in reversed(levels):
+        rows = cells.filter(F.col("level") == level)
+        if below is None:
+            rows = rows.withColumn("_children", F.lit(0.0))
+        else:
+            sums = below.filter(F.col("parent_id").isNotNull()).groupBy(*keys).agg(F.sum("basis").alias("_children"))
+            rows = rows.join(sums.withColumnRenamed("parent_id", "id"), ["id", GROUP, "year"], "left")
+        children = F.coalesce("_children", F.lit(0.0))
+        below = based[level] = materialize(rows.withColumns({"_children": children, "basis": F.coalesce("cx_value", children)}))
+
+    above, weighted = None, []
+    for level in levels:
+        rows = based[level]
+        if above is None:
+            rows = rows.withColumn("weight", F.col("basis"))
+        else:
+            parents = above.select(
+                F.col("id").alias("parent_id"), GROUP, "year", F.col("weight").alias("_weight"), F.col("_children").alias("_all")
+            )
+            share = F.when(F.col("_all") > 0, F.col("_weight") * F.col("basis") / F.col("_all")).otherwise(0.0)
+            rows = rows.join(parents, keys, "left").withColumn(
+                "weight", F.when(F.col("parent_id").isNull(), F.col("basis")).otherwise(share)
+            )
+        above = materialize(rows.select("id", GROUP, "year", "parent_id", "cx_value", "basis", "weight", "_children"))
+        weighted.append(above)
+    if not weighted:
+        return cells.select("id", GROUP, "year", "parent_id", "cx_value", *[F.lit(0.0).alias(c) for c in ("basis", "weight", "kept")])
+    kept = F.when(F.col("_children") > 0, F.lit(0.0)).otherwise(F.col("weight"))
+    return reduce(DataFrame.unionByName, weighted).withColumn("kept", kept).drop("_children")

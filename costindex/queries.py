@@ -19,14 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from costindex.plans import catalog, indices, ingest, matching, outline, panel, report
 from costindex.session import checkpoint_root, store_path
 from costindex.sources.sinks import (
-    is_folder,
     latest_version,
     materialize,
+    source_state,
     write_new_version,
     write_tsv,
 )
-from costindex.sources.tables import SurveyTables
-from costindex.streaming.incremental import read_loaded, start_incremental_load
+from costindex.sources.tables import SurveyTables, table_path
+from costindex.streaming import merging
+from costindex.streaming.incremental import OBSERVATION_DDL, landed_table, read_loaded, reply_stream, start_incremental_load
 
 
 # ----------------------------------------------------------------- shared inputs
@@ -37,9 +38,20 @@ def _tables(spark: SparkSession, data_dir: str) -> SurveyTables:
 
 
 def _observations(spark: SparkSession, data_dir: str, keep_source: bool = False) -> DataFrame:
+    """The observations that ``load_observations`` stored, or straight from the replies.
+
+    A stored table is used while the replies are the ones it was loaded from.
+    """
+    stored = None if keep_source else latest_version(spark, _observation_table(spark, data_dir))
+    if stored:
+        return spark.read.schema(OBSERVATION_DDL).parquet(stored).select(*ingest.OBSERVATION_COLUMNS)
     return ingest.load_observations(_tables(spark, data_dir).responses, keep_source)
 
 
+def _observation_table(spark: SparkSession, data_dir: str) -> str:
+    return f"observations_{_source_key(data_dir)}_{source_state(spark, table_path(data_dir, 'responses'))}"
+
+
 def _clean_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.clean_catalog(_tables(spark, data_dir).spend_series)
 
@@ -161,6 +173,18 @@ def coverage_gaps(spark: SparkSession, data_dir: str, batch_size: int = catalog.
     return _store(spark, gaps, "coverage_gaps", data_dir)
 
 
+def outdated_windows(spark: SparkSession, data_dir: str, batch_size: int = catalog.REQUEST_BATCH_SIZE) -> DataFrame:
+    """Landed series windows to fetch again, in request batches; stored."""
+    t = _tables(spark, data_dir)
+    ends = catalog.series_ends(
+        catalog.select_spending_series(t.spend_series), catalog.select_price_series(t.price_series)
+    )
+    newest = catalog.newest_files(ingest.landed_pairs(t.responses, require_named_series=True), ends)
+    # Numbered and counted, so judged once.
+    outdated = materialize(catalog.outdated_windows(newest, ingest.series_replies(t.responses)))
+    return _store(spark, catalog.request_batches(outdated, batch_size), "outdated_windows", data_dir)
+
+
 def clean_spend_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending catalog with every text cell stripped; stored."""
     return _store(spark, _clean_spend(spark, data_dir), "spend_series", data_dir)
@@ -185,6 +209,17 @@ def search_spend_series(
     )
 
 
+def spend_series_by_pattern(
+    spark: SparkSession,
+    data_dir: str,
+    title_pattern: str | None = "% by income fifths before taxes: All reporting units",
+    id_pattern: str | None = "CX%B0201M",
+    latest_begin: int = 1984,
+) -> DataFrame:
+    """Spending series by a pattern for their title or id."""
+    return catalog.spend_series_by_pattern(_clean_spend(spark, data_dir), title_pattern, id_pattern, latest_begin)
+
+
 def search_price_series(
     spark: SparkSession,
     data_dir: str,
@@ -211,8 +246,12 @@ def shared_item_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed observation table from the landed replies; stored as a whole."""
-    return _store(spark, _observations(spark, data_dir), "observations", data_dir)
+    """Typed observation table from the landed replies; stored by year.
+
+    Later queries of the same replies read the years they need from it.
+    """
+    loaded = ingest.load_observations(_tables(spark, data_dir).responses)
+    return write_new_version(spark, loaded, _observation_table(spark, data_dir), partition_by="year")
 
 
 def triage_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,20 +307,31 @@ def observation_period_coverage(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def upsert_latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the replies into the stored current-value table by key.
+    """The stored current value of every observation, after merging newly landed files.
 
-    Reads the newest stored version (if there is one), merges the
-    observations of ``data_dir`` so that only later landed files replace a
-    key, and writes the result as the next version.
+    A value is replaced only by one from a file that landed later.  Files merged by
+    an earlier run aren't read again.
     """
-    updates = _observations(spark, data_dir, keep_source=True)
-    table = f"current_observations_{_source_key(data_dir)}"
-    current_path = latest_version(spark, table)
-    if current_path is None:
-        merged = ingest.latest_observations(updates)
-    else:
-        merged = ingest.merge_latest(spark.read.parquet(current_path), updates)
-    return write_new_version(spark, merged, table)
+    table, checkpoint = _merged_table(spark, data_dir, "current_observations")
+    return merging.merge_current_values(reply_stream(spark, *landed_table(spark, data_dir)), table, checkpoint)
+
+
+def observation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value an observation has had and when it was current, after merging newly landed files."""
+    table, checkpoint = _merged_table(spark, data_dir, "observation_history")
+    return merging.merge_history(reply_stream(spark, *landed_table(spark, data_dir)), table, checkpoint)
+
+
+def _merged_table(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    table = f"{name}_{_source_key(data_dir)}"
+    return table, store_path(spark, f"checkpoints/{table}")
+
+
+def yearly_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every downloaded price series against the same period one year earlier."""
+    wanted = select_price_series(spark, data_dir).select("series_id").distinct()
+    rows = _observations(spark, data_dir, keep_source=True).join(wanted, "series_id", "left_semi")
+    return ingest.yearly_changes(ingest.latest_observations(rows))
 
 
 def land_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,16 +342,12 @@ def land_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the replies into the observation table, resuming from a checkpoint."""
     key = _source_key(data_dir)
-    table_path = store_path(spark, f"observations_stream_{key}")
+    stored = store_path(spark, f"observations_stream_{key}")
     checkpoint = store_path(spark, f"checkpoints/observations_stream_{key}")
-    # Spark streams folders only: a table stored as one file is picked from its parent.
-    table = f"{data_dir}/responses.parquet"
-    if is_folder(spark, table):
-        query = start_incremental_load(spark, table, table_path, checkpoint)
-    else:
-        query = start_incremental_load(spark, data_dir, table_path, checkpoint, file_glob="responses.parquet")
+    folder, pattern = landed_table(spark, data_dir)
+    query = start_incremental_load(spark, folder, stored, checkpoint, pattern)
     query.awaitTermination()
-    return read_loaded(spark, table_path)
+    return read_loaded(spark, stored)
 
 
 # ---------------------------------------------------------------------- outline
@@ -431,6 +477,11 @@ def basket_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     return sums.drop("_txt")
 
 
+def inflation_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each basket category adds to each income group's yearly inflation."""
+    return indices.inflation_contributions(_panel(spark, data_dir, basket_only=True))
+
+
 def income_key_check(spark: SparkSession, data_dir: str, income_id: int = panel.INCOME_CATEGORY_ID) -> DataFrame:
     """Repeated (group, year) keys in the income input."""
     return indices.income_key_check(_income(spark, data_dir, income_id))
@@ -477,6 +528,13 @@ def unallocated_spending(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.unallocated_spending(expenditure, t.category_map)
 
 
+def distributed_spending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spending passed down the category outline to the most detailed categories."""
+    # The panel is read by the level check, the key check and the search for parents.
+    expenditure = materialize(_panel(spark, data_dir, basket_only=False))
+    return report.distributed_spending(expenditure, _tables(spark, data_dir).category_map)
+
+
 # --------------------------------------------------------------------- matching
 
 
@@ -500,6 +558,12 @@ def match_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store(spark, _matches(spark, data_dir), "catalog_match", data_dir)
 
 
+def mapping_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand-made category mapping against the code systems."""
+    t = _tables(spark, data_dir)
+    return matching.mapping_review(t.category_map, catalog.select_price_series(t.price_series), t.concordance)
+
+
 def unmatched_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series that found no partner."""
     return matching.unmatched_series(_matches(spark, data_dir))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from costindex.session import store_path
 
@@ -46,6 +47,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def source_state(spark: SparkSession, path: str) -> str:
+    """A text that changes when files of a stored table are added, removed or replaced."""
+    fs, p = _fs(spark, path)
+    content = fs.getContentSummary(p)
+    return f"{content.getLength()}-{content.getFileCount()}-{fs.getFileStatus(p).getModificationTime()}"
+
+
 def _version_folders(spark: SparkSession, table: str) -> list[tuple[str, bool]]:
     """(name, committed) of every version folder of a stored table."""
     fs, root = _fs(spark, store_path(spark, table))
@@ -70,9 +78,12 @@ def latest_version(spark: SparkSession, table: str) -> str | None:
     return f"{store_path(spark, table)}/{versions[-1]}" if versions else None
 
 
-def write_new_version(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
+def write_new_version(spark: SparkSession, df: DataFrame, table: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as the next version of a stored table and return it.
 
+    With ``partition_by``, rows lie in one folder per value of that column, and a
+    reader that wants some of the values opens only their folders.
+
     Versions let a job read the current table while writing its successor, and
     keep earlier results readable;
     a reader always takes the newest committed version (one with a
@@ -82,8 +93,13 @@ def write_new_version(spark: SparkSession, df: DataFrame, table: str) -> DataFra
     folders = _version_folders(spark, table)
     number = int(folders[-1][0][1:]) + 1 if folders else 1
     path = f"{store_path(spark, table)}/v{number:06d}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    if partition_by is None:
+        df.write.mode("errorifexists").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+    # Bring a value's rows together first, in tasks of even size: few files per folder.
+    even = df.hint("rebalance", F.col(partition_by))
+    even.write.mode("errorifexists").partitionBy(partition_by).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from costindex.plans.ingest import flatten_elements, is_accepted, typed_observations
 from costindex.sources.replies import read_reply_stream
+from costindex.sources.sinks import is_folder
 from costindex.sources.tables import RESPONSES
 
 OBSERVATION_DDL = "series_id STRING, year INT, period_name STRING, value DOUBLE, footnotes STRING"
@@ -33,6 +34,41 @@ def observation_stream(replies: DataFrame) -> DataFrame:
     return typed_observations(flatten_elements(accepted))
 
 
+def reply_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+    landing_format: str = "parquet",
+) -> DataFrame:
+    """Reply rows as a stream of the files that land in ``landing_dir``.
+
+    ``landing_format`` is ``"parquet"`` for landed reply rows shaped like the
+    ``responses`` table, or ``"json"`` for raw reply files (one document per
+    file; file paths are taken relative to ``landing_dir``).
+    """
+    if landing_format == "json":
+        return read_reply_stream(
+            spark, landing_dir, relative_to=landing_dir, glob=file_glob or "*.json",
+            max_files_per_trigger=max_files_per_trigger,
+        )
+    if landing_format != "parquet":
+        raise ValueError(f"unknown landing format {landing_format!r}")
+    reader = spark.readStream.schema(RESPONSES)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(landing_dir)
+
+
+def landed_table(spark: SparkSession, data_dir: str) -> tuple[str, str | None]:
+    """(folder, file name pattern) under which the ``responses`` table of ``data_dir`` can be streamed."""
+    table = f"{data_dir}/responses.parquet"
+    # Spark streams folders only: a table stored as one file is picked from its parent.
+    return (table, None) if is_folder(spark, table) else (data_dir, "responses.parquet")
+
+
 def start_incremental_load(
     spark: SparkSession,
     landing_dir: str,
@@ -44,29 +80,13 @@ def start_incremental_load(
     processing_time: str | None = None,
     landing_format: str = "parquet",
 ) -> StreamingQuery:
-    """Start the load; returns the running query.
+    """Start loading the files that land in a folder (see ``reply_stream``); returns the running query.
 
-    ``landing_format`` is ``"parquet"`` for landed reply rows shaped like the
-    ``responses`` table, or ``"json"`` for raw reply files (one document per
-    file; file paths are taken relative to ``landing_dir``).
     ``available_now`` processes what has landed and stops (for scheduled
     runs); otherwise the query keeps running with ``processing_time``
     triggers.
     """
-    if landing_format == "json":
-        replies = read_reply_stream(
-            spark, landing_dir, relative_to=landing_dir, glob=file_glob or "*.json",
-            max_files_per_trigger=max_files_per_trigger,
-        )
-    elif landing_format == "parquet":
-        reader = spark.readStream.schema(RESPONSES)
-        if file_glob:
-            reader = reader.option("pathGlobFilter", file_glob)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        replies = reader.parquet(landing_dir)
-    else:
-        raise ValueError(f"unknown landing format {landing_format!r}")
+    replies = reply_stream(spark, landing_dir, file_glob, max_files_per_trigger, landing_format)
     writer = (
         observation_stream(replies)
         .writeStream.format("parquet")
