@@ -29,10 +29,10 @@ from costindex.session import default_parallelism
 from costindex.sources.sinks import materialize
 
 LONGEST = 4
-#: Counters that rule out rare words and pairs; they share by hash, so they never rule out a frequent one.
-COUNTERS = 1 << 23
-#: Different sequences that a task collects before it hands them on.
-COLLECTED = 500_000
+#: Bits that mark frequent words or pairs.  They are shared by hash, so a rare one may pass, but no frequent one is lost.
+MARKS = 1 << 25
+#: Different sequences, and different hashes, that a task collects before it hands them on.
+COLLECTED, HASHES = 200_000, 2_000_000
 
 #: Bytes that separate words are 0, those that end a piece of text are 2.
 _KINDS = np.ones(256, dtype=np.uint8)
@@ -157,19 +157,50 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple]:
         yield first, data, rows, starts, stops, follows, *_hashed(data, starts, stops, langs[first + rows])
 
 
-def frequency_bounds(texts: DataFrame, most: int) -> np.ndarray:
-    """Counters of words and pairs of words: at least their number in all texts, up to ``most``."""
+def _marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    places = (hashes % np.uint64(MARKS)).astype(np.int64)
+    return (marks[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(COUNTERS, dtype=np.uint8)
+
+def _linked(follows: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Frequent words that a frequent word follows."""
+    both = follows & frequent
+    both[:-1] &= frequent[1:]
+    return both
+
+
+def frequent_marks(texts: DataFrame, at_least: int, words: np.ndarray | None = None) -> np.ndarray:
+    """Marks of all words that occur ``at_least`` times or, given those, of all such pairs of marked words.
+
+    Occurrences are counted by hash in Spark, after each task has added up its own.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def added() -> pa.RecordBatch:
+            keys, place = np.unique(np.concatenate([np.zeros(0, np.uint64), *(k for k, _ in found)]), return_inverse=True)
+            counts = np.bincount(place, np.concatenate([np.zeros(0), *(n for _, n in found)]), len(keys)).astype(np.int64)
+            found.clear()
+            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["hash", "n"])
+
+        for batch in batches:
+            for *_, follows, own, pairs in _slices(batch):
+                keys = own if words is None else pairs[_linked(follows, _marked(words, own))]
+                found.append(np.unique(keys, return_counts=True))
+                if sum(len(k) for k, _ in found) > HASHES:
+                    yield added()
+        yield added()
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = np.zeros(MARKS, dtype=bool)
         for batch in batches:
-            for *_, follows, words, pairs in _slices(batch):
-                places, counts = np.unique(np.r_[words, pairs[follows]] % np.uint64(COUNTERS), return_counts=True)
-                places = places.astype(np.int64)
-                table[places] = np.minimum(table[places] + counts, most)
-        yield pa.RecordBatch.from_arrays([pa.array([table.tobytes()], pa.binary())], names=["counts"])
+            marks[(batch.column(0).to_numpy().view(np.uint64) % np.uint64(MARKS)).astype(np.int64)] = True
+        yield pa.RecordBatch.from_arrays([pa.array([np.packbits(marks, bitorder="little").tobytes()], pa.binary())], names=["marks"])
 
-    return sum_arrays(texts.mapInArrow(run, "counts binary"), "uint8", COUNTERS, lambda a, b: np.minimum(a + b, np.uint8(most)))
+    counts = texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    frequent = materialize(counts.where(F.col("n") >= at_least).select("hash"))
+    return sum_arrays(frequent.mapInArrow(mark, "marks binary"), "uint8", MARKS // 8, np.bitwise_or)
 
 
 def _range(word: str, ranges: int) -> int:
@@ -189,20 +220,18 @@ def shard_automata(texts: DataFrame, at_least: int, ranges: int) -> DataFrame:
     Only sequences whose words and pairs can all occur ``at_least`` times are
     collected; a rarer one can't be frequent.  ``words`` counts all words.
     """
-    most = min(at_least, 127)
-    bounds = frequency_bounds(texts, most)
+    word_marks = frequent_marks(texts, at_least)
+    pair_marks = frequent_marks(texts, at_least, word_marks)
     names = ["lang", "range", "part", "words", "automaton"]
     kinds = [pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
 
     def collect(batch: pa.RecordBatch, found: dict[str, dict], totals: dict[str, int]) -> None:
         names = batch.column(2).to_pylist()
         for first, data, rows, starts, stops, follows, words, pairs in _slices(batch):
-            frequent = bounds[(words % np.uint64(COUNTERS)).astype(np.int64)] >= most
-            linked = follows & frequent & (bounds[(pairs % np.uint64(COUNTERS)).astype(np.int64)] >= most)
-            linked[:-1] &= frequent[1:]
+            frequent = _marked(word_marks, words)
+            linked = _linked(follows, frequent) & _marked(pair_marks, pairs)
             for row, count in zip(*np.unique(rows, return_counts=True)):
                 totals[names[first + row]] = totals.get(names[first + row], 0) + int(count)
-            _, place, number = np.unique(words, return_index=True, return_inverse=True)
             texts: dict[int, str] = {}
             keys, able = words, frequent
             for length in range(1, LONGEST + 1):
@@ -210,9 +239,8 @@ def shard_automata(texts: DataFrame, at_least: int, ranges: int) -> DataFrame:
                 _, chosen, counts = np.unique(keys[at], return_index=True, return_counts=True)
                 for start, count in zip(at[chosen].tolist(), counts.tolist()):
                     sequence = []
-                    for word in number[start : start + length].tolist():
+                    for k, word in enumerate(words[start : start + length].tolist(), start):
                         if word not in texts:
-                            k = place[word]
                             texts[word] = data[starts[k] : stops[k]].tobytes().translate(_LOWER).decode()
                         sequence.append(texts[word])
                     own, key = found.setdefault(names[first + rows[start]], {}), tuple(sequence)
