@@ -169,6 +169,12 @@ def _linked(follows: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return both
 
 
+def _added_up(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes and their summed counts."""
+    keys, place = np.unique(np.concatenate([np.zeros(0, np.uint64), *(k for k, _ in found)]), return_inverse=True)
+    return keys, np.bincount(place, np.concatenate([np.zeros(0), *(n for _, n in found)]), len(keys)).astype(np.int64)
+
+
 def frequent_marks(texts: DataFrame, at_least: int, words: np.ndarray | None = None) -> np.ndarray:
     """Marks of all words that occur ``at_least`` times or, given those, of all such pairs of marked words.
 
@@ -179,8 +185,7 @@ def frequent_marks(texts: DataFrame, at_least: int, words: np.ndarray | None = N
         found: list[tuple[np.ndarray, np.ndarray]] = []
 
         def added() -> pa.RecordBatch:
-            keys, place = np.unique(np.concatenate([np.zeros(0, np.uint64), *(k for k, _ in found)]), return_inverse=True)
-            counts = np.bincount(place, np.concatenate([np.zeros(0), *(n for _, n in found)]), len(keys)).astype(np.int64)
+            keys, counts = _added_up(found)
             found.clear()
             return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["hash", "n"])
 
@@ -225,48 +230,49 @@ def shard_automata(texts: DataFrame, at_least: int, ranges: int) -> DataFrame:
     names = ["lang", "range", "part", "words", "automaton"]
     kinds = [pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
 
-    def collect(batch: pa.RecordBatch, found: dict[str, dict], totals: dict[str, int]) -> None:
+    def collect(batch: pa.RecordBatch, known: dict[int, tuple], counted: list, totals: dict[str, int]) -> None:
         names = batch.column(2).to_pylist()
         for first, data, rows, starts, stops, follows, words, pairs in _slices(batch):
             frequent = _marked(word_marks, words)
             linked = _linked(follows, frequent) & _marked(pair_marks, pairs)
             for row, count in zip(*np.unique(rows, return_counts=True)):
                 totals[names[first + row]] = totals.get(names[first + row], 0) + int(count)
-            texts: dict[int, str] = {}
             keys, able = words, frequent
             for length in range(1, LONGEST + 1):
                 at = np.flatnonzero(able)
-                _, chosen, counts = np.unique(keys[at], return_index=True, return_counts=True)
-                for start, count in zip(at[chosen].tolist(), counts.tolist()):
-                    sequence = []
-                    for k, word in enumerate(words[start : start + length].tolist(), start):
-                        if word not in texts:
-                            texts[word] = data[starts[k] : stops[k]].tobytes().translate(_LOWER).decode()
-                        sequence.append(texts[word])
-                    own, key = found.setdefault(names[first + rows[start]], {}), tuple(sequence)
-                    own[key] = own.get(key, 0) + count
+                found, chosen, counts = np.unique(keys[at], return_index=True, return_counts=True)
+                counted.append((found, counts))
+                for key, start in zip(found.tolist(), at[chosen].tolist()):
+                    if key not in known:  # its text is read once
+                        words_of = [data[i:j].tobytes().translate(_LOWER).decode() for i, j in zip(starts[start : start + length], stops[start : start + length])]
+                        known[key] = names[first + rows[start]], tuple(words_of)
                 # The next word joins where it is linked with the last one.
-                able = able[:-1].copy()
-                able &= linked[length - 1 : length - 1 + len(able)]
-                keys = mix(keys[: len(able)] * np.uint64(0xD6E8FEB86659FD93) + words[length:])
+                able = able[:-1] & linked[length - 1 : -1]
                 if not len(able):
                     break
+                keys = mix(keys[:-1] * np.uint64(0xD6E8FEB86659FD93) + words[length:])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[str, dict] = {}
+        known: dict[int, tuple] = {}
+        counted: list[tuple[np.ndarray, np.ndarray]] = []
         totals: dict[str, int] = {}
         part = 0
 
         def automata() -> pa.RecordBatch:
+            keys, counts = _added_up(counted)
+            found: dict[str, dict] = {}
+            for key, count in zip(keys.tolist(), counts.tolist()):
+                lang, sequence = known[key]
+                found.setdefault(lang, {})[sequence] = count
             out = [(lang, -1, part, count, None) for lang, count in totals.items()]
             out += [(lang, k, part, 0, data) for lang, own in found.items() for k, data in _automata(own, ranges)]
-            found.clear(), totals.clear()
+            known.clear(), counted.clear(), totals.clear()
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*out)) or [()] * 5, kinds)], names=names)
 
         for batch in batches:
             part = int(batch.column(3)[0].as_py()) if len(batch) else part
-            collect(batch, found, totals)
-            if sum(map(len, found.values())) > COLLECTED:
+            collect(batch, known, counted, totals)
+            if len(known) > COLLECTED:
                 yield automata()
         yield automata()
 
