@@ -32,7 +32,7 @@ LONGEST = 4
 #: Bits that mark frequent words or pairs.  They are shared by hash, so a rare one may pass, but no frequent one is lost.
 MARKS = 1 << 25
 #: Different sequences, and different hashes, that a task collects before it hands them on.
-COLLECTED, HASHES = 200_000, 2_000_000
+COLLECTED, HASHES = 80_000, 300_000
 
 #: Bytes that separate words are 0, those that end a piece of text are 2.
 _KINDS = np.ones(256, dtype=np.uint8)
@@ -271,9 +271,13 @@ def shard_automata(texts: DataFrame, at_least: int, ranges: int) -> DataFrame:
 
         for batch in batches:
             part = int(batch.column(3)[0].as_py()) if len(batch) else part
-            collect(batch, known, counted, totals)
-            if len(known) > COLLECTED:
-                yield automata()
+            # A part of a batch at a time, so that little is held at once.
+            for start in range(0, len(batch), 1000):
+                collect(batch.slice(start, 1000), known, counted, totals)
+                if len(known) > COLLECTED:
+                    yield automata()
+                else:
+                    counted[:] = [_added_up(counted)]
         yield automata()
 
     numbered = texts.withColumn("part", F.spark_partition_id().cast("long"))
