@@ -79,7 +79,9 @@ def source_tilts(sized: DataFrame, targets: DataFrame, most: int = MOST_COPIES)
         targets.join(means, F.equal_null("source", "_source"), "left")
         .drop("_source")
         .withColumn("mean", F.coalesce("mean", F.lit(1.0)))
-        .withColumns({"tilt": F.lit(0.0), "_low": -50 * F.col("mean"), "_high": F.log(F.lit(float(most))) * F.col("mean")})
+        .withColumns({"_low": -50 * F.col("mean"), "_high": F.log(F.lit(float(most))) * F.col("mean")})
+        # A source that is wanted as often as allowed is there already.
+        .withColumn("tilt", F.when(F.col("target") >= most * F.col("source_size") * (1 - 1e-9), F.col("_high")).otherwise(0.0))
     )
     for _ in range(NEWTON_STEPS):
         known = tilts.withColumnRenamed("source", "_source")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costindex.sources.sinks import materialize
@@ -18,11 +19,22 @@ BROADCAST_KEYS = 1_000_000
 def numbered(docs: DataFrame) -> DataFrame:
     """``_row``, a number per physical row, and ``_doc``, the whole row as a struct.
 
-    Number and row are written together.  Numbers made anew by every scan would
-    change with the way Spark splits the files.  Inside the struct, no column of
-    ``docs`` can clash with the columns of an operator.
+    Numbers made anew by every scan would change with the way Spark splits the
+    files.  A table read from files is numbered by file and place in the file
+    instead; any other is written once together with its numbers.  Inside the
+    struct, no column of ``docs`` can clash with the columns of an operator.
     """
-    return materialize(docs.select(F.monotonically_increasing_id().alias(ROW), F.struct("*").alias(DOC)))
+    try:
+        files = docs.select(F.col("_metadata.file_path").alias("_file")).distinct()
+        placed = docs.select(
+            F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"), F.struct("*").alias(DOC)
+        )
+    except AnalysisException:
+        return materialize(docs.select(F.monotonically_increasing_id().alias(ROW), F.struct("*").alias(DOC)))
+    number = (F.row_number().over(Window.orderBy("_file")) - 1).cast("long")
+    # One row per file, fewer than the listing that Spark keeps of them.
+    files = F.broadcast(materialize(files.select("_file", number.alias("_number"))))
+    return placed.join(files, "_file").select((F.col("_number") * (1 << 40) + F.col("_index")).alias(ROW), DOC)
 
 
 def row_columns(docs: DataFrame, **columns: str) -> DataFrame:

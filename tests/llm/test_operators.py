@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from costindex.llm.chat import chat_examples, read_back
 from costindex.llm.exact_dedup import exact_duplicates
@@ -114,7 +115,7 @@ def test_neighbours_match_brute_force(spark):
     rows = [(k, v.tolist()) for k, v in enumerate(vectors)]
     odd = [(400, None), (420, [0.0] * 8), (440, [float("nan")] * 8), (460, [None] * 8)]
     table = stored(spark, rows + odd, "vec_id long, embedding array<double>")
-    found = nearest(table, table.where("vec_id % 20 = 0"), k=5).toPandas()
+    found = nearest(table, F.col("vec_id") % 20 == 0, k=5).toPandas()
     assert set(found["query_id"]) == set(range(0, 300, 20))
     for query, group in found.groupby("query_id"):
         scores = vectors @ vectors[query]
