@@ -34,24 +34,45 @@ BOILERPLATE_TAGS = frozenset(
     "aside button dialog fieldset footer form head iframe menu nav noscript object script select style svg "
     "template textarea title".split()
 )
-BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|"
-    r"modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|repl(?:y|ies)|respond|share|sharing|"
-    r"sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+#: Words of class and id names for readers' comments, adverts and teasers, in the singular.  They stay
+#: boilerplate even where they hold an <article>.
+ASIDE_WORDS = frozenset(
+    "ad advert advertisement advertising advertorial comment disqus promo promoted promotion related replies reply "
+    "respond sponsor sponsored".split()
 )
-#: Of these, parts that stay boilerplate even where they hold an <article>, such as a reader's comment or a teaser.
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:comments?|disqus|repl(?:y|ies)|respond)(?:$|[\s_-])|"
-    r"(?<!\S)(?:(?:ads?|advert\w*|promo\w*|related|sponsor\w*)(?:$|[\s_-])|sidebar(?!\S))",
-    re.IGNORECASE,
+#: The same for all other parts around the main text.
+BOILERPLATE_WORDS = ASIDE_WORDS | frozenset(
+    "banner breadcrumb consent cookie footer masthead menu modal nav navbar navigation newsletter notice popup share "
+    "sharing sidebar social subscribe widget".split()
+)
+#: Words that only tell place or form, so that "site-footer" is a footer but "share-prices" is no share button.
+PLACE_WORDS = frozenset(
+    "area article bar block body bottom box button container content entry global group head header holder icon inner "
+    "item left link list main media outer page panel post primary right row secondary section site slot thread "
+    "top unit user wrap wrapper".split()
 )
-#: Names such as "has-sidebar" tell what a part has, not what it is.
-LAYOUT_NAMES = re.compile(r"(?<![^\s_-])(?:has|no|with|without)[_-]\S*", re.IGNORECASE)
 BOILERPLATE_ROLES = frozenset("banner complementary contentinfo dialog form navigation search".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 LONG, SHORT = 200, 70
 DENSE, LINKED = 0.3, 0.5
+#: Links that make a block without stop words a bar of links.
+BAR_LINKS = 3
+
+
+def _named_parts(names: str) -> tuple[bool, bool]:
+    """Whether a class or id attribute names an aside, and whether it names any boilerplate.
+
+    A name counts as a whole: each of its words must be known.
+    """
+    aside = boilerplate = False
+    for name in names.split():
+        words = re.split(r"[_-]+|(?<=[a-z])(?=[A-Z])", name.split("--")[0])
+        words = [w.lower() for w in words if w and not w.isdigit()]
+        words = [w if w in BOILERPLATE_WORDS else w.removesuffix("s") for w in words]
+        if all(w in BOILERPLATE_WORDS or w in PLACE_WORDS for w in words):
+            boilerplate = boilerplate or any(w in BOILERPLATE_WORDS for w in words)
+            aside = aside or words == ["sidebar"] or any(w in ASIDE_WORDS for w in words)
+    return aside, boilerplate
 
 
 @dataclass
@@ -62,7 +83,8 @@ class Block:
     linked: int
     boilerplate: bool
     article: bool
-    form: int = 0  # number of the form around it, if only that speaks against it
+    form: int  # number of the form around it, if only that speaks against it
+    links: int
 
 
 class _Blocks(HTMLParser):
@@ -71,52 +93,67 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        # tag, in boilerplate for good, in boilerplate unless an article begins, in article, form
-        self.open: list[tuple[str, bool, bool, bool, int]] = []
+        # tag, in boilerplate for good, in boilerplate unless an article begins, in article, form, left out of its block
+        self.open: list[tuple[str, bool, bool, bool, int, bool]] = []
         self.forms = 0
         self.parts: list[str] = []
-        self.linked, self.links = 0, 0
+        self.linked, self.links, self.in_link = 0, 0, False
 
-    def _state(self) -> tuple[bool, bool, bool, int]:
-        return self.open[-1][1:] if self.open else (False, False, False, 0)
+    def _state(self) -> tuple[bool, bool, bool, int, bool]:
+        return self.open[-1][1:] if self.open else (False, False, False, 0, False)
 
     def cut(self) -> None:
+        """End the block before the state of the page changes."""
         text = " ".join("".join(self.parts).split())
         if text:
-            aside, named, article, form = self._state()
-            self.blocks.append(Block(text, self.linked, aside or named, article, form))
-        self.parts, self.linked = [], 0
+            aside, named, article, form, _ = self._block_state()
+            self.blocks.append(Block(text, self.linked, aside or named, article, form, self.links))
+        self.parts, self.linked, self.links = [], 0, 0
+
+    def _block_state(self) -> tuple[bool, bool, bool, int, bool]:
+        return next((state[1:] for state in reversed(self.open) if state[0] in BLOCK_TAGS), (False, False, False, 0, False))
+
+    def _end_paragraph(self, tag: str) -> None:
+        """A block ends an open paragraph, and a list item the one before it."""
+        for k in range(len(self.open) - 1, -1, -1):
+            name = self.open[k][0]
+            if name == "p" or name == tag == "li":
+                del self.open[k:]
+            elif name in BLOCK_TAGS:
+                break
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
             self.parts.append(" ")
-        if tag in BLOCK_TAGS or tag in BOILERPLATE_TAGS:
+        block = tag in BLOCK_TAGS
+        if block:
             self.cut()
-            self.links = 0  # a link left open doesn't reach into the next block
-        if tag == "a":
-            self.links = 1
+            self._end_paragraph(tag)
+            self.in_link = False  # a link left open doesn't reach into the next block
         if tag in VOID_TAGS:
             return
-        if tag in ("p", "li") and self.open and self.open[-1][0] == tag:
-            self.open.pop()
         given = {k: v or "" for k, v in attrs}
-        hidden = "hidden" in given or given.get("aria-hidden") == "true"
-        main = tag in ("article", "main") or given.get("role") == "main"
-        names = [LAYOUT_NAMES.sub("", given.get(k, "")) for k in ("class", "id")]
-        if main or tag in ("html", "body"):
-            names = []
-        aside, named, article, form = self._state()
+        role = given.get("role")
+        main = tag in ("article", "main") or role == "main"
+        aside, named, article, form, left_out = self._state()
         if main:  # whatever wraps the main text, only real asides take it along
             named, form = False, 0
-        role = given.get("role")
+        elif tag not in ("html", "body"):
+            found = [_named_parts(given.get(k, "")) for k in ("class", "id")]
+            aside = aside or any(a for a, _ in found)
+            named = named or any(b for _, b in found)
         if tag == "form" or role == "form":
             self.forms += 1
             form = form or self.forms
-        elif tag in BOILERPLATE_TAGS or tag == "header" and not article or hidden or role in BOILERPLATE_ROLES:
+        elif tag in BOILERPLATE_TAGS or tag == "header" and not article or role in BOILERPLATE_ROLES:
             aside = True
-        aside = aside or hidden or any(map(ASIDE_NAMES.search, names))
-        named = named or any(map(BOILERPLATE_NAMES.search, names))
-        self.open.append((tag, aside, named, article or main, form))
+        aside = aside or "hidden" in given or given.get("aria-hidden") == "true"
+        # An advert inside a sentence goes; the sentence around it stays one block.
+        left_out = not block and (left_out or (aside or named) and not any(self._state()[:2]))
+        self.open.append((tag, aside, named, article or main, form, left_out))
+        if tag == "a" and not left_out:
+            self.in_link = True
+            self.links += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -124,18 +161,23 @@ class _Blocks(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        if tag in BLOCK_TAGS or tag in BOILERPLATE_TAGS:
+        block = tag in BLOCK_TAGS
+        if block:
             self.cut()
         if tag == "a":
-            self.links = 0
+            self.in_link = False
         for k in range(len(self.open) - 1, -1, -1):
             if self.open[k][0] == tag:
                 del self.open[k:]
                 break
+            if not block and self.open[k][0] in BLOCK_TAGS:
+                break  # the end of an inline part closes no block
 
     def handle_data(self, data):
+        if self._state()[-1]:
+            return
         self.parts.append(data)
-        if self.links:
+        if self.in_link:
             self.linked += len("".join(data.split()))
 
 
@@ -155,31 +197,40 @@ def page_blocks(html: str) -> list[Block]:
     return parser.blocks
 
 
-def _first_pass(block: Block, marked: bool) -> bool | None:
-    """True for text, False for boilerplate, None for undecided."""
-    if block.boilerplate or (marked and not block.article):
+def _first_pass(block: Block, article: bool) -> bool | None:
+    """True for text, False for boilerplate, None for undecided.
+
+    ``article`` tells whether the block lies in the marked article: there only a bar
+    of links is boilerplate, and text without links needs no further sign.
+    """
+    if block.boilerplate:
         return False
     words = block.text.lower().split()
     linked = block.linked / max(len("".join(words)), 1)
+    dense = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words) >= DENSE
     if linked > LINKED:
-        return None if block.article else False
-    if marked:
-        return True if linked == 0 else None
+        if article and dense:
+            return True
+        return None if article and block.links < BAR_LINKS else False
+    if article:
+        return True if linked == 0 or dense or len(block.text) >= LONG else None
     if block.text.startswith("©") or len(block.text) < SHORT:
         return None
-    dense = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words) >= DENSE
     return True if dense or len(block.text) >= LONG and linked < 0.2 else None
 
 
 def main_text(html: str | None) -> str:
     """The text blocks of a page in their order, joined by empty lines.
 
-    Where a page marks its article, blocks outside it are boilerplate.  Null and
-    empty pages, and pages without text, give an empty string.
+    Where a page marks its article, blocks outside it are boilerplate, unless
+    running text is found only outside: then the marked parts are teasers and all blocks
+    are judged alike.  Null and empty pages, and pages without text, give an empty string.
     """
     blocks = page_blocks(html or "")
-    marked = any(b.article and not b.boilerplate for b in blocks)
-    labels = [_first_pass(b, marked) for b in blocks]
+    inside = [b for b in blocks if b.article and not b.boilerplate]
+    alone = lambda found: any(_first_pass(b, False) for b in found)
+    marked = bool(inside) and (alone(inside) or not alone(b for b in blocks if not b.article))
+    labels = [_first_pass(b, marked) if b.article or not marked else False for b in blocks]
     # Inside a marked article, what lies around the article decides nothing.
     decided = [label is not None and (b.article or not marked) for b, label in zip(blocks, labels)]
     before, last = [], None
