@@ -14,7 +14,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Iterable, Iterator, Sequence
 from heapq import merge as merge_sorted
-from itertools import groupby
+from itertools import groupby, islice
 from zlib import crc32
 
 import numpy as np
@@ -29,10 +29,10 @@ from costindex.session import default_parallelism
 from costindex.sources.sinks import materialize
 
 LONGEST = 4
-#: Bits that mark frequent words or pairs.  They are shared by hash, so a rare one may pass, but no frequent one is lost.
+#: Bits that mark the frequent sequences of one length.  They are shared by hash, so a rare one may pass, but no frequent one is lost.
 MARKS = 1 << 25
 #: Different sequences, and different hashes, that a task collects before it hands them on.
-COLLECTED, HASHES = 80_000, 300_000
+COLLECTED, HASHES = 250_000, 300_000
 
 #: Bytes that separate words are 0, those that end a piece of text are 2.
 _KINDS = np.ones(256, dtype=np.uint8)
@@ -141,20 +141,36 @@ def _word_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return rows, starts, stops, follows
 
 
-def _hashed(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, langs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of every word, and of it with the next one, apart for each language."""
-    if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    words = mix(run_hashes(data, starts, stops) ^ langs)
-    return words, mix(words * np.uint64(0x9E3779B97F4A7C15) + np.r_[words[1:], words[:1]])
+def _sequences(
+    words: np.ndarray, follows: np.ndarray, marks: Sequence[np.ndarray]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For 1, 2, ... words: the places where a sequence starts that can be frequent, and the hashes of these.
+
+    All of it but its last word, and all but its first, must be frequent themselves.
+    ``marks`` has the frequent sequences of each length, as far as they are known.
+    """
+    keys, able = words, np.ones(len(words), dtype=bool)
+    for length in range(1, LONGEST + 1):
+        if length > 1:
+            able = able[:-1] & able[1:]
+            keys = mix(keys[:-1] * np.uint64(0xD6E8FEB86659FD93) + words[length - 1 :])
+        if length == 2:
+            able &= follows[:-1]
+        at = np.flatnonzero(able)
+        if length <= len(marks):
+            known = _marked(marks[length - 1], keys[at])
+            able[at[~known]] = False
+            at = at[known]
+        yield at, keys[at]
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[tuple]:
-    """(first row, language hashes of the slice's words, bytes, word runs) of a batch (language hash, text, ...)."""
+    """(first row, bytes, word runs, hashes of the words) of a batch (language hash, text, ...), apart for each language."""
     langs = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
     for first, data, offsets in slices(batch.column(1)):
         rows, starts, stops, follows = _word_runs(data, offsets)
-        yield first, data, rows, starts, stops, follows, *_hashed(data, starts, stops, langs[first + rows])
+        if len(rows):
+            yield first, data, rows, starts, stops, follows, mix(run_hashes(data, starts, stops) ^ langs[first + rows])
 
 
 def _marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -162,21 +178,14 @@ def _marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (marks[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _linked(follows: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Frequent words that a frequent word follows."""
-    both = follows & frequent
-    both[:-1] &= frequent[1:]
-    return both
-
-
 def _added_up(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashes and their summed counts."""
     keys, place = np.unique(np.concatenate([np.zeros(0, np.uint64), *(k for k, _ in found)]), return_inverse=True)
     return keys, np.bincount(place, np.concatenate([np.zeros(0), *(n for _, n in found)]), len(keys)).astype(np.int64)
 
 
-def frequent_marks(texts: DataFrame, at_least: int, words: np.ndarray | None = None) -> np.ndarray:
-    """Marks of all words that occur ``at_least`` times or, given those, of all such pairs of marked words.
+def frequent_marks(texts: DataFrame, at_least: int, shorter: Sequence[np.ndarray] = ()) -> np.ndarray:
+    """Marks of all sequences that occur ``at_least`` times and are one word longer than the last of ``shorter``.
 
     Occurrences are counted by hash in Spark, after each task has added up its own.
     """
@@ -190,8 +199,8 @@ def frequent_marks(texts: DataFrame, at_least: int, words: np.ndarray | None = N
             return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["hash", "n"])
 
         for batch in batches:
-            for *_, follows, own, pairs in _slices(batch):
-                keys = own if words is None else pairs[_linked(follows, _marked(words, own))]
+            for *_, follows, words in _slices(batch):
+                _, keys = next(islice(_sequences(words, follows, shorter), len(shorter), None))
                 found.append(np.unique(keys, return_counts=True))
                 if sum(len(k) for k, _ in found) > HASHES:
                     yield added()
@@ -222,38 +231,32 @@ def _automata(entries: dict[tuple[str, ...], int], ranges: int) -> Iterator[tupl
 def shard_automata(texts: DataFrame, at_least: int, ranges: int) -> DataFrame:
     """(lang, range, part, words, automaton) of every task; stored.
 
-    Only sequences whose words and pairs can all occur ``at_least`` times are
-    collected; a rarer one can't be frequent.  ``words`` counts all words.
+    Only sequences that occur ``at_least`` times in all tasks together are collected,
+    but for a few rarer ones that share a mark.  ``words`` counts all words.
     """
-    word_marks = frequent_marks(texts, at_least)
-    pair_marks = frequent_marks(texts, at_least, word_marks)
+    marks: list[np.ndarray] = []
+    for _ in range(LONGEST):
+        marks.append(frequent_marks(texts, at_least, marks))
     names = ["lang", "range", "part", "words", "automaton"]
     kinds = [pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
 
-    def collect(batch: pa.RecordBatch, known: dict[int, tuple], counted: list, totals: dict[str, int]) -> None:
+    def collect(batch: pa.RecordBatch, known: dict[int, tuple], spelled: dict[str, str], counted: list, totals: dict[str, int]) -> None:
         names = batch.column(2).to_pylist()
-        for first, data, rows, starts, stops, follows, words, pairs in _slices(batch):
-            frequent = _marked(word_marks, words)
-            linked = _linked(follows, frequent) & _marked(pair_marks, pairs)
+        for first, data, rows, starts, stops, follows, words in _slices(batch):
             for row, count in zip(*np.unique(rows, return_counts=True)):
                 totals[names[first + row]] = totals.get(names[first + row], 0) + int(count)
-            keys, able = words, frequent
-            for length in range(1, LONGEST + 1):
-                at = np.flatnonzero(able)
-                found, chosen, counts = np.unique(keys[at], return_index=True, return_counts=True)
+            for length, (at, keys) in enumerate(_sequences(words, follows, marks), 1):
+                found, chosen, counts = np.unique(keys, return_index=True, return_counts=True)
                 counted.append((found, counts))
                 for key, start in zip(found.tolist(), at[chosen].tolist()):
                     if key not in known:  # its text is read once
-                        words_of = [data[i:j].tobytes().translate(_LOWER).decode() for i, j in zip(starts[start : start + length], stops[start : start + length])]
-                        known[key] = names[first + rows[start]], tuple(words_of)
-                # The next word joins where it is linked with the last one.
-                able = able[:-1] & linked[length - 1 : -1]
-                if not len(able):
-                    break
-                keys = mix(keys[:-1] * np.uint64(0xD6E8FEB86659FD93) + words[length:])
+                        places = zip(starts[start : start + length], stops[start : start + length])
+                        own = (data[i:j].tobytes().translate(_LOWER).decode() for i, j in places)
+                        known[key] = names[first + rows[start]], tuple(spelled.setdefault(w, w) for w in own)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[int, tuple] = {}
+        spelled: dict[str, str] = {}  # each word is held once
         counted: list[tuple[np.ndarray, np.ndarray]] = []
         totals: dict[str, int] = {}
         part = 0
@@ -266,14 +269,14 @@ def shard_automata(texts: DataFrame, at_least: int, ranges: int) -> DataFrame:
                 found.setdefault(lang, {})[sequence] = count
             out = [(lang, -1, part, count, None) for lang, count in totals.items()]
             out += [(lang, k, part, 0, data) for lang, own in found.items() for k, data in _automata(own, ranges)]
-            known.clear(), counted.clear(), totals.clear()
+            known.clear(), spelled.clear(), counted.clear(), totals.clear()
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*out)) or [()] * 5, kinds)], names=names)
 
         for batch in batches:
             part = int(batch.column(3)[0].as_py()) if len(batch) else part
             # A part of a batch at a time, so that little is held at once.
             for start in range(0, len(batch), 1000):
-                collect(batch.slice(start, 1000), known, counted, totals)
+                collect(batch.slice(start, 1000), known, spelled, counted, totals)
                 if len(known) > COLLECTED:
                     yield automata()
                 else:
