@@ -7,9 +7,9 @@ land twice as an exact copy, so every job counts a ``file_path`` once.
 Scale notes: flattening is a narrow ``posexplode`` with no shuffle.  Copies
 are found with an aggregate over file paths alone; only files that landed
 more than once are reduced, to one reply per path with map-side partial
-aggregation, before they are flattened.  Aggregates group by file, or by
-observation key with partial aggregation, so a hot series is spread over the
-files that carry it; no step collects a series into one task.
+aggregation, before they are flattened.  Jobs that compare the files of an
+observation key bring each series of a reply to its partition as one nested row,
+and sort or aggregate the observations there, which can spill; no series is held whole.
 """
 
 from __future__ import annotations
@@ -121,34 +121,83 @@ def repeated_paths(responses: DataFrame) -> DataFrame:
     )
 
 
-def observation_elements(
+def distinct_replies(
     responses: DataFrame, broadcast_limit: int = REPEATED_PATHS_BROADCAST_LIMIT
 ) -> DataFrame:
-    """Every data element of every accepted file, copies of a file removed.
+    """The accepted replies, one per file path.
 
     Copies of a file are identical.  Files that landed more than once are
     found first (an aggregate over paths alone).  While that set stays under
-    ``broadcast_limit`` it is broadcast: single-copy files flatten without
-    any shuffle, and repeated files are reduced to one reply per path before
-    flattening.  Beyond the limit every element goes through one distinct
-    aggregate keyed by file and element position (so repeated observations
-    inside one file survive).
+    ``broadcast_limit`` it is broadcast: single-copy files pass without any
+    shuffle, and only repeated files are reduced to one reply per path.  Beyond
+    the limit all replies are.
     """
     accepted = responses.filter(is_accepted())
     repeated = repeated_paths(responses)
     n_repeated = repeated.limit(broadcast_limit + 1).count()
     if n_repeated == 0:
-        return flatten_elements(accepted)
-    if n_repeated <= broadcast_limit:
-        paths = F.broadcast(repeated)
-        once = accepted.join(paths, "file_path", "left_anti")
-        copied = accepted.join(paths, "file_path", "left_semi")
-        # One reply per repeated path, chosen before flattening: copies are
-        # identical, and the partial aggregate keeps one per path in each
-        # task, so a file landed thousands of times is flattened once.
-        one_copy = copied.select("file_path", "landed_at", "Results").dropDuplicates(["file_path"])
-        return flatten_elements(once).unionByName(flatten_elements(one_copy))
-    return flatten_elements(accepted).distinct()
+        return accepted
+    if n_repeated > broadcast_limit:
+        return accepted.dropDuplicates(["file_path"])
+    paths = F.broadcast(repeated)
+    once = accepted.join(paths, "file_path", "left_anti")
+    # The partial aggregate keeps one reply per path in each task, so a file
+    # landed thousands of times is flattened once.
+    copied = accepted.join(paths, "file_path", "left_semi").dropDuplicates(["file_path"])
+    return once.unionByName(copied)
+
+
+def observation_elements(
+    responses: DataFrame, broadcast_limit: int = REPEATED_PATHS_BROADCAST_LIMIT
+) -> DataFrame:
+    """Every data element of every accepted file, copies of a file removed."""
+    return flatten_elements(distinct_replies(responses, broadcast_limit))
+
+
+def reply_series(responses: DataFrame) -> DataFrame:
+    """(series_id, file_path, landed_at, elements) of every series in every accepted file that has data.
+
+    ``elements`` lists year_text, period_name, value_text and footnotes (joined)
+    of its observations.
+    """
+    series = distinct_replies(responses).select("file_path", "landed_at", F.explode("Results.series").alias("_s"))
+    element = lambda d: F.struct(
+        d["year"].alias("year_text"),
+        d["periodName"].alias("period_name"),
+        d["value"].alias("value_text"),
+        join_footnotes(d["footnotes"]).alias("footnotes"),
+    )
+    return series.where(F.size("_s.data") > 0).select(
+        F.col("_s.seriesID").alias("series_id"),
+        "file_path",
+        "landed_at",
+        F.transform("_s.data", element).alias("elements"),
+    )
+
+
+def observations_by_series(series: DataFrame) -> DataFrame:
+    """The typed observations of ``reply_series`` rows, each series in one partition.
+
+    A series moves as one row per file, which names the file once.  What is then
+    grouped by observation key needs no further shuffle.
+    """
+    return series_observations(series.repartition("series_id"))
+
+
+def series_observations(series: DataFrame) -> DataFrame:
+    """The typed observations of ``reply_series`` rows, with the other columns of these (narrow)."""
+    # No list is empty.  A plain explode would make Spark check that before an
+    # earlier shuffle, by building every list twice.
+    placed = series.select("*", F.explode_outer("elements").alias("_e")).drop("elements")
+    others = [c for c in placed.columns if c not in ("series_id", "_e")]
+    return placed.select(
+        "series_id",
+        F.col("_e.year_text").try_cast("int").alias("year"),
+        F.col("_e.period_name").alias("period_name"),
+        coerce_number("_e.value_text").alias("value"),
+        F.col("_e.footnotes").alias("footnotes"),
+        *others,
+    )
 
 
 def typed_observations(elements: DataFrame, keep_source: bool = False) -> DataFrame:
@@ -180,6 +229,18 @@ def invalid_values(responses: DataFrame) -> DataFrame:
     )
 
 
+def repeated_observations(observations_with_source: DataFrame) -> DataFrame:
+    """The observations whose (series, year, period) key is on more than one row.
+
+    ``_new_file`` is 1 on one row per key and file and 0 on others, so its sum counts files.
+    """
+    keys = ["series_id", "year", "period_name"]
+    rows = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    repeated = observations_with_source.withColumn("_rows", rows).where("_rows > 1").drop("_rows")
+    place = F.row_number().over(Window.partitionBy(*keys, "file_path").orderBy("value"))
+    return repeated.withColumn("_new_file", (place == 1).cast("int"))
+
+
 def duplicate_observation_keys(observations_with_source: DataFrame) -> DataFrame:
     """(series, year, period) keys reported on more than one row."""
     keys = ["series_id", "year", "period_name"]
@@ -368,8 +429,8 @@ def series_revisions(observations_with_source: DataFrame) -> DataFrame:
     """
     keys = ["series_id", "year", "period_name"]
     order = F.struct("landed_at", "file_path", "value", "footnotes")
-    grouped = observations_with_source.groupBy(*keys).agg(
-        F.countDistinct("file_path").alias("n_files"),
+    grouped = repeated_observations(observations_with_source).groupBy(*keys).agg(
+        F.sum("_new_file").alias("n_files"),
         F.countDistinct("value").alias("n_values"),
         F.min(order).alias("_first"),
         F.max(order).alias("_last"),

@@ -48,6 +48,11 @@ def _observations(spark: SparkSession, data_dir: str, keep_source: bool = False)
     return ingest.load_observations(_tables(spark, data_dir).responses, keep_source)
 
 
+def _sourced_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every observation with its file, each series in one partition."""
+    return ingest.observations_by_series(ingest.reply_series(_tables(spark, data_dir).responses))
+
+
 def _observation_table(spark: SparkSession, data_dir: str) -> str:
     return f"observations_{_source_key(data_dir)}_{source_state(spark, table_path(data_dir, 'responses'))}"
 
@@ -298,7 +303,7 @@ def series_data_span(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observation keys revised between landed files, first and latest value."""
-    return ingest.series_revisions(_observations(spark, data_dir, keep_source=True))
+    return ingest.series_revisions(_sourced_observations(spark, data_dir))
 
 
 def observation_period_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

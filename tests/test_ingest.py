@@ -192,3 +192,19 @@ def test_landing_names_and_contents(spark):
     loose = {(r.series_id, r.window_start) for r in landed_series_windows(df).collect()}
     assert strict == {("S3", 1984), ("S4", 1984)}
     assert loose == {("S2", 2004), ("S3", 1984), ("S4", 1984)}
+
+
+def shuffles(df):
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return plan.count("Exchange hashpartitioning")
+
+
+def test_a_series_is_shuffled_once_to_compare_its_files(spark):
+    from costindex.plans.ingest import observations_by_series, reply_series, series_revisions
+
+    observations = observations_by_series(reply_series(responses_df(spark)))
+    stored = sorted(map(repr, load_observations(responses_df(spark), keep_source=True).collect()))
+    assert sorted(map(repr, observations.collect())) == stored
+    for compare in (series_revisions,):
+        assert shuffles(compare(observations)) == 1
