@@ -323,7 +323,7 @@ def upsert_latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value an observation has had and when it was current, after merging newly landed files."""
-    table, checkpoint = _merged_table(spark, data_dir, "observation_history")
+    table, checkpoint = _merged_table(spark, data_dir, "value_history")
     return merging.merge_history(reply_stream(spark, *landed_table(spark, data_dir)), table, checkpoint)
 
 

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from costindex.plans.ingest import latest_observations, load_observations, merge_latest
+from costindex.plans.ingest import latest_observations, load_observations, merge_latest, reply_series, series_observations
 from costindex.sources.sinks import latest_version, materialize, write_new_version
 
 KEYS = ["series_id", "year", "period_name"]
@@ -54,24 +54,29 @@ def merge_current_values(replies: DataFrame, table: str, checkpoint_path: str) -
     return stored_table(spark, table, CURRENT)
 
 
-def file_reports(observations_with_source: DataFrame) -> DataFrame:
+def file_reports(observations: DataFrame) -> DataFrame:
     """One report per observation and file: its greatest value (NULL lowest), then footnotes."""
     best = F.max(F.struct("value", "footnotes")).alias("_best")
-    rows = observations_with_source.groupBy(*KEYS, "file_path", "landed_at").agg(best)
-    return rows.select(*KEYS, "file_path", "landed_at", "_best.value", "_best.footnotes")
+    rows = observations.groupBy(*KEYS, "landed_at", "file").agg(best)
+    return rows.select(*KEYS, "landed_at", "file", "_best.value", "_best.footnotes")
 
 
-def value_history(reports: DataFrame) -> DataFrame:
+def value_history(series: DataFrame) -> DataFrame:
     """Runs of successive reports with equal value and footnotes, numbered from 1 per observation.
 
-    Reports are ordered by landing time, then path.  A run is valid from its first
-    report until the first one of the next run; a value that returns starts anew.
+    ``series`` has rows of ``reply_series``.  Reports are ordered by landing time,
+    then path.  A run is valid from its first report until the first one of the next
+    run; a value that returns starts anew.
     """
-    ordered = Window.partitionBy(*KEYS).orderBy("landed_at", "file_path")
+    # The files of a series are numbered in that order, so that observations needn't carry paths.
+    number = F.dense_rank().over(Window.partitionBy("series_id").orderBy("landed_at", "file_path"))
+    files = series.withColumn("file", number).drop("file_path")
+    ordered = Window.partitionBy(*KEYS).orderBy("landed_at", "file")
     content = F.struct("value", "footnotes")
     changed = F.lag(F.lit(1)).over(ordered).isNull() | ~F.lag(content).over(ordered).eqNullSafe(content)
-    runs = reports.withColumn("_new", changed.cast("int")).withColumn("version", F.sum("_new").over(ordered).cast("int"))
-    first = F.min(F.struct("landed_at", "file_path", "value", "footnotes")).alias("_first")
+    runs = file_reports(series_observations(files)).withColumn("_new", changed.cast("int"))
+    runs = runs.withColumn("version", F.sum("_new").over(ordered).cast("int"))
+    first = F.min(F.struct("landed_at", "file", "value", "footnotes")).alias("_first")
     versions = runs.groupBy(*KEYS, "version").agg(first, F.count(F.lit(1)).alias("n_files"))
     following = F.lead("_first.landed_at").over(Window.partitionBy(*KEYS).orderBy("version"))
     return versions.select(
@@ -88,24 +93,28 @@ def value_history(reports: DataFrame) -> DataFrame:
 def merge_history(replies: DataFrame, table: str, checkpoint_path: str) -> DataFrame:
     """Keep every value that an observation has had; see ``value_history``.
 
-    The reports behind the history are kept in a second table.  A batch rewrites the
-    history of the observations that it reports on, and takes over all others.  Late
-    files take their place by landing time, so the order of arrival doesn't matter.
+    The replies behind the history are kept in a second table, one row per file and
+    series.  A batch rewrites the history of the series that it reports on, and takes
+    over all others.  Late files take their place by landing time, so the order of
+    arrival doesn't matter.
     """
     spark = replies.sparkSession
-    reported = f"{table}_reports"
-    schema = f"{CURRENT.replace(', value double, footnotes string', '')}, value double, footnotes string"
+    reported = f"{table}_replies"
 
     def merge(batch: DataFrame) -> None:
-        new = materialize(file_reports(load_observations(batch, keep_source=True)))
-        known = stored_table(spark, reported, schema)
+        new = reply_series(batch)
+        if not latest_version(spark, table):
+            write_new_version(spark, value_history(write_new_version(spark, new, reported)), table)
+            return
+        known = stored_table(spark, reported, new.schema)
         # A file delivered again in a later batch is the same report.
-        reports = write_new_version(spark, known.unionByName(new).dropDuplicates([*KEYS, "file_path"]), reported)
-        touched = new.select(*[F.col(k).alias(f"_{k}") for k in KEYS]).distinct()
-        same = [F.equal_null(F.col(k), F.col(f"_{k}")) for k in KEYS]
+        new = materialize(new.join(known.select("file_path").distinct(), "file_path", "left_anti").select(*known.columns))
+        touched = new.select(F.col("series_id").alias("_id")).distinct()
+        same = F.equal_null("series_id", "_id")
         history = stored_table(spark, table, HISTORY).join(touched, same, "left_anti")
-        renewed = value_history(reports.join(touched, same, "left_semi"))
+        renewed = value_history(known.join(touched, same, "left_semi").unionByName(new))
         write_new_version(spark, history.unionByName(renewed), table)
+        write_new_version(spark, known.unionByName(new), reported)
 
     merge_stream(replies, checkpoint_path, merge)
     return stored_table(spark, table, HISTORY)

@@ -7,6 +7,8 @@ import os
 import shutil
 from datetime import datetime
 
+import pytest
+
 from costindex import queries
 from costindex.sources.sinks import table_versions
 from costindex.sources.tables import RESPONSES
@@ -63,3 +65,26 @@ def test_panels_read_the_stored_years_only(spark, data_root, scratch):
     assert "PartitionFilters: [isnotnull(year" in plan and ">= 1997" in plan and "<= 2021" in plan
     shutil.copy(f"{data_root}/sf0.01/responses.parquet", f"{folder}/responses.parquet")
     assert queries._observations(spark, folder).count() > loaded  # the replies have changed
+
+
+def test_history_is_complete_after_a_stop_between_its_tables(spark, scratch, monkeypatch):
+    from costindex.streaming import merging
+
+    landing, table = f"{scratch}/landing", f"history_{os.path.basename(scratch)}_stop"
+    run = lambda: merge_history(reply_stream(spark, landing), table, f"{scratch}/checkpoint")
+    write = merging.write_new_version
+    for name, day, value, expected in (("a", 1, "1.0", [1.0]), ("b", 2, "2.0", [1.0, 2.0])):
+        land(spark, landing, name, day, value)
+        written = []
+
+        def stops(*args):
+            if written:
+                raise RuntimeError("stopped for the test")
+            written.append(write(*args))
+            return written[0]
+
+        monkeypatch.setattr(merging, "write_new_version", stops)
+        with pytest.raises(Exception, match="stopped for the test"):
+            run()
+        monkeypatch.setattr(merging, "write_new_version", write)
+        assert sorted(r.value for r in run().collect()) == expected
