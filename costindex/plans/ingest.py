@@ -245,15 +245,15 @@ def duplicate_observation_keys(observations_with_source: DataFrame) -> DataFrame
     """(series, year, period) keys reported on more than one row."""
     keys = ["series_id", "year", "period_name"]
     return (
-        observations_with_source.groupBy(*keys)
+        repeated_observations(observations_with_source)
+        .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
-            F.countDistinct("file_path").alias("n_files"),
+            F.sum("_new_file").alias("n_files"),
             F.countDistinct("value").alias("n_values"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
         )
-        .filter(F.col("n_rows") > 1)
     )
 
 

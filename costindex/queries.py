@@ -276,7 +276,7 @@ def invalid_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_observation_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observation keys reported more than once across files."""
-    return ingest.duplicate_observation_keys(_observations(spark, data_dir, keep_source=True))
+    return ingest.duplicate_observation_keys(_sourced_observations(spark, data_dir))
 
 
 def distinct_footnotes(spark: SparkSession, data_dir: str) -> DataFrame:

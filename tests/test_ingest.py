@@ -201,10 +201,10 @@ def shuffles(df):
 
 
 def test_a_series_is_shuffled_once_to_compare_its_files(spark):
-    from costindex.plans.ingest import observations_by_series, reply_series, series_revisions
+    from costindex.plans.ingest import duplicate_observation_keys, observations_by_series, reply_series, series_revisions
 
     observations = observations_by_series(reply_series(responses_df(spark)))
     stored = sorted(map(repr, load_observations(responses_df(spark), keep_source=True).collect()))
     assert sorted(map(repr, observations.collect())) == stored
-    for compare in (series_revisions,):
+    for compare in (series_revisions, duplicate_observation_keys):
         assert shuffles(compare(observations)) == 1
