@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from costindex.plans.ingest import latest_observations, load_observations, merge_latest, reply_series, series_observations
+from costindex.plans.ingest import latest_observations, merge_latest, observations_by_series, reply_series, series_observations
 from costindex.sources.sinks import latest_version, materialize, write_new_version
 
 KEYS = ["series_id", "year", "period_name"]
@@ -47,8 +47,10 @@ def merge_current_values(replies: DataFrame, table: str, checkpoint_path: str) -
     spark = replies.sparkSession
 
     def merge(batch: DataFrame) -> None:
-        updates = latest_observations(load_observations(batch, keep_source=True))
-        write_new_version(spark, merge_latest(stored_table(spark, table, CURRENT), updates), table)
+        updates = latest_observations(observations_by_series(reply_series(batch)))
+        if latest_version(spark, table):
+            updates = merge_latest(stored_table(spark, table, CURRENT), updates)
+        write_new_version(spark, updates, table)
 
     merge_stream(replies, checkpoint_path, merge)
     return stored_table(spark, table, CURRENT)

@@ -206,5 +206,5 @@ def test_a_series_is_shuffled_once_to_compare_its_files(spark):
     observations = observations_by_series(reply_series(responses_df(spark)))
     stored = sorted(map(repr, load_observations(responses_df(spark), keep_source=True).collect()))
     assert sorted(map(repr, observations.collect())) == stored
-    for compare in (series_revisions, duplicate_observation_keys):
+    for compare in (series_revisions, duplicate_observation_keys, latest_observations):
         assert shuffles(compare(observations)) == 1
