@@ -390,7 +390,7 @@ def split_batch_replies(responses: DataFrame) -> DataFrame:
     delivered more than once is landed once.
     """
     stem, start, end = reply_name_parts("file_path")
-    accepted = responses.filter(is_accepted()).dropDuplicates(["file_path"]).select(
+    accepted = distinct_replies(responses).select(
         "file_path", "landed_at", "status", "responseTime", "message", "Results", "raw_text",
         stem.alias("_stem"), start.alias("_start"), end.alias("_end"),
     )

@@ -208,3 +208,9 @@ def test_a_series_is_shuffled_once_to_compare_its_files(spark):
     assert sorted(map(repr, observations.collect())) == stored
     for compare in (series_revisions, duplicate_observation_keys, latest_observations):
         assert shuffles(compare(observations)) == 1
+
+
+def test_replies_landed_once_are_split_without_a_shuffle(spark):
+    from costindex.plans.ingest import split_batch_replies
+
+    assert shuffles(split_batch_replies(responses_df(spark))) == 0
