@@ -59,13 +59,16 @@ def select_price_series(
     )
 
 
-def series_ends(selected_spending: DataFrame, selected_prices: DataFrame) -> DataFrame:
-    """One (begin_year, end_year, end_period) per series id over both selections.
+def series_ends(
+    selected_spending: DataFrame,
+    selected_prices: DataFrame,
+    columns: Sequence[str] = ("begin_year", "end_year", "end_period"),
+) -> DataFrame:
+    """One row of ``columns`` per series id over both selections.
 
     A price row wins over a spending row with the same id; within a catalog
-    the greatest (begin_year, end_year, end_period) wins.
+    the greatest by ``columns``, in their order, wins.
     """
-    columns = ["begin_year", "end_year", "end_period"]
     both = selected_spending.select("series_id", F.lit(0).alias("_priority"), *columns).unionByName(
         selected_prices.select("series_id", F.lit(1).alias("_priority"), *columns)
     )
@@ -75,7 +78,7 @@ def series_ends(selected_spending: DataFrame, selected_prices: DataFrame) -> Dat
 
 def series_bounds(selected_spending: DataFrame, selected_prices: DataFrame) -> DataFrame:
     """One (begin_year, end_year) per series id over both selections; see ``series_ends``."""
-    return series_ends(selected_spending, selected_prices).drop("end_period")
+    return series_ends(selected_spending, selected_prices, ("begin_year", "end_year"))
 
 
 def download_windows(
