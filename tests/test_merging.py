@@ -52,7 +52,7 @@ def test_history_doesnt_depend_on_the_order_of_arrival(spark, scratch):
 
 def test_panels_read_the_stored_years_only(spark, data_root, scratch):
     folder = f"{scratch}/tables"
-    shutil.copytree(f"{data_root}/sf0.001", folder)
+    shutil.copytree(f"{data_root}/sf0.001", folder, copy_function=shutil.copyfile)  # without read-only modes
     before = queries._observations(spark, folder)
     assert "responses.parquet" in "".join(before.inputFiles())
     loaded = queries.load_observations(spark, folder).count()
@@ -63,7 +63,7 @@ def test_panels_read_the_stored_years_only(spark, data_root, scratch):
     plan = annual_observations(stored)._jdf.queryExecution().executedPlan().toString()
     assert "responses.parquet" not in plan
     assert "PartitionFilters: [isnotnull(year" in plan and ">= 1997" in plan and "<= 2021" in plan
-    shutil.copy(f"{data_root}/sf0.01/responses.parquet", f"{folder}/responses.parquet")
+    shutil.copyfile(f"{data_root}/sf0.01/responses.parquet", f"{folder}/responses.parquet")
     assert queries._observations(spark, folder).count() > loaded  # the replies have changed
 
 
