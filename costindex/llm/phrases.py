@@ -1,26 +1,27 @@
 """Phrase collocations, counted in weighted acyclic automata.
 
-Each task reads its share of the texts and collects word sequences that can be
-frequent.  Sorted, they are built one after another into a minimal acyclic
-automaton whose states know how many sequences they lead to; so every sequence has
-a number, and its count stands at that place in a list.  Automata are cut by ranges
-of first words and those of a range are united, adding up the counts.  The parts of
-a candidate phrase are looked up by composing an automaton of the parts asked for
-with the one that counts their range.
+Spark adds up the occurrences of word sequences by a 64-bit hash, one length after
+another, so that only sequences made of frequent ones are counted.  The frequent
+sequences are spelled and dealt out by ranges of first words.  Sorted, those of a
+range are built one after another into a minimal acyclic automaton whose states
+know how many sequences they lead to; so every sequence has a number, and its count
+stands at that place in a list.  The parts of a candidate phrase are looked up by
+composing an automaton of the parts asked for with the one that counts their range.
 """
 
 from __future__ import annotations
 
 import pickle
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 from heapq import merge as merge_sorted
 from itertools import groupby, islice
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costindex.llm.rows import row_columns, sum_arrays
@@ -31,14 +32,21 @@ from costindex.sources.sinks import materialize
 LONGEST = 4
 #: Bits that mark the frequent sequences of one length.  They are shared by hash, so a rare one may pass, but no frequent one is lost.
 MARKS = 1 << 25
-#: Different sequences, and different hashes, that a task collects before it hands them on.
-COLLECTED, HASHES = 250_000, 300_000
+#: Different hashes that a task collects before it hands them on.
+HASHES = 300_000
+#: A task spells one of so many shares of its sequences at first.
+SHARES = 16
+#: Sequences of one length that a task remembers having spelled; beyond that it may spell some again.
+SEEN = 1_000_000
+#: Sequences in the automaton of a range, on average at most.
+IN_RANGE = 50_000
 
 #: Bytes that separate words are 0, those that end a piece of text are 2.
 _KINDS = np.ones(256, dtype=np.uint8)
 _KINDS[[ord(" "), ord("\t")]] = 0
 _KINDS[[*b".,;:!?\n\x0b\x0c\r"]] = 2
-_LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
+_LOWER_CODES = np.arange(256, dtype=np.uint8)
+_LOWER_CODES[65:91] += 32
 
 
 class CountAutomaton:
@@ -184,8 +192,20 @@ def _added_up(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, n
     return keys, np.bincount(place, np.concatenate([np.zeros(0), *(n for _, n in found)]), len(keys)).astype(np.int64)
 
 
-def frequent_marks(texts: DataFrame, at_least: int, shorter: Sequence[np.ndarray] = ()) -> np.ndarray:
-    """Marks of all sequences that occur ``at_least`` times and are one word longer than the last of ``shorter``.
+def marks_of(sequences: DataFrame) -> np.ndarray:
+    """Marks of the sequences with the given hashes."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = np.zeros(MARKS, dtype=bool)
+        for batch in batches:
+            marks[(batch.column(0).to_numpy().view(np.uint64) % np.uint64(MARKS)).astype(np.int64)] = True
+        yield pa.RecordBatch.from_arrays([pa.array([np.packbits(marks, bitorder="little").tobytes()], pa.binary())], names=["marks"])
+
+    return sum_arrays(sequences.select("hash").mapInArrow(mark, "marks binary"), "uint8", MARKS // 8, np.bitwise_or)
+
+
+def frequent_sequences(texts: DataFrame, at_least: int, shorter: Sequence[np.ndarray] = ()) -> tuple[DataFrame, np.ndarray]:
+    """(hash, n) of all sequences that occur ``at_least`` times and are one word longer than the last of ``shorter``, and their marks.
 
     Occurrences are counted by hash in Spark, after each task has added up its own.
     """
@@ -206,110 +226,90 @@ def frequent_marks(texts: DataFrame, at_least: int, shorter: Sequence[np.ndarray
                     yield added()
         yield added()
 
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = np.zeros(MARKS, dtype=bool)
-        for batch in batches:
-            marks[(batch.column(0).to_numpy().view(np.uint64) % np.uint64(MARKS)).astype(np.int64)] = True
-        yield pa.RecordBatch.from_arrays([pa.array([np.packbits(marks, bitorder="little").tobytes()], pa.binary())], names=["marks"])
-
     counts = texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    frequent = materialize(counts.where(F.col("n") >= at_least).select("hash"))
-    return sum_arrays(frequent.mapInArrow(mark, "marks binary"), "uint8", MARKS // 8, np.bitwise_or)
-
+    frequent = materialize(counts.where(F.col("n") >= at_least))
+    return frequent, marks_of(frequent)
 
-def _range(word: str, ranges: int) -> int:
-    return crc32(word.encode()) % ranges
 
+def _spelled(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, at: np.ndarray, length: int) -> pa.Array:
+    """The sequences of ``length`` words that start at the words ``at``: in lower case, with a blank between words."""
+    words = at[:, None] + np.arange(length)
+    sizes = stops[words] - starts[words]
+    sizes[:, :-1] += 1  # the byte after a word becomes the blank
+    ends = np.cumsum(sizes.ravel())
+    places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[words].ravel() - ends + sizes.ravel(), sizes.ravel())
+    text = _LOWER_CODES[data[places]]
+    text[ends.reshape(words.shape)[:, :-1].ravel() - 1] = ord(" ")
+    offsets = np.r_[0, ends[length - 1 :: length]].astype(np.int32)
+    return pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(text))
 
-def _automata(entries: dict[tuple[str, ...], int], ranges: int) -> Iterator[tuple[int, bytes]]:
-    """One automaton for every range of first words that occurs."""
-    first = lambda entry: (_range(entry[0][0], ranges), entry[0])
-    for number, own in groupby(sorted(entries.items(), key=first), key=lambda entry: first(entry)[0]):
-        yield number, CountAutomaton.build(own).dumps()
 
+def _spellings(texts: DataFrame, marks: Sequence[np.ndarray], missing: np.ndarray | None = None) -> DataFrame:
+    """(hash, lang, phrase) of marked sequences, each about once a task; stored.
 
-def shard_automata(texts: DataFrame, at_least: int, ranges: int) -> DataFrame:
-    """(lang, range, part, words, automaton) of every task; stored.
-
-    Only sequences that occur ``at_least`` times in all tasks together are collected,
-    but for a few rarer ones that share a mark.  ``words`` counts all words.
+    A task spells one share of what it has, as most sequences occur in many tasks.
+    With ``missing``, the marks of those left over, it spells all that it has of them.
     """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share = np.uint64(TaskContext.get().partitionId() % SHARES)
+        seen = [np.zeros(0, np.uint64)] * LONGEST
+        for batch in batches:
+            for first, data, rows, starts, stops, follows, words in _slices(batch):
+                for k, (at, keys) in enumerate(_sequences(words, follows, marks)):
+                    own = keys % np.uint64(SHARES) == share if missing is None else _marked(missing, keys)
+                    keys, chosen = np.unique(keys[own], return_index=True)
+                    new = ~np.isin(keys, seen[k], assume_unique=True)
+                    keys, at = keys[new], at[own][chosen[new]]
+                    seen[k] = np.concatenate([seen[k], keys]) if len(seen[k]) < SEEN else keys
+                    langs = batch.column(2).take(pa.array(first + rows[at]))
+                    phrases = _spelled(data, starts, stops, at, k + 1)
+                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), langs, phrases], names=["hash", "lang", "phrase"])
+
+    return materialize(texts.mapInArrow(run, "hash long, lang string, phrase string").distinct())
+
+
+def counted_sequences(texts: DataFrame, at_least: int) -> DataFrame:
+    """(lang, phrase, n) of all sequences that occur ``at_least`` times; stored."""
     marks: list[np.ndarray] = []
+    counts: list[DataFrame] = []
     for _ in range(LONGEST):
-        marks.append(frequent_marks(texts, at_least, marks))
-    names = ["lang", "range", "part", "words", "automaton"]
-    kinds = [pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
-
-    def collect(batch: pa.RecordBatch, known: dict[int, tuple], spelled: dict[str, str], counted: list, totals: dict[str, int]) -> None:
-        names = batch.column(2).to_pylist()
-        for first, data, rows, starts, stops, follows, words in _slices(batch):
-            for row, count in zip(*np.unique(rows, return_counts=True)):
-                totals[names[first + row]] = totals.get(names[first + row], 0) + int(count)
-            for length, (at, keys) in enumerate(_sequences(words, follows, marks), 1):
-                found, chosen, counts = np.unique(keys, return_index=True, return_counts=True)
-                counted.append((found, counts))
-                for key, start in zip(found.tolist(), at[chosen].tolist()):
-                    if key not in known:  # its text is read once
-                        places = zip(starts[start : start + length], stops[start : start + length])
-                        own = (data[i:j].tobytes().translate(_LOWER).decode() for i, j in places)
-                        known[key] = names[first + rows[start]], tuple(spelled.setdefault(w, w) for w in own)
+        frequent, found = frequent_sequences(texts, at_least, marks)
+        counts.append(frequent)
+        marks.append(found)
+    counted = reduce(DataFrame.union, counts)
+    spelled = _spellings(texts, marks)
+    missing = materialize(counted.join(spelled, "hash", "left_anti").select("hash"))
+    if not missing.isEmpty():
+        spelled = spelled.union(_spellings(texts, marks, marks_of(missing))).distinct()
+    return materialize(spelled.join(counted, "hash").select("lang", "phrase", "n"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[int, tuple] = {}
-        spelled: dict[str, str] = {}  # each word is held once
-        counted: list[tuple[np.ndarray, np.ndarray]] = []
-        totals: dict[str, int] = {}
-        part = 0
-
-        def automata() -> pa.RecordBatch:
-            keys, counts = _added_up(counted)
-            found: dict[str, dict] = {}
-            for key, count in zip(keys.tolist(), counts.tolist()):
-                lang, sequence = known[key]
-                found.setdefault(lang, {})[sequence] = count
-            out = [(lang, -1, part, count, None) for lang, count in totals.items()]
-            out += [(lang, k, part, 0, data) for lang, own in found.items() for k, data in _automata(own, ranges)]
-            known.clear(), spelled.clear(), counted.clear(), totals.clear()
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*out)) or [()] * 5, kinds)], names=names)
 
+def word_totals(texts: DataFrame) -> DataFrame:
+    """(lang, n): the number of all words of each language."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            part = int(batch.column(3)[0].as_py()) if len(batch) else part
-            # A part of a batch at a time, so that little is held at once.
-            for start in range(0, len(batch), 1000):
-                collect(batch.slice(start, 1000), known, spelled, counted, totals)
-                if len(known) > COLLECTED:
-                    yield automata()
-                else:
-                    counted[:] = [_added_up(counted)]
-        yield automata()
+            for first, _, rows, *_ in _slices(batch):
+                own = batch.column(2).take(pa.array(first + rows)).value_counts()
+                yield pa.RecordBatch.from_arrays([own.field("values"), own.field("counts")], names=["lang", "n"])
 
-    numbered = texts.withColumn("part", F.spark_partition_id().cast("long"))
-    return materialize(numbered.mapInArrow(run, "lang string, range int, part long, words long, automaton binary"))
+    return texts.mapInArrow(run, "lang string, n long").groupBy("lang").agg(F.sum("n").alias("n"))
 
 
-def united_automata(shards: DataFrame, at_least: int) -> DataFrame:
-    """(lang, range, automaton): all shards of a range in one, without rare sequences; stored.
+def range_automata(counted: DataFrame, ranges: int) -> DataFrame:
+    """(lang, range, automaton): the counted sequences of every range of first words; stored."""
 
-    Shards are united in a tree, a bounded number at a time.
-    """
-    schema = "lang string, range int, part long, automaton binary"
+    def build(rows: pd.DataFrame) -> pd.DataFrame:
+        entries = sorted(zip(map(tuple, rows["phrase"].str.split(" ")), rows["n"].tolist()))
+        return rows[["lang", "range"]].iloc[:1].assign(automaton=[CountAutomaton.build(entries).dumps()])
 
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        united = unite([CountAutomaton.loads(data) for data in rows["automaton"]])
-        return rows[["lang", "range", "part"]].iloc[:1].assign(automaton=[united.dumps()])
+    placed = counted.withColumn("range", _range(F.substring_index("phrase", " ", 1), ranges))
+    return materialize(placed.groupBy("lang", "range").applyInPandas(build, "lang string, range int, automaton binary"))
 
-    def prune(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            kept = [CountAutomaton.build(e for e in CountAutomaton.loads(data).entries() if e[1] >= at_least) for data in batch["automaton"]]
-            yield batch[["lang", "range"]].assign(automaton=[a.dumps() for a in kept])
 
-    found = shards.where("range >= 0").select("lang", "range", "part", "automaton")
-    parts = (shards.agg(F.max("part")).first()[0] or 0) + 1
-    while True:
-        parts = -(-parts // 64)
-        found = found.withColumn("part", F.pmod("part", F.lit(parts))).groupBy("lang", "range", "part").applyInPandas(run, schema)
-        if parts == 1:
-            return materialize(found.mapInPandas(prune, "lang string, range int, automaton binary"))
+def _range(word: Column, ranges: int) -> Column:
+    return (F.crc32(F.encode(word, "UTF-8")) % ranges).cast("int")
 
 
 def _candidates(automata: DataFrame) -> DataFrame:
@@ -338,7 +338,7 @@ def part_counts(automata: DataFrame, parts: DataFrame, ranges: int) -> DataFrame
                 found = [(lang, " ".join(s), n) for s, n in CountAutomaton.loads(data).compose(CountAutomaton.loads(asked))]
                 yield pd.DataFrame(found, columns=["lang", "part", "n"])
 
-    placed = parts.distinct().withColumn("range", (F.crc32(F.encode(F.col("words")[0], "UTF-8")) % ranges).cast("int"))
+    placed = parts.distinct().withColumn("range", _range(F.col("words")[0], ranges))
     asked = placed.groupBy("lang", "range").applyInPandas(ask, "lang string, range int, asked binary")
     return automata.join(asked, ["lang", "range"]).select("lang", "automaton", "asked").mapInPandas(
         answer, "lang string, part string, n long"
@@ -358,11 +358,11 @@ def collocations(
     left out.  Null texts count as empty, a null language as ``und``; repeated rows
     count again, and an empty table gives no phrases.
     """
-    ranges = default_parallelism(docs.sparkSession)
     lang = F.coalesce("lang", F.lit("und"))
     texts = row_columns(docs, lang="string", **{text: "string"}).select(F.xxhash64(lang).alias("key"), text, lang.alias("lang"))
-    shards = shard_automata(texts, at_least, ranges)
-    automata = united_automata(shards, at_least)
+    counted = counted_sequences(texts, at_least)
+    ranges = max(default_parallelism(docs.sparkSession), counted.count() // IN_RANGE)
+    automata = range_automata(counted, ranges)
     found = _candidates(automata)
     size = F.size("words")
     cuts = found.select("lang", "words", "a", F.explode(F.sequence(F.lit(1), size - 1)).alias("cut")).select(
@@ -405,8 +405,7 @@ def collocations(
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
         .where(F.col("rank") <= most)
     )
-    totals = shards.where("range < 0").groupBy("lang").agg(F.sum("words").alias("n"))
-    return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return best.join(word_totals(texts), "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from costindex.llm.exact_dedup import drop_exact_duplicates
 from costindex.llm.hard_negatives import hard_negatives
 from costindex.llm.mixing import mix_sources, mixed_documents
 from costindex.llm.neighbours import nearest
-from costindex.llm.phrases import CountAutomaton, collocations, unite
+from costindex.llm.phrases import CountAutomaton, collocations, counted_sequences, range_automata, unite
 from costindex.llm.quality import drop_low_quality
 from costindex.llm.similar import drop_similar, similar_documents
 from costindex.llm.toxicity import fresh_network, score_toxicity
@@ -137,6 +137,18 @@ def test_phrases_match_brute_force(spark):
     assert sorted(found) == sorted(wanted) and found
 
 
+def test_sequences_of_many_tasks_are_built_into_an_automaton_once(spark):
+    # "a b c" is everywhere; "x y" lies in a single task, which spells it though it isn't in its share.
+    rows = [(k, "A  b\tc", "en") for k in range(40)] + [(40, "x y. " * 5, "en")]
+    texts = spark.createDataFrame(rows, "key long, text string, lang string").repartitionByRange(41, "key")
+    texts = texts.withColumn("key", F.lit(7).cast("long"))
+    counted = counted_sequences(texts, at_least=5)
+    wanted = dict.fromkeys(["a", "b", "c", "a b", "b c", "a b c"], 40) | dict.fromkeys(["x", "y", "x y"], 5)
+    assert sorted((r.phrase, r.n) for r in counted.collect()) == sorted(wanted.items())
+    built = [e for r in range_automata(counted, 3).collect() for e in CountAutomaton.loads(r.automaton).entries()]
+    assert sorted((" ".join(s), n) for s, n in built) == sorted(wanted.items())
+
+
 def test_network_gradients_match_differences():
     random, net = np.random.default_rng(0), fresh_network()
     net.weights = {k: v.astype(float) for k, v in net.weights.items()}
