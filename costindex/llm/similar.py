@@ -9,7 +9,7 @@ verified only if it also shares a prefix shingle under two further orders.
 Large groups of similar documents never produce all their pairs.  Documents
 with equal sets are one node.  Similar sets mostly have the same first shingle
 under a further order, so every node is first compared with one hub among the nodes
-that share such a shingle with it.  That joins most of a group into one component;
+that share such a shingle, or one of its prefix, with it.  That joins most of a group into one component;
 after that only pairs from different components are left to compare, so no link
 between them is lost.
 """
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costindex.llm.components import components
@@ -138,45 +138,53 @@ def _alike(percent: int) -> Column:
     return near & ((100 + percent) * apart <= (100 - percent) * (sizes[0] + sizes[1]))
 
 
-def _candidates(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that also share a prefix shingle under both further orders."""
-    x, y = nodes.alias("x"), nodes.alias("y")
-    found = pairs.distinct().join(x, F.col("a") == F.col("x.node")).join(y, F.col("b") == F.col("y.node"))
+def _ends(pairs: DataFrame) -> DataFrame:
+    """The distinct nodes of pairs (a, b); stored."""
+    return materialize(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
+
+
+def _candidates(pairs: DataFrame, marks: DataFrame) -> DataFrame:
+    """The stored pairs (a, b) that also share a prefix shingle under both further orders."""
+    prefixes = rows_in(marks.select("node", "second", "third"), _ends(pairs), "node").dropDuplicates(["node"])
+    x, y = prefixes.alias("x"), prefixes.alias("y")
+    found = pairs.join(x, F.col("a") == F.col("x.node")).join(y, F.col("b") == F.col("y.node"))
     meet = F.arrays_overlap("x.second", "y.second") & F.arrays_overlap("x.third", "y.third")
-    return materialize(found.where(_alike(percent) & meet).select("a", "b"))
+    return materialize(found.where(meet).select("a", "b"))
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int, text: str) -> DataFrame:
     """The stored pairs (a, b) whose sets are similar enough, from the texts themselves.
 
     Texts are found again by a hash of their own, which any scan repeats; a
-    colliding text has another node and so joins no pair.
+    colliding text has another node and so joins no pair.  Pairs meet their texts,
+    which take less room than the sets made of them.
     """
-    wanted = materialize(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node"))
-    keys = materialize(rows_in(nodes, wanted, "node").select("text_key").distinct())
+    keys = materialize(rows_in(nodes.select("node", "text_key"), _ends(pairs), "node"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, found in _sets(batch.column(0), width):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([_identity(found)]), pa.array([found.view(np.int64)], pa.list_(pa.int64()))],
-                    names=["node", "found"],
-                )
-
-    texts = row_columns(docs, **{text: "string"}).select(F.xxhash64(text).alias("text_key"), text)
-    texts = rows_in(texts, keys, "text_key").groupBy("text_key").agg(F.first(text).alias(text))
-    sets = materialize(texts.select(text).mapInArrow(run, "node long, found array<long>").dropDuplicates(["node"]))
-    side = lambda x: sets.select(F.col("node").alias(x), F.col("found").alias(f"found_{x}"))
-    both = F.size(F.array_intersect("found_a", "found_b"))
-    union = F.size("found_a") + F.size("found_b") - both
-    return materialize(
-        pairs.join(side("a"), "a").join(side("b"), "b").where(100 * both >= percent * union).select("a", "b")
-    )
-
-
-def _hub_pairs(nodes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of a node and the hub of each of its first shingles."""
-    keys = nodes.select("node", F.explode("firsts").alias("key"))
+            for start in range(0, len(batch), 64):  # few sets are held at once
+                part = batch.slice(start, 64)
+                ends = [part.column(k).to_pylist() for k in (0, 1)]
+                sets = [{row: found for row, found in _sets(part.column(k + 2), width) if _identity(found) == ends[k][row]} for k in (0, 1)]
+                alike = []
+                for row in sets[0].keys() & sets[1].keys():
+                    x, y = sets[0][row], sets[1][row]
+                    both = len(np.intersect1d(x, y, assume_unique=True))
+                    if 100 * both >= percent * (len(x) + len(y) - both):
+                        alike.append(row)
+                yield part.select(["a", "b"]).take(pa.array(alike, pa.int64()))
+
+    texts = row_columns(docs, **{text: "string"}).select(F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
+    texts = rows_in(texts, materialize(keys.select("text_key").distinct()), "text_key").groupBy("text_key").agg(F.first("text").alias("text"))
+    key = lambda end: keys.select(F.col("node").alias(end), F.col("text_key").alias(f"key_{end}"))
+    side = lambda end: texts.select(F.col("text_key").alias(f"key_{end}"), F.col("text").alias(f"text_{end}"))
+    both = pairs.join(key("a"), "a").join(key("b"), "b").join(side("a"), "key_a").join(side("b"), "key_b")
+    return materialize(both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"))
+
+
+def _hub_pairs(keys: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a node and the hub of each of its shingles (node, key)."""
     hubs = keys.groupBy("key").agg(F.min(F.struct(F.xxhash64("node", "key"), "node")).alias("_hub"))
     return (
         keys.join(hubs, "key")
@@ -187,22 +195,30 @@ def _hub_pairs(nodes: DataFrame) -> DataFrame:
 
 def _similar_nodes(marks: DataFrame, docs: DataFrame, width: int, percent: int, text: str) -> DataFrame:
     """Links (a, b) that join every two similar nodes, directly or through others."""
+    # Most prefix shingles belong to one node only; a single shuffle finds and drops them.
+    same = Window.partitionBy("token")
     postings = marks.where("n_shingles > 0").select(F.explode("prefix").alias("token"), "node")
-    shared = postings.groupBy("token").agg(F.min("node").alias("_a"), F.max("node").alias("_b")).where("_a <> _b")
-    postings = materialize(rows_in(postings, materialize(shared.select("token")), "token").distinct())
+    shared = postings.withColumns({"_a": F.min("node").over(same), "_b": F.max("node").over(same)}).where("_a <> _b")
+    postings = materialize(shared.select("token", "node").distinct())
     nodes = materialize(
         rows_in(marks, materialize(postings.select("node").distinct()), "node")
         .groupBy("node")
-        .agg(*(F.first(c).alias(c) for c in ("text_key", "n_shingles", "second", "third", "sketch", "firsts")))
+        .agg(*(F.first(c).alias(c) for c in ("text_key", "n_shingles", "sketch", "firsts")))
     )
-    links = _verified(_candidates(_hub_pairs(nodes), nodes, percent), nodes, docs, width, percent, text)
+    light = nodes.select("node", "n_shingles", "sketch")
+    # Prefix shingles lead to more hubs, so that few members of a large group are left over.
+    keys = nodes.select("node", F.explode("firsts").alias("key")).union(postings.select("node", "token"))
+    x, y = light.alias("x"), light.alias("y")
+    near = _hub_pairs(keys).distinct().join(x, F.col("a") == F.col("x.node")).join(y, F.col("b") == F.col("y.node"))
+    near = materialize(near.where(_alike(percent)).select("a", "b"))
+    links = _verified(_candidates(near, marks), nodes, docs, width, percent, text)
 
     # What is left: pairs of different components that share a prefix shingle.
     parts = postings.join(components(links), "node", "left").withColumn("part", F.coalesce("component", "node"))
     parts = materialize(parts.select("token", "node", "part"))
     mixed = parts.groupBy("token").agg(F.min("part").alias("_a"), F.max("part").alias("_b")).where("_a <> _b")
     left = rows_in(parts, materialize(mixed.select("token")), "token")
-    left = left.join(nodes.select("node", "n_shingles", "sketch"), "node")
+    left = left.join(light, "node")
     x, y = left.alias("x"), left.alias("y")
     rest = x.join(
         y,
@@ -211,7 +227,7 @@ def _similar_nodes(marks: DataFrame, docs: DataFrame, width: int, percent: int,
         & (F.col("x.part") != F.col("y.part"))
         & _alike(percent),
     ).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-    return links.union(_verified(_candidates(rest, nodes, percent), nodes, docs, width, percent, text))
+    return links.union(_verified(_candidates(materialize(rest.distinct()), marks), nodes, docs, width, percent, text))
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text") -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from costindex.llm import similar
 from costindex.llm.exact_dedup import drop_exact_duplicates
 from costindex.llm.hard_negatives import hard_negatives
 from costindex.llm.mixing import mix_sources, mixed_documents
@@ -61,6 +62,32 @@ def test_links_reach_through_a_chain(spark):
     assert len({r.component_id for r in similar_documents(table(spark, texts), percent=90).collect()}) == 6
 
 
+def test_large_groups_of_near_copies_leave_few_pairs(spark, monkeypatch):
+    # Copies of one text with one to three words replaced: many are similar to some of the others only.
+    random = np.random.default_rng(11)
+    texts = []
+    for k in range(400):
+        words = [f"w{i}" for i in range(150)]
+        for place in random.integers(0, 150, 1 + k % 3):
+            words[place] = f"x{k}"
+        texts.append(" ".join(words))
+    compared, candidates = [], similar._candidates
+    monkeypatch.setattr(similar, "_candidates", lambda pairs, *rest: compared.append(pairs.count()) or candidates(pairs, *rest))
+    found = similar_documents(table(spark, texts), width=4, percent=85).collect()
+    sets = [{tuple(w[i : i + 4]) for i in range(147)} for w in map(str.split, texts)]
+    least = list(range(400))
+    links = [(a, b) for a in range(400) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    for _ in range(400):
+        before = list(least)
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+        if before == least:
+            break
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(least))
+    # Hubs join most of the group before pairs are compared.
+    assert compared[-1] < len(links) / 5
+
+
 def test_mix_tilts_documents_by_size(spark):
     rows = [(k, "word " * (1 + k % 40), "ab"[k % 5 == 0]) for k in range(2000)]
     mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
