@@ -11,7 +11,8 @@ with equal sets are one node.  Similar sets mostly have the same first shingle
 under a further order, so every node is first compared with one hub among the nodes
 that share such a shingle, or one of its prefix, with it.  That joins most of a group into one component;
 after that only pairs from different components are left to compare, so no link
-between them is lost.
+between them is lost.  A hub has met all nodes of its shingle by then, so a
+shingle of two nodes leaves nothing to compare.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ COUNTERS = 1 << 20
 SKETCH_WORDS = 12
 #: Hubs that every node is compared with first.
 HUBS = 24
+#: Smallest shared shingles of a node by which a pair is made once.  A pair that has
+#: none of them in common is made at each shingle that it shares.
+LEAST = 12
 _FACTORS = np.random.default_rng(23).integers(1 << 62, 1 << 63, HUBS, dtype=np.uint64) | np.uint64(1)
 _SALTS = (np.uint64(0x9AE16A3B2F90404F), np.uint64(0xC949C7DEDC4FD53B))
 
@@ -183,14 +187,14 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, p
     return materialize(both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"))
 
 
+def _pair(one: str, other: str) -> tuple[Column, Column]:
+    return F.least(one, other).alias("a"), F.greatest(one, other).alias("b")
+
+
 def _hub_pairs(keys: DataFrame) -> DataFrame:
     """Pairs (a, b) of a node and the hub of each of its shingles (node, key)."""
     hubs = keys.groupBy("key").agg(F.min(F.struct(F.xxhash64("node", "key"), "node")).alias("_hub"))
-    return (
-        keys.join(hubs, "key")
-        .where("node <> _hub.node")
-        .select(F.least("node", "_hub.node").alias("a"), F.greatest("node", "_hub.node").alias("b"))
-    )
+    return keys.join(hubs, "key").where("node <> _hub.node").select(*_pair("node", "_hub.node"))
 
 
 def _similar_nodes(marks: DataFrame, docs: DataFrame, width: int, percent: int, text: str) -> DataFrame:
@@ -199,7 +203,8 @@ def _similar_nodes(marks: DataFrame, docs: DataFrame, width: int, percent: int,
     same = Window.partitionBy("token")
     postings = marks.where("n_shingles > 0").select(F.explode("prefix").alias("token"), "node")
     shared = postings.withColumns({"_a": F.min("node").over(same), "_b": F.max("node").over(same)}).where("_a <> _b")
-    postings = materialize(shared.select("token", "node").distinct())
+    hub = F.min_by("node", F.xxhash64("node", "token")).over(same)
+    postings = materialize(shared.select("token", "node").distinct().withColumn("hub", hub))
     nodes = materialize(
         rows_in(marks, materialize(postings.select("node").distinct()), "node")
         .groupBy("node")
@@ -207,27 +212,34 @@ def _similar_nodes(marks: DataFrame, docs: DataFrame, width: int, percent: int,
     )
     light = nodes.select("node", "n_shingles", "sketch")
     # Prefix shingles lead to more hubs, so that few members of a large group are left over.
-    keys = nodes.select("node", F.explode("firsts").alias("key")).union(postings.select("node", "token"))
+    postings = postings.where("node <> hub")
+    hubs = _hub_pairs(nodes.select("node", F.explode("firsts").alias("key"))).union(postings.select(*_pair("node", "hub")))
     x, y = light.alias("x"), light.alias("y")
-    near = _hub_pairs(keys).distinct().join(x, F.col("a") == F.col("x.node")).join(y, F.col("b") == F.col("y.node"))
+    near = hubs.distinct().join(x, F.col("a") == F.col("x.node")).join(y, F.col("b") == F.col("y.node"))
     near = materialize(near.where(_alike(percent)).select("a", "b"))
     links = _verified(_candidates(near, marks), nodes, docs, width, percent, text)
 
-    # What is left: pairs of different components that share a prefix shingle.
+    # What is left: pairs of different components that share a prefix shingle and have no hub of it.
     parts = postings.join(components(links), "node", "left").withColumn("part", F.coalesce("component", "node"))
     parts = materialize(parts.select("token", "node", "part"))
     mixed = parts.groupBy("token").agg(F.min("part").alias("_a"), F.max("part").alias("_b")).where("_a <> _b")
     left = rows_in(parts, materialize(mixed.select("token")), "token")
-    left = left.join(light, "node")
+    left = left.groupBy("node", "part").agg(F.sort_array(F.collect_list("token")).alias("tokens")).join(light, "node")
+    left = left.withColumn("least", F.slice("tokens", 1, LEAST)).select("*", F.explode("tokens").alias("token")).drop("tokens")
     x, y = left.alias("x"), left.alias("y")
+    # Near copies share many shingles; their pair is made at the smallest of them only.
+    smallest = F.array_min(F.array_intersect("x.least", "y.least"))
     rest = x.join(
         y,
         (F.col("x.token") == F.col("y.token"))
         & (F.col("x.node") < F.col("y.node"))
         & (F.col("x.part") != F.col("y.part"))
-        & _alike(percent),
+        & _alike(percent)
+        & (F.col("x.token") == F.coalesce(smallest, "x.token")),
     ).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-    return links.union(_verified(_candidates(materialize(rest.distinct()), marks), nodes, docs, width, percent, text))
+    rest = rest.withColumn("met", F.lit(False)).union(near.withColumn("met", F.lit(True)))
+    rest = materialize(rest.groupBy("a", "b").agg(F.max("met").alias("met")).where("not met").select("a", "b"))
+    return links.union(_verified(_candidates(rest, marks), nodes, docs, width, percent, text))
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
