@@ -17,6 +17,7 @@ from costindex.llm.mixing import mix_sources, mixed_documents
 from costindex.llm.neighbours import nearest
 from costindex.llm.phrases import CountAutomaton, collocations, counted_sequences, range_automata, unite
 from costindex.llm.quality import drop_low_quality
+from costindex.llm.rows import rows_in
 from costindex.llm.similar import drop_similar, similar_documents
 from costindex.llm.toxicity import fresh_network, score_toxicity
 from costindex.sources.sinks import materialize
@@ -99,6 +100,11 @@ def test_no_pair_is_compared_twice(spark, monkeypatch):
     assert pairs and len(pairs) == len(set(pairs))
 
 
+def test_long_key_lists_are_not_broadcast(spark):
+    hinted = lambda n: "broadcast" in rows_in(spark.range(9), spark.range(n), "id")._jdf.queryExecution().logical().toString()
+    assert hinted(1000) and not hinted(500_000)
+
+
 def test_mix_tilts_documents_by_size(spark):
     rows = [(k, "word " * (1 + k % 40), "ab"[k % 5 == 0]) for k in range(2000)]
     mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
