@@ -90,12 +90,12 @@ def test_large_groups_of_near_copies_leave_few_pairs(spark, monkeypatch):
 
 
 def test_no_pair_is_compared_twice(spark, monkeypatch):
-    # Texts of one group share 100 of about 120 shingles: enough to compare them, too few to link them.
-    texts = [" ".join([f"g{k % 8}w{i}" for i in range(103)] + [f"t{k}w{i}" for i in range(12)]) for k in range(40)]
+    # Texts of one group share 910 of 1092 shingles: enough to compare them, too few to link them.
+    texts = [" ".join([f"g{k % 4}w{i}" for i in range(913)] + [f"t{k}w{i}" for i in range(91)]) for k in range(20)]
     compared, candidates = [], similar._candidates
     monkeypatch.setattr(similar, "_candidates", lambda pairs, *rest: compared.append(pairs.collect()) or candidates(pairs, *rest))
     found = similar_documents(table(spark, texts), width=4, percent=85).collect()
-    assert sorted(r.component_id for r in found) == list(range(40))
+    assert sorted(r.component_id for r in found) == list(range(20))
     pairs = [(r.a, r.b) for part in compared for r in part]
     assert pairs and len(pairs) == len(set(pairs))
 
