@@ -2,9 +2,15 @@
 
 A document is the set of its word shingles.  Under any fixed order of all
 shingles, two sets of Jaccard similarity t or more share a shingle within the
-first ``n - ceil(t * n) + 1`` of each.  The join uses three such orders.  The
-first puts rare shingles in front and is used to fetch candidates; a pair is
-verified only if it also shares a prefix shingle under two further orders.
+first ``n - ceil(t * n) + 1`` of each.  The join uses an order that puts rare
+shingles in front.  A pair is verified only if parity sketches allow it to be
+similar: a short one, then one that grows with the set, since many shingles fill
+a short one up.
+
+Each shingle more in the prefix is one more that two similar sets share there.
+The prefixes are longer by a few, so a set that shares fewer with all others
+together is similar to none and is left out early.  In a large corpus most sets
+share a shingle or two by chance.
 
 Large groups of similar documents never produce all their pairs.  Documents
 with equal sets are one node.  Similar sets mostly have the same first shingle
@@ -34,13 +40,17 @@ COUNTERS = 1 << 20
 #: Bits of a set's parity sketch.  Two sets differ in at least as many shingles
 #: as their sketches differ in bits.
 SKETCH_WORDS = 12
+#: Least size of the sketch that grows with its set, to a bit or two for every two shingles.
+WIDE_WORDS = 16
+#: Shingles that similar sets share in their prefixes, unless they have fewer in common.
+SHARED = 6
 #: Hubs that every node is compared with first.
 HUBS = 24
 #: Smallest shared shingles of a node by which a pair is made once.  A pair that has
 #: none of them in common is made at each shingle that it shares.
 LEAST = 12
 _FACTORS = np.random.default_rng(23).integers(1 << 62, 1 << 63, HUBS, dtype=np.uint64) | np.uint64(1)
-_SALTS = (np.uint64(0x9AE16A3B2F90404F), np.uint64(0xC949C7DEDC4FD53B))
+_SALT = np.uint64(0x9AE16A3B2F90404F)
 
 
 def _sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -60,12 +70,18 @@ def _prefix_size(n: int, percent: int) -> int:
 
 def _identity(found: np.ndarray) -> int:
     """A 63-bit name of a set; equal sets have equal names."""
-    return int(mix(np.array([mix(found ^ _SALTS[0]).sum() + np.uint64(len(found))]))[0] >> np.uint64(1))
+    return int(mix(np.array([mix(found ^ _SALT).sum() + np.uint64(len(found))]))[0] >> np.uint64(1))
+
+
+def _sketch(hashes: np.ndarray, words: int) -> np.ndarray:
+    """``64 * words`` bits: whether an odd number of the hashes falls on each."""
+    odd = np.bincount((hashes % np.uint64(64 * words)).astype(np.int64), minlength=64 * words) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def _short(found: np.ndarray) -> np.ndarray:
-    """32 bits of each shingle: enough to rule out that two prefixes meet."""
-    return (found >> np.uint64(32)).astype(np.uint32).view(np.int32)
+def _wide_words(n: int) -> int:
+    """Words of the growing sketch of ``n`` shingles, a power of two."""
+    return max(WIDE_WORDS, 1 << (n // 64).bit_length())
 
 
 def _first(found: np.ndarray, keys: np.ndarray, size: int) -> np.ndarray:
@@ -88,7 +104,7 @@ def shingle_frequencies(docs: DataFrame, width: int, text: str = "text") -> np.n
 
 
 def _marks(docs: DataFrame, width: int, percent: int, text: str) -> DataFrame:
-    """Per row: set size and name, sketch, and the set's prefix under each order."""
+    """Per row: set size and name, prefix, both sketches, and its first shingles under further orders."""
     frequent = shingle_frequencies(docs, width, text)
     frequent = np.minimum(frequent, 2**23).astype(np.uint32)
 
@@ -96,31 +112,28 @@ def _marks(docs: DataFrame, width: int, percent: int, text: str) -> DataFrame:
         for batch in batches:
             n = len(batch)
             sizes, nodes = np.zeros(n, np.int64), np.zeros(n, np.int64)
-            prefixes, sketches = [[()] * n for _ in range(3)], np.zeros((n, SKETCH_WORDS), np.int64)
+            prefixes, wide, sketches = [()] * n, [()] * n, np.zeros((n, SKETCH_WORDS), np.int64)
             firsts = np.zeros((n, len(_FACTORS)), np.uint64)
             for row, found in _sets(batch.column(3), width):
                 sizes[row], nodes[row] = len(found), _identity(found)
                 rarity = frequent[(found % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64)
                 keys = rarity << np.uint64(40) | mix(found) >> np.uint64(24)
                 size = _prefix_size(len(found), percent)
-                prefixes[0][row] = _first(found, keys, size).view(np.int64)
-                for k, salt in enumerate(_SALTS, 1):
-                    prefixes[k][row] = _short(_first(found, mix(found ^ salt), size))
+                prefixes[row] = _first(found, keys, size + SHARED - 1).view(np.int64)
                 firsts[row] = [(found * factor).min() for factor in _FACTORS]
-                odd = np.bincount((found >> np.uint64(32)) % np.uint64(64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS)
-                sketches[row] = np.packbits((odd & 1).astype(np.uint8)).view(np.int64)
+                sketches[row], wide[row] = _sketch(found >> np.uint64(32), SKETCH_WORDS), _sketch(found, _wide_words(len(found)))
             yield pa.RecordBatch.from_arrays(
                 [
                     *batch.columns[:3],
                     pa.array(sizes),
                     pa.array(nodes),
-                    *(pa.array(p, pa.list_(t)) for p, t in zip(prefixes, (pa.int64(), pa.int32(), pa.int32()))),
+                    *(pa.array(lists, pa.list_(pa.int64())) for lists in (prefixes, wide)),
                     *(
                         pa.FixedSizeListArray.from_arrays(pa.array(rows.view(np.int64).ravel()), rows.shape[1]).cast(pa.list_(pa.int64()))
                         for rows in (sketches, firsts)
                     ),
                 ],
-                names=[ROW, "doc_id", "text_key", "n_shingles", "node", "prefix", "second", "third", "sketch", "firsts"],
+                names=[ROW, "doc_id", "text_key", "n_shingles", "node", "prefix", "wide", "sketch", "firsts"],
             )
 
     chosen = row_columns(docs, doc_id="long", **{text: "string"})
@@ -129,17 +142,39 @@ def _marks(docs: DataFrame, width: int, percent: int, text: str) -> DataFrame:
         chosen.mapInArrow(
             run,
             f"{ROW} long, doc_id long, text_key long, n_shingles long, node long, "
-            "prefix array<long>, second array<int>, third array<int>, sketch array<long>, firsts array<long>",
+            "prefix array<long>, wide array<long>, sketch array<long>, firsts array<long>",
         )
     )
 
 
+def _apart() -> Column:
+    """Bits in which the sketches of ``x`` and ``y`` differ."""
+    return sum(F.bit_count(F.col("x.sketch")[k].bitwiseXOR(F.col("y.sketch")[k])) for k in range(SKETCH_WORDS))
+
+
+def _near(apart: Column, percent: int) -> Column:
+    """Whether sets ``x`` and ``y`` that differ in ``apart`` shingles or more can be similar enough."""
+    return (100 + percent) * apart <= (100 - percent) * (F.col("x.n_shingles") + F.col("y.n_shingles"))
+
+
 def _alike(percent: int) -> Column:
     """Whether sizes and sketches of ``x`` and ``y`` allow them to be similar enough."""
     sizes = [F.col(f"{side}.n_shingles") for side in "xy"]
-    apart = sum(F.bit_count(F.col("x.sketch")[k].bitwiseXOR(F.col("y.sketch")[k])) for k in range(SKETCH_WORDS))
-    near = 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
-    return near & ((100 + percent) * apart <= (100 - percent) * (sizes[0] + sizes[1]))
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & _near(_apart(), percent)
+
+
+def _wide_apart() -> Column:
+    """Bits in which the growing sketches of ``x`` and ``y`` differ.
+
+    A sketch of twice the other's length is folded to it.  Lengths further apart,
+    as a low percentage allows them, rule nothing out.
+    """
+    sizes = [F.size(f"{side}.wide") for side in "xy"]
+    least = F.least(*sizes)
+    xor = lambda p, q: p.bitwiseXOR(F.coalesce(q, F.lit(0)))
+    x, y = (F.zip_with(F.slice(f"{side}.wide", F.lit(1), least), F.slice(f"{side}.wide", least + 1, least), xor) for side in "xy")
+    apart = F.aggregate(F.zip_with(x, y, xor), F.lit(0), lambda total, word: total + F.bit_count(word))
+    return F.when(F.greatest(*sizes) <= 2 * least, apart).otherwise(0)
 
 
 def _ends(pairs: DataFrame) -> DataFrame:
@@ -147,13 +182,12 @@ def _ends(pairs: DataFrame) -> DataFrame:
     return materialize(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
 
 
-def _candidates(pairs: DataFrame, marks: DataFrame) -> DataFrame:
-    """The stored pairs (a, b) that also share a prefix shingle under both further orders."""
-    prefixes = rows_in(marks.select("node", "second", "third"), _ends(pairs), "node").dropDuplicates(["node"])
-    x, y = prefixes.alias("x"), prefixes.alias("y")
+def _candidates(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """The stored pairs (a, b) that their growing sketches allow to be similar enough."""
+    sketches = rows_in(marks.select("node", "n_shingles", "wide"), _ends(pairs), "node").dropDuplicates(["node"])
+    x, y = sketches.alias("x"), sketches.alias("y")
     found = pairs.join(x, F.col("a") == F.col("x.node")).join(y, F.col("b") == F.col("y.node"))
-    meet = F.arrays_overlap("x.second", "y.second") & F.arrays_overlap("x.third", "y.third")
-    return materialize(found.where(meet).select("a", "b"))
+    return materialize(found.where(_near(_wide_apart(), percent)).select("a", "b"))
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int, text: str) -> DataFrame:
@@ -197,16 +231,37 @@ def _hub_pairs(keys: DataFrame) -> DataFrame:
     return keys.join(hubs, "key").where("node <> _hub.node").select(*_pair("node", "_hub.node"))
 
 
+def _chosen_pairs(near: DataFrame) -> DataFrame:
+    """Of the pairs (a, b, apart), two a node: with its smallest partner and with its nearest one.
+
+    Most nodes of a group choose the same few partners, so these pairs join most of
+    it, and each text is compared about twice however many hubs its node has.
+    """
+    ends = near.select(F.col("a").alias("node"), F.col("b").alias("other"), "apart").union(near.select("b", "a", "apart"))
+    best = ends.groupBy("node").agg(F.min("other").alias("least"), F.min(F.struct("apart", "other")).alias("nearest"))
+    best = best.select("node", F.explode(F.array("least", "nearest.other")).alias("other"))
+    return best.select(*_pair("node", "other")).distinct()
+
+
+def _sharing_enough(shared: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """The nodes of ``shared`` (token, node) with as many shared prefix shingles as similar sets have; stored."""
+    counts = shared.groupBy("node").agg(F.count("token").alias("_shared"))
+    enough = (F.col("_shared") >= SHARED) | (100 * F.col("_shared") >= percent * F.col("n_shingles"))
+    return materialize(marks.select("node", "n_shingles").join(counts, "node").where(enough).select("node").distinct())
+
+
 def _similar_nodes(marks: DataFrame, docs: DataFrame, width: int, percent: int, text: str) -> DataFrame:
     """Links (a, b) that join every two similar nodes, directly or through others."""
     # Most prefix shingles belong to one node only; a single shuffle finds and drops them.
     same = Window.partitionBy("token")
     postings = marks.where("n_shingles > 0").select(F.explode("prefix").alias("token"), "node")
     shared = postings.withColumns({"_a": F.min("node").over(same), "_b": F.max("node").over(same)}).where("_a <> _b")
+    shared = materialize(shared.select("token", "node").distinct())
+    chosen = _sharing_enough(shared, marks, percent)
     hub = F.min_by("node", F.xxhash64("node", "token")).over(same)
-    postings = materialize(shared.select("token", "node").distinct().withColumn("hub", hub))
+    postings = materialize(rows_in(shared, chosen, "node").withColumn("hub", hub))
     nodes = materialize(
-        rows_in(marks, materialize(postings.select("node").distinct()), "node")
+        rows_in(marks, chosen, "node")
         .groupBy("node")
         .agg(*(F.first(c).alias(c) for c in ("text_key", "n_shingles", "sketch", "firsts")))
     )
@@ -216,12 +271,17 @@ def _similar_nodes(marks: DataFrame, docs: DataFrame, width: int, percent: int,
     hubs = _hub_pairs(nodes.select("node", F.explode("firsts").alias("key"))).union(postings.select(*_pair("node", "hub")))
     x, y = light.alias("x"), light.alias("y")
     near = hubs.distinct().join(x, F.col("a") == F.col("x.node")).join(y, F.col("b") == F.col("y.node"))
-    near = materialize(near.where(_alike(percent)).select("a", "b"))
-    links = _verified(_candidates(near, marks), nodes, docs, width, percent, text)
-
-    # What is left: pairs of different components that share a prefix shingle and have no hub of it.
-    parts = postings.join(components(links), "node", "left").withColumn("part", F.coalesce("component", "node"))
-    parts = materialize(parts.select("token", "node", "part"))
+    near = materialize(near.where(_alike(percent)).select("a", "b", _apart().alias("apart")))
+    first = materialize(_chosen_pairs(near))
+    links = _verified(_candidates(first, marks, percent), nodes, docs, width, percent, text)
+
+    # What is left: pairs of different components, either of a node and a hub, or
+    # of two nodes that share a prefix shingle and have no hub of it.
+    named = nodes.select("node").join(components(links), "node", "left")
+    named = materialize(named.select("node", F.coalesce("component", "node").alias("part")))
+    part = lambda end: named.select(F.col("node").alias(end), F.col("part").alias(f"part_{end}"))
+    near = near.join(part("a"), "a").join(part("b"), "b").where("part_a <> part_b").select("a", "b")
+    parts = materialize(postings.join(named, "node").select("token", "node", "part"))
     mixed = parts.groupBy("token").agg(F.min("part").alias("_a"), F.max("part").alias("_b")).where("_a <> _b")
     left = rows_in(parts, materialize(mixed.select("token")), "token")
     left = left.groupBy("node", "part").agg(F.sort_array(F.collect_list("token")).alias("tokens")).join(light, "node")
@@ -237,9 +297,9 @@ def _similar_nodes(marks: DataFrame, docs: DataFrame, width: int, percent: int,
         & _alike(percent)
         & (F.col("x.token") == F.coalesce(smallest, "x.token")),
     ).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-    rest = rest.withColumn("met", F.lit(False)).union(near.withColumn("met", F.lit(True)))
+    rest = rest.union(near).withColumn("met", F.lit(False)).union(first.withColumn("met", F.lit(True)))
     rest = materialize(rest.groupBy("a", "b").agg(F.max("met").alias("met")).where("not met").select("a", "b"))
-    return links.union(_verified(_candidates(rest, marks), nodes, docs, width, percent, text))
+    return links.union(_verified(_candidates(rest, marks, percent), nodes, docs, width, percent, text))
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text") -> DataFrame:

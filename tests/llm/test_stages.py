@@ -100,6 +100,18 @@ def test_no_pair_is_compared_twice(spark, monkeypatch):
     assert pairs and len(pairs) == len(set(pairs))
 
 
+def test_long_texts_with_common_parts_are_not_compared(spark, monkeypatch):
+    # Made-up texts of 10 out of 30 blocks: any two share too few to be linked, but more than a short sketch can tell.
+    random = np.random.default_rng(5)
+    blocks = [" ".join(f"b{k}w{i}" for i in range(400)) for k in range(30)]
+    texts = [" ".join(blocks[k] for k in random.choice(30, 10, replace=False)) for _ in range(12)]
+    compared, verified = [], similar._verified
+    monkeypatch.setattr(similar, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    found = similar_documents(table(spark, texts), width=4, percent=85).collect()
+    assert sorted(r.component_id for r in found) == list(range(12))
+    assert compared and not any(compared)
+
+
 def test_long_key_lists_are_not_broadcast(spark):
     hinted = lambda n: "broadcast" in rows_in(spark.range(9), spark.range(n), "id")._jdf.queryExecution().logical().toString()
     assert hinted(1000) and not hinted(500_000)
